@@ -10,6 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.operators import analytics, laps, quality, query, views
+from paddock.plans import compact, ingest, registry, rollup, validate
+from paddock.plans.warehouse import Warehouse
+from paddock.session import fresh_dir
+from paddock.sources import exports, specs
 from paddock.sources.tables import Tables
 
 
@@ -248,3 +252,159 @@ def out_of_range_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def lap_times_from_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return laps.lap_channel_stats(t.sessions, t.sensor_readings)
+
+
+# Exports, specs and loading
+
+
+def _exports(t: Tables) -> DataFrame:
+    return t.logger_exports
+
+
+def scan_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return exports.scan_exports(_exports(Tables(spark, tables_dir)))
+
+
+def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return exports.parse_files(exports.scan_exports(exports.spread_files(_exports(t))))
+
+
+def extract_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return exports.extract_sessions(_parsed(spark, tables_dir))
+
+
+def extract_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return exports.extract_channels(_parsed(spark, tables_dir))
+
+
+def extract_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return exports.extract_samples(_parsed(spark, tables_dir))
+
+
+def synthesize_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return exports.synthesize_timestamps(_parsed(spark, tables_dir))
+
+
+def unpivot_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return exports.unpivot_readings(_parsed(spark, tables_dir)).drop("check_keys")
+
+
+def unit_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return quality.unit_mismatches(exports.extract_channels(_parsed(spark, tables_dir)), t.sensors)
+
+
+def duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return quality.duplicate_keys(_exports(t), t.sessions)
+
+
+def duplicate_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return quality.duplicate_exports(_exports(t), t.ingestion_log)
+
+
+def skip_loaded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return quality.skip_loaded(exports.scan_exports(_exports(t)), t.ingestion_log)
+
+
+def parse_sensor_specs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return specs.parse_sensor_specs(Tables(spark, tables_dir).spec_docs)
+
+
+def spec_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return specs.spec_violations(Tables(spark, tables_dir).spec_docs)
+
+
+def upsert_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return registry.upsert_sensors(t.sensors, t.spec_docs)
+
+
+def registry_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return registry.registry_changes(t.sensors, t.spec_docs)
+
+
+def register_sensor_specs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply the spec documents to a warehouse seeded from the tables; per-document outcomes."""
+    t = Tables(spark, tables_dir)
+    wh = seeded_warehouse(spark, t)
+    ingest.register_specs(wh, t.spec_docs)
+    return registry.document_outcomes(t.spec_docs)
+
+
+def validate_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report on every export and write the bad ones to a fresh quarantine table."""
+    t = Tables(spark, tables_dir)
+    report = validate.validate_exports(_exports(t), t.sensors)
+    target = fresh_dir(spark, "validate")
+    report.write.parquet(f"{target}/report")
+    stored = spark.read.parquet(f"{target}/report")
+    validate.quarantine(stored, f"{target}/quarantine")
+    return stored
+
+
+def seeded_warehouse(spark: SparkSession, t: Tables) -> Warehouse:
+    """A new warehouse in the shared folder, seeded with the stored tables."""
+    return Warehouse.create(
+        spark,
+        fresh_dir(spark, "warehouse"),
+        sessions=t.sessions,
+        sensors=t.sensors,
+        readings=t.sensor_readings,
+        log=t.ingestion_log,
+    )
+
+
+def load_time_of(t: Tables):
+    """A fixed load time for a batch: when the last export landed."""
+    return _exports(t).agg(F.max("modification_time")).first()[0]
+
+
+def run_ingest(spark: SparkSession, tables_dir: str) -> tuple[Warehouse, DataFrame]:
+    t = Tables(spark, tables_dir)
+    wh = seeded_warehouse(spark, t)
+    results = ingest.ingest_exports(wh, _exports(t), t.spec_docs, load_time=load_time_of(t))
+    return wh, results
+
+
+def ingest_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest the landing listing into a warehouse seeded from the tables."""
+    return run_ingest(spark, tables_dir)[1]
+
+
+def insert_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sessions table after ingesting the landing listing."""
+    wh, _ = run_ingest(spark, tables_dir)
+    return wh.sessions().drop("batch")
+
+
+def append_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings appended per loaded export file."""
+    _, results = run_ingest(spark, tables_dir)
+    return results.where(F.col("status") == "loaded").select(
+        "path", F.regexp_replace("source_file", "\\\\.csv$", "").alias("session_id"), "readings"
+    )
+
+
+def log_ingestion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingestion-log rows written by one ingest of the landing listing."""
+    t = Tables(spark, tables_dir)
+    wh, _ = run_ingest(spark, tables_dir)
+    before = t.ingestion_log.select("packet_id")
+    return wh.ingestion_log().drop("batch").join(before, "packet_id", "left_anti")
+
+
+def refresh_sensor_1hz(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refresh the rollup of a warehouse seeded from the tables."""
+    wh = seeded_warehouse(spark, Tables(spark, tables_dir))
+    return rollup.refresh_sensor_1hz(wh)
+
+
+def dedupe_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compact the readings of a warehouse seeded from the tables."""
+    wh = seeded_warehouse(spark, Tables(spark, tables_dir))
+    return compact.dedupe_readings(wh)

@@ -281,3 +281,66 @@ def empty_sessions(sessions: DataFrame, readings: DataFrame, log: DataFrame) ->
             "logged_readings",
         )
     )
+
+
+def unit_mismatches(channels: DataFrame, sensors: DataFrame) -> DataFrame:
+    """Export channels whose unit row disagrees with the registry's unit.
+
+    A null or empty file unit and a null registry unit count as equal;
+    anything else compares exactly.
+    """
+    units = bounded_broadcast(sensors.select("sensor_name", F.col("unit").alias("registry_unit")))
+    file_unit = F.col("unit")
+    same = (F.coalesce(file_unit, F.lit("")) == "") & F.col("registry_unit").isNull() | file_unit.eqNullSafe(
+        F.col("registry_unit")
+    )
+    return (
+        channels.join(units, "sensor_name")
+        .where(~same)
+        .select("path", "position", "sensor_name", file_unit.alias("file_unit"), "registry_unit")
+    )
+
+
+def _csv_exports(exports: DataFrame) -> DataFrame:
+    name = F.substring_index(F.col("path"), "/", -1)
+    return exports.where(name.endswith(".csv")).withColumn(
+        "session_id", F.regexp_replace(name, "\\.csv$", "")
+    )
+
+
+def duplicate_keys(exports: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Session ids that landing exports repeat or share with stored sessions."""
+    stored = sessions.select("session_id", F.lit(True).alias("stored")).distinct()
+    per = _csv_exports(exports).groupBy("session_id").agg(F.count(F.lit(1)).alias("n_files"))
+    joined = per.join(stored, "session_id", "left").withColumn(
+        "stored", F.coalesce(F.col("stored"), F.lit(False))
+    )
+    return joined.where((F.col("n_files") > 1) | F.col("stored"))
+
+
+def duplicate_exports(exports: DataFrame, log: DataFrame) -> DataFrame:
+    """Groups of landing exports with identical bytes, and whether those bytes were loaded."""
+    logged = log.select("packet_id", F.lit(True).alias("logged")).distinct()
+    per = (
+        _csv_exports(exports)
+        .select("path", F.sha2(F.col("content"), 256).alias("packet_id"))
+        .groupBy("packet_id")
+        .agg(F.count(F.lit(1)).alias("n_files"), F.sort_array(F.collect_list("path")).alias("paths"))
+    )
+    joined = per.join(logged, "packet_id", "left").withColumn(
+        "logged", F.coalesce(F.col("logged"), F.lit(False))
+    )
+    return joined.where((F.col("n_files") > 1) | F.col("logged")).select(
+        "packet_id", "n_files", "paths", "logged"
+    )
+
+
+def skip_loaded(scanned: DataFrame, log: DataFrame) -> DataFrame:
+    """Exports a load still has to consider: bytes not logged, first path per packet."""
+    logged = log.select("packet_id").distinct()
+    first = scanned.join(logged, "packet_id", "left_anti").groupBy("packet_id").agg(
+        F.min("path").alias("path")
+    )
+    return scanned.join(first, ["packet_id", "path"], "left_semi").select(
+        "path", "source_file", "session_id", "packet_id"
+    )
