@@ -32,9 +32,11 @@ from paddock.plans.registry import upsert_sensors
 from paddock.plans.rollup import refresh_sensor_1hz
 from paddock.plans.warehouse import LOAD, REGISTRY, Warehouse, new_id
 from paddock.schemas import FILE_RESULT
+from pyspark.sql.types import StringType, StructField, StructType
 from paddock.sources import exports as X
 
 KEY_COLLISION = "key_collision"
+RESULTS_STORED = StructType(list(FILE_RESULT.fields) + [StructField("batch", StringType())])
 
 
 def register_specs(wh: Warehouse, spec_docs: DataFrame) -> DataFrame:
@@ -46,12 +48,22 @@ def register_specs(wh: Warehouse, spec_docs: DataFrame) -> DataFrame:
     return wh.sensors()
 
 
-def parse_batch(exports: DataFrame, zone: str = DEFAULT_ZONE) -> tuple[DataFrame, DataFrame]:
-    """Parse a batch once: (file metadata, readings of parseable files), both checkpointed."""
-    files = X.parse_files(X.scan_exports(X.spread_files(exports)), zone).drop("text")
+def parse_batch(
+    exports: DataFrame, zone: str = DEFAULT_ZONE, by_arrival: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """Parse a batch once: (file metadata, readings of parseable files).
+
+    `order_key` orders files for the decisions: by path, or with
+    `by_arrival` by modification time first (ties by path).
+    """
+    arrival = F.col("modification_time") if by_arrival else F.lit(None).cast("timestamp")
+    ordered = exports.withColumn("order_key", F.struct(arrival.alias("t"), F.col("path").alias("p")))
+    scanned = X.scan_exports(X.spread_files(ordered), keep=("order_key",))
+    files = X.parse_files(scanned, zone).drop("text")
     files = files.checkpoint()
     meta = files.select(
         "path",
+        "order_key",
         "source_file",
         "session_id",
         "packet_id",
@@ -190,6 +202,7 @@ def decide_files(files: DataFrame, cand: DataFrame, wh: Warehouse) -> DataFrame:
         .join(pairs, "path", "left")
         .select(
             "path",
+            "order_key",
             "session_id",
             "packet_id",
             "reason",
@@ -204,37 +217,39 @@ def decide_files(files: DataFrame, cand: DataFrame, wh: Warehouse) -> DataFrame:
     ordered = facts.join(groups, "path").groupBy("group").agg(
         F.sort_array(
             F.collect_list(
-                F.struct("path", "packet_id", "reason", "logged", "dup_key", "stored_collision", "collides_with")
+                F.struct(
+                    "order_key", "path", "packet_id", "reason", "logged", "dup_key", "stored_collision",
+                    "collides_with",
+                )
             )
         ).alias("files")
     )
     return ordered.select(F.explode(_decide_group(F.col("files"))).alias("d")).select("d.*")
 
 
-def ingest_exports(
+def load_batch(
     wh: Warehouse,
     exports: DataFrame,
-    spec_docs: DataFrame,
-    load_time: datetime | None = None,
+    registry: DataFrame,
+    load_time: datetime,
     zone: str = DEFAULT_ZONE,
+    by_arrival: bool = False,
+    tag: str | None = None,
     on_step: Callable[[str], None] | None = None,
-) -> DataFrame:
-    """Load a batch of exports; returns one result row per `*.csv` export file.
+) -> str:
+    """Decide and write one batch of exports; returns the committed batch id.
 
-    `on_step(name)` is called after each write, for progress reporting.
+    Sessions, readings, log rows and the per-file results are written under a
+    new batch id and become visible together with the batch's commit record
+    (`tag` marks the commit, e.g. a stream's micro-batch).
     """
     step = on_step or (lambda name: None)
-    load_time = load_time or datetime.now(timezone.utc)
-    registry = register_specs(wh, spec_docs)
-    step("registry")
-
-    meta, readings = parse_batch(exports, zone)
+    meta, readings = parse_batch(exports, zone, by_arrival)
     files = candidate_files(meta, wh).checkpoint()
     todo = files.where(F.col("reason").isNull() & ~F.col("logged")).select("path")
     cand = readings.join(bounded_broadcast(todo), "path", "left_semi").checkpoint()
     decisions = decide_files(files, cand, wh).checkpoint()
-    loaded = decisions.where(F.col("status") == "loaded").select("path")
-    loaded_b = bounded_broadcast(loaded)
+    loaded_b = bounded_broadcast(decisions.where(F.col("status") == "loaded").select("path"))
     new_readings = cand.join(loaded_b, "path", "left_semi")
 
     bounds = bounded_broadcast(bounded_specs(registry))
@@ -254,38 +269,35 @@ def ingest_exports(
     generation = wh.state().generation
     n_new = per_file.agg(F.coalesce(F.sum("readings"), F.lit(0))).first()[0]
 
-    if n_new or not loaded.isEmpty():
-        stored_ids = wh.sessions().select("session_id").distinct()
-        first = Window.partitionBy("session_id").orderBy("path")
-        new_sessions = (
-            loaded_meta.join(stored_ids, "session_id", "left_anti")
-            .withColumn("_rn", F.row_number().over(first))
-            .where(F.col("_rn") == 1)
-            .withColumn("created_at", F.lit(load_time))
-        )
-        wh.write_sessions(new_sessions, batch)
-        step("sessions")
+    stored_ids = wh.sessions().select("session_id").distinct()
+    first = Window.partitionBy("session_id").orderBy("order_key")
+    new_sessions = (
+        loaded_meta.join(stored_ids, "session_id", "left_anti")
+        .withColumn("_rn", F.row_number().over(first))
+        .where(F.col("_rn") == 1)
+        .withColumn("created_at", F.lit(load_time))
+    )
+    wh.write_sessions(new_sessions, batch)
+    step("sessions")
+    days = []
+    if n_new:
         wh.write_readings(new_readings, generation, batch, rows_hint=n_new)
-        step("readings")
-        log_rows = loaded_meta.join(per_file, "path", "left").select(
-            "packet_id",
-            "session_id",
-            "source_file",
-            F.col("row_count").cast("int"),
-            F.coalesce(F.col("readings"), F.lit(0)).cast("long").alias("reading_count"),
-            F.lit(load_time).alias("loaded_at"),
-        )
-        wh.write_log(log_rows, batch)
-        step("log")
         days = [r["day"] for r in new_readings.select(utc_day(F.col("ts")).alias("day")).distinct().collect()]
-        wh.commit(LOAD, batch=batch, generation=generation, days=days)
-        step("commit")
-    refresh_sensor_1hz(wh)
-    step("rollup")
+    step("readings")
+    log_rows = loaded_meta.join(per_file, "path", "left").select(
+        "packet_id",
+        "session_id",
+        "source_file",
+        F.col("row_count").cast("int"),
+        F.coalesce(F.col("readings"), F.lit(0)).cast("long").alias("reading_count"),
+        F.lit(load_time).alias("loaded_at"),
+    )
+    wh.write_log(log_rows, batch)
+    step("log")
 
-    results = meta.select("path", "source_file").join(decisions, "path").join(per_file, "path", "left")
     loaded_flag = F.col("status") == "loaded"
-    out = results.select(
+    results = meta.select("path", "source_file").join(decisions, "path").join(per_file, "path", "left")
+    results.select(
         "path",
         "source_file",
         "status",
@@ -294,7 +306,37 @@ def ingest_exports(
             "out_of_range"
         ),
         F.when(F.col("status") == "error", F.col("error")).alias("error"),
-    )
-    target = wh.path("_runs", batch, "results")
-    out.write.parquet(target)
-    return wh.spark.read.schema(FILE_RESULT).parquet(target)
+    ).write.parquet(wh.path("_runs", f"batch={batch}"))
+    step("results")
+    wh.commit(LOAD, batch=batch, generation=generation, days=days, tag=tag)
+    step("commit")
+    return batch
+
+
+def batch_results(wh: Warehouse, batches: list[str]) -> DataFrame:
+    """Per-file results of committed batches."""
+    df = wh.spark.read.schema(RESULTS_STORED).parquet(wh.path("_runs"))
+    return df.where(F.col("batch").isin(batches)).drop("batch")
+
+
+def ingest_exports(
+    wh: Warehouse,
+    exports: DataFrame,
+    spec_docs: DataFrame,
+    load_time: datetime | None = None,
+    zone: str = DEFAULT_ZONE,
+    on_step: Callable[[str], None] | None = None,
+) -> DataFrame:
+    """Load a batch of exports; returns one result row per `*.csv` export file.
+
+    Registers the spec documents first, then loads, then refreshes the 1 Hz
+    rollup. `on_step(name)` is called after each write, for progress reporting.
+    """
+    step = on_step or (lambda name: None)
+    load_time = load_time or datetime.now(timezone.utc)
+    registry = register_specs(wh, spec_docs)
+    step("registry")
+    batch = load_batch(wh, exports, registry, load_time, zone, on_step=step)
+    refresh_sensor_1hz(wh)
+    step("rollup")
+    return batch_results(wh, [batch])

@@ -47,10 +47,12 @@ COMMIT = StructType(
         StructField("days", ArrayType(DateType())),
         StructField("covered_seq", LongType()),
         StructField("at", TimestampType()),
+        StructField("tag", StringType()),
+        StructField("parts", ArrayType(StringType())),
     ]
 )
 
-SEED, LOAD, REGISTRY, ROLLUP, COMPACT = "seed", "load", "registry", "rollup", "compact"
+SEED, LOAD, REGISTRY, ROLLUP, COMPACT, UPSERT = "seed", "load", "registry", "rollup", "compact", "upsert"
 
 
 def _with(schema: StructType, *extra: tuple) -> StructType:
@@ -104,6 +106,12 @@ class State:
             {c["batch"] for c in self.commits if c["kind"] in (SEED, LOAD, COMPACT) and c["generation"] == gen}
         )
 
+    def tagged(self, tag: str) -> list:
+        return [c for c in self.commits if c.get("tag") == tag]
+
+    def tags(self, prefix: str) -> set:
+        return {c["tag"] for c in self.commits if c.get("tag") and c["tag"].startswith(prefix)}
+
     @property
     def rollup_covered(self) -> int:
         c = self._last(ROLLUP)
@@ -157,7 +165,18 @@ class Warehouse:
         )
         return State([r.asDict() for r in rows])
 
-    def commit(self, kind: str, *, batch=None, generation=None, version=None, days=None, covered_seq=None) -> int:
+    def commit(
+        self,
+        kind: str,
+        *,
+        batch=None,
+        generation=None,
+        version=None,
+        days=None,
+        covered_seq=None,
+        tag=None,
+        parts=None,
+    ) -> int:
         seq = self.state().next_seq
         record = {
             "seq": seq,
@@ -168,6 +187,8 @@ class Warehouse:
             "days": sorted(days) if days is not None else None,
             "covered_seq": covered_seq,
             "at": datetime.now(timezone.utc),
+            "tag": tag,
+            "parts": sorted(parts) if parts is not None else None,
         }
         df = self.spark.createDataFrame([record], COMMIT)
         df.coalesce(1).write.parquet(self.path("_commits", f"{seq:012d}-{kind}-{new_id()}"))

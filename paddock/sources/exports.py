@@ -70,11 +70,15 @@ def is_export(path: Column) -> Column:
     return file_name(path).endswith(".csv")
 
 
-def scan_exports(exports: DataFrame) -> DataFrame:
-    """`.csv` files with name, session id, SHA-256 packet id and strict UTF-8 text."""
+def scan_exports(exports: DataFrame, keep: tuple = ()) -> DataFrame:
+    """`.csv` files with name, session id, SHA-256 packet id and strict UTF-8 text.
+
+    Columns named in `keep` are carried along unchanged.
+    """
     name = file_name(F.col("path"))
     return exports.where(is_export(F.col("path"))).select(
         "path",
+        *keep,
         name.alias("source_file"),
         F.regexp_replace(name, "\\.csv$", "").alias("session_id"),
         F.sha2(F.col("content"), 256).alias("packet_id"),

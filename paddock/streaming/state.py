@@ -1,0 +1,84 @@
+"""A keyed table of mergeable partial aggregates, updated part by part.
+
+Rows are split into parts by a column (a UTC day, or a hash bucket of the
+key). Merging a micro-batch rewrites only the parts it touches, as new
+revisions, and records the micro-batch's epoch in the same commit; readers
+see, per part, the revision of its latest commit. No Spark state store is
+needed, so late rows for any key are always absorbed.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from paddock.functions.joins import bounded_broadcast
+from paddock.plans.warehouse import UPSERT, Warehouse, new_id
+
+
+def value_partials(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key: rows, non-null values, sum, min and max (all mergeable)."""
+    return df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count("value").alias("n_values"),
+        F.sum("value").alias("sum_value"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+    )
+
+
+def merge_partials(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Combine partial aggregates of equal keys (sums add, extremes combine)."""
+    return df.groupBy(*keys).agg(
+        F.sum("n").alias("n"),
+        F.sum("n_values").alias("n_values"),
+        F.sum("sum_value").alias("sum_value"),
+        F.min("min_value").alias("min_value"),
+        F.max("max_value").alias("max_value"),
+    )
+
+
+def mean_of(partials_sum: str = "sum_value", partials_n: str = "n_values") -> Column:
+    """Mean from a sum and a count of values; null when there are none."""
+    return F.when(F.col(partials_n) > 0, F.col(partials_sum) / F.col(partials_n).cast("double"))
+
+
+class KeyedTable:
+    """Partial aggregates keyed by `keys`, stored per `part` and revision."""
+
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], schema: str):
+        self.spark = spark
+        self.log = Warehouse(spark, root)
+        self.keys = keys
+        self.schema = schema
+
+    def _revisions(self) -> dict:
+        revs: dict = {}
+        for c in sorted(self.log.state().commits, key=lambda c: c["seq"]):
+            if c["kind"] == UPSERT:
+                for p in c["parts"] or []:
+                    revs[p] = c["version"]
+        return revs
+
+    def committed_epochs(self) -> set:
+        return {int(c["tag"]) for c in self.log.state().commits if c["kind"] == UPSERT}
+
+    def current(self) -> DataFrame:
+        revs = self._revisions()
+        if not revs:
+            return self.spark.createDataFrame([], self.schema)
+        current = self.spark.createDataFrame(list(revs.items()), "part string, rev string")
+        stored = self.spark.read.schema(f"{self.schema}, rev string").parquet(self.log.path("data"))
+        return stored.join(bounded_broadcast(current), ["part", "rev"], "left_semi").drop("rev")
+
+    def merge(self, partials: DataFrame, epoch: int) -> None:
+        """Merge a micro-batch's partials (with a `part` column) under `epoch`."""
+        if epoch in self.committed_epochs():
+            return
+        parts = sorted(r["part"] for r in partials.select("part").distinct().collect())
+        rev = f"r-{new_id()}"
+        if parts:
+            old = self.current().where(F.col("part").isin(parts))
+            merged = merge_partials(old.unionByName(partials), ["part", *self.keys])
+            merged.withColumn("rev", F.lit(rev)).write.mode("append").partitionBy("part", "rev").parquet(
+                self.log.path("data")
+            )
+        self.log.commit(UPSERT, version=rev, parts=parts, tag=str(epoch))
