@@ -21,6 +21,19 @@ CELL_WITH_COMMA = '("(?:[^"]++|"")*+"|[^,]*),'
 # optional surrounding spaces.
 NUMBER = "(?i)^\\s*[+-]?(?:(?:[0-9]+\\.?[0-9]*|\\.[0-9]+)(?:e[+-]?[0-9]+)?|nan|inf|infinity)\\s*$"
 
+# A sample line whose cells, after one leading comma, are all numbers (as in
+# NUMBER, optionally in plain quotes) or empty; possessive quantifiers keep a
+# failing match linear. A line that does not match is checked cell by cell.
+_NUMERIC_NUMBER = '\\s*+[+-]?+(?:(?:[0-9]++(?:\\.[0-9]*+)?|\\.[0-9]++)(?:e[+-]?+[0-9]++)?|nan|inf(?:inity)?+)\\s*+'
+_NUMERIC_CELL = '(?:"(?:' + _NUMERIC_NUMBER + ')?+"|(?:' + _NUMERIC_NUMBER + ')?+)'
+NUMERIC_LINE = (
+    "(?i)^,?+(?:" + _NUMERIC_CELL + ")(?:,(?:" + _NUMERIC_CELL + "))*+$"
+)
+
+# A line whose cells are all either plainly quoted or unquoted, with no comma
+# or quote inside a cell: removing every quote then leaves the cells.
+SIMPLE_QUOTED_LINE = '^(?:"[^",]*+"|[^",]*+)(?:,(?:"[^",]*+"|[^",]*+))*+$'
+
 # A line counts as a sample line when it holds a character that is not white
 # space (Unicode white space and the information separators).
 NON_BLANK = "(?U)[^\\s\\u001c-\\u001f]"
@@ -45,9 +58,19 @@ def unquote(cell: Column) -> Column:
 
 
 def csv_cells(line: Column) -> Column:
-    """The CSV cells of one line; an empty line has no cells."""
+    """The CSV cells of one line; an empty line has no cells.
+
+    A line without quotes is split at its commas directly, and so is a line
+    of plainly quoted cells once its quotes are removed; only other lines go
+    through the quoted-cell pattern cell by cell.
+    """
     raw = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(CELL_WITH_COMMA), 1)
-    return F.when(line == "", F.array().cast("array<string>")).otherwise(F.transform(raw, unquote))
+    return (
+        F.when(line == "", F.array().cast("array<string>"))
+        .when(~line.contains('"'), F.split(line, ",", -1))
+        .when(line.rlike(SIMPLE_QUOTED_LINE), F.split(F.replace(line, F.lit('"'), F.lit("")), ",", -1))
+        .otherwise(F.transform(raw, unquote))
+    )
 
 
 def first_cell_is_time(line: Column) -> Column:
@@ -69,14 +92,17 @@ def is_number(cell: Column) -> Column:
 
 
 def to_double(cell: Column) -> Column:
-    """Parse a cell that passed `is_number`; nan and infinities in any case."""
-    word = F.lower(F.regexp_replace(cell, "\\s", ""))
-    return (
-        F.when(word.rlike("^[+-]?nan$"), F.lit(float("nan")))
-        .when(word.rlike("^[+]?inf(inity)?$"), F.lit(float("inf")))
-        .when(word.rlike("^-inf(inity)?$"), F.lit(float("-inf")))
-        .otherwise(word.try_cast("double"))
-    )
+    """Parse a cell that passed `is_number`; nan and infinities in any case.
+
+    The cast itself trims spaces and reads inf / infinity with a sign; only a
+    signed nan needs its own branch.
+    """
+    return F.when(F.lower(cell).contains("nan"), F.lit(float("nan"))).otherwise(cell.try_cast("double"))
+
+
+def is_numeric_line(line: Column) -> Column:
+    """Fast test that every cell of a sample line is a number or empty."""
+    return line.rlike(NUMERIC_LINE)
 
 
 def to_int_strict(text: Column) -> Column:

@@ -68,7 +68,7 @@ def parse_batch(
         "session_id",
         "packet_id",
         "reason",
-        F.size("sample_cells").alias("row_count"),
+        F.col("n_samples").alias("row_count"),
         "check_keys",
         "vehicle",
         "racer",

@@ -92,17 +92,53 @@ def _meta(preamble: Column, key: str) -> Column:
     return last.getItem(1)
 
 
+def _preamble_lines(text: Column) -> Column:
+    """The first PREAMBLE_LINES lines only; the rest of the text is not split."""
+    head = F.split(text, T.LINE_BREAK, PREAMBLE_LINES + 1)
+    return F.slice(head, 1, PREAMBLE_LINES)
+
+
+def _line_has_bad_cell(line: Column, n_names: Column) -> Column:
+    """A cell among the first `n_names` of a sample line is neither empty nor a number."""
+    cells = T.csv_cells(T.drop_leading_comma(line))
+    return F.exists(F.slice(cells, 1, n_names), lambda c: (c != "") & ~T.is_number(c))
+
+
+def _any_bad_line(sample_lines: Column, n_names: Column) -> Column:
+    """Whether any sample line holds a bad cell among the first `n_names`.
+
+    Each line is first tested with one pattern; only lines failing it are
+    split into cells. The channel count travels in the fold's accumulator, so
+    the lambda never refers to a column of the file row (which Catalyst would
+    re-evaluate, re-parsing the file, for every line).
+    """
+    folded = F.aggregate(
+        sample_lines,
+        F.struct(n_names.alias("n"), F.lit(False).alias("bad")),
+        lambda acc, line: F.struct(
+            acc["n"].alias("n"),
+            (acc["bad"] | (~T.is_numeric_line(line) & _line_has_bad_cell(line, acc["n"]))).alias("bad"),
+        ),
+    )
+    return folded["bad"]
+
+
 def parse_files(scanned: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """One row per scanned export with its parsed structure and first failure reason.
 
     Columns added: `lines_n`, `header_pos` (1-based, 0 when absent), `names`,
-    `units`, `sample_cells` (cells of each sample line, leading comma removed),
-    session fields (`vehicle` ... `segment_times`, `local_start`, `started_at`,
-    `sample_rate_hz`, `duration_s`, `period_us`), `reason` (null for a good
-    file) and `check_keys` (the file could hold two readings with one key).
+    `units`, `sample_lines` (the raw sample lines, null without a channel
+    row) and `n_samples`, session fields (`vehicle` ... `segment_times`,
+    `local_start`, `started_at`, `sample_rate_hz`, `duration_s`,
+    `period_us`), `reason` (null for a good file) and `check_keys` (the file
+    could hold two readings with one key).
+
+    Cells are split only later, one sample per row (`sample_cells`).
+    Consumers should select rows through generator inputs rather than
+    filtering these columns: a filter on them is pushed below the spread of
+    files over tasks and would parse every file a second time in the scan.
     """
-    lines = T.split_lines(F.col("text"))
-    step1 = scanned.withColumn("_lines", lines)
+    step1 = scanned.withColumn("_lines", T.split_lines(F.col("text")))
     is_header = F.transform(
         "_lines", lambda l: T.first_cell_is_time(l) & (F.size(T.csv_cells(l)) > 2)
     )
@@ -111,7 +147,7 @@ def parse_files(scanned: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
         F.size("_lines").alias("lines_n"),
         F.coalesce(F.array_position(is_header, True), F.lit(0)).cast("int").alias("header_pos"),
         F.filter(
-            F.transform(F.slice("_lines", 1, PREAMBLE_LINES), T.csv_cells),
+            F.transform(_preamble_lines(F.col("text")), T.csv_cells),
             lambda cells: F.size(cells) >= 2,
         ).alias("_preamble"),
     )
@@ -133,10 +169,7 @@ def parse_files(scanned: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
         F.when(has_header, F.slice(unit_cells, 2, F.greatest(F.size(unit_cells) - 1, F.lit(0)))).alias(
             "units"
         ),
-        F.when(
-            has_header,
-            F.transform(sample_lines, lambda l: T.csv_cells(T.drop_leading_comma(l))),
-        ).alias("sample_cells"),
+        F.when(has_header, sample_lines).alias("sample_lines"),
         _meta(pre, "Vehicle").alias("vehicle"),
         _meta(pre, "Racer").alias("racer"),
         _meta(pre, "Championship").alias("championship"),
@@ -147,28 +180,15 @@ def parse_files(scanned: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
         T.to_int_strict(rate_text).alias("sample_rate_hz"),
         dur_text.alias("_dur_text"),
         T.to_int_strict(dur_text).alias("duration_s"),
-    )
+    ).withColumn("n_samples", F.size("sample_lines"))
     bad_preamble = (
         F.col("local_start").isNull()
         | F.col("sample_rate_hz").isNull()
         | (F.col("sample_rate_hz") == 0)
         | (F.coalesce(F.col("_dur_text"), F.lit("")) != "") & F.col("duration_s").isNull()
     )
-    # Lambdas below touch only their own element: an outer column used inside
-    # a lambda would be re-evaluated (re-parsing the file) for every element.
-    first_bad = F.array_min(
-        F.filter(
-            F.transform(
-                "sample_cells",
-                lambda cells: F.array_position(
-                    F.transform(cells, lambda c: (c != "") & ~T.is_number(c)), True
-                ),
-            ),
-            lambda p: p > 0,
-        )
-    )
     n_names = F.size("names")
-    bad_cell = F.coalesce(first_bad <= n_names, F.lit(False))
+    bad_cell = F.coalesce(_any_bad_line(F.col("sample_lines"), n_names), F.lit(False))
     reason = (
         F.when(F.col("text").isNull(), F.lit(INVALID_UTF8))
         .when(bad_preamble, F.lit(BAD_PREAMBLE))
@@ -184,7 +204,7 @@ def parse_files(scanned: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     # Two readings of one file can share a key only through a repeated channel
     # name, or when the wall clock crosses a skipped hour (two local times map
     # to one instant); only such files need the exact key check.
-    n_samples = F.size("sample_cells")
+    n_samples = F.col("n_samples")
     last_local = add_wall_micros(F.col("local_start"), (n_samples - 1) * F.col("period_us"))
     utc_span = F.unix_micros(local_to_instant(last_local, zone)) - F.unix_micros(F.col("started_at"))
     check_keys = F.coalesce(
@@ -195,6 +215,24 @@ def parse_files(scanned: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     return step4.withColumn("check_keys", check_keys).drop("_dur_text")
 
 
+def sample_cells(line: Column) -> Column:
+    """The cells of one sample line, its one leading comma (the empty Time cell) removed."""
+    return T.csv_cells(T.drop_leading_comma(line))
+
+
+def _explode_samples(files: DataFrame, lines: Column, *keep: str) -> DataFrame:
+    """One row per element of `lines` (`sample_idx` from 0, `line`), files with null lines dropped.
+
+    The outer form keeps Catalyst from inferring a filter on the parsed
+    array and pushing it below the spread of files (see `parse_files`).
+    """
+    return (
+        files.select(*keep, F.posexplode_outer(lines).alias("sample_idx", "line"))
+        .where(F.col("sample_idx").isNotNull())
+        .withColumn("sample_idx", F.col("sample_idx").cast("long"))
+    )
+
+
 def extract_sessions(files: DataFrame) -> DataFrame:
     """One typed session row per export with a valid preamble."""
     good = files.where(F.col("text").isNotNull() & F.col("period_us").isNotNull())
@@ -216,23 +254,23 @@ def extract_sessions(files: DataFrame) -> DataFrame:
 
 def extract_channels(files: DataFrame) -> DataFrame:
     """Channels of each export in header order, with units from the unit row."""
-    return files.where(F.col("names").isNotNull()).select(
-        "path",
-        F.posexplode("names").alias("pos", "sensor_name"),
-        "units",
-    ).select(
-        "path",
-        (F.col("pos") + 1).cast("int").alias("position"),
-        "sensor_name",
-        F.try_element_at("units", F.col("pos") + 1).alias("unit"),
+    return (
+        files.select("path", F.posexplode_outer("names").alias("pos", "sensor_name"), "units")
+        .where(F.col("pos").isNotNull())
+        .select(
+            "path",
+            (F.col("pos") + 1).cast("int").alias("position"),
+            "sensor_name",
+            F.try_element_at("units", F.col("pos") + 1).alias("unit"),
+        )
     )
 
 
 def extract_samples(files: DataFrame) -> DataFrame:
     """Sample lines of each export, numbered from 0, split into cells."""
-    return files.where(F.col("sample_cells").isNotNull()).select(
-        "path", F.posexplode("sample_cells").alias("sample_idx", "cells")
-    ).select("path", F.col("sample_idx").cast("long"), "cells")
+    return _explode_samples(files, F.col("sample_lines"), "path").select(
+        "path", "sample_idx", sample_cells(F.col("line")).alias("cells")
+    )
 
 
 def _sample_instant(zone: str) -> Column:
@@ -242,14 +280,10 @@ def _sample_instant(zone: str) -> Column:
 
 def synthesize_timestamps(files: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Each sample's instant: start plus index times period on the local wall clock."""
-    timed = files.where(F.col("sample_cells").isNotNull() & F.col("period_us").isNotNull())
-    exploded = timed.select(
-        "path",
-        "local_start",
-        "period_us",
-        F.posexplode(F.transform("sample_cells", lambda c: F.lit(1))).alias("sample_idx", "_x"),
-    ).withColumn("sample_idx", F.col("sample_idx").cast("long"))
-    return exploded.select("path", "sample_idx", _sample_instant(zone).alias("ts"))
+    timed = F.when(F.col("period_us").isNotNull(), F.col("sample_lines"))
+    return _explode_samples(files, timed, "path", "local_start", "period_us").select(
+        "path", "sample_idx", _sample_instant(zone).alias("ts")
+    )
 
 
 def unpivot_readings(files: DataFrame, zone: str = DEFAULT_ZONE, loadable_only: bool = True) -> DataFrame:
@@ -258,35 +292,30 @@ def unpivot_readings(files: DataFrame, zone: str = DEFAULT_ZONE, loadable_only:
     With `loadable_only`, files with any failure reason give no rows (a
     non-number cell fails the whole file).
     """
-    ok = files.where(F.col("reason").isNull()) if loadable_only else files.where(
-        F.col("sample_cells").isNotNull() & F.col("period_us").isNotNull()
+    usable = F.col("reason").isNull() if loadable_only else F.col("period_us").isNotNull()
+    samples = _explode_samples(
+        files,
+        F.when(usable, F.col("sample_lines")),
+        "path", "session_id", "names", "local_start", "period_us", "check_keys",
     )
-    samples = ok.select(
-        "path",
-        "session_id",
-        "names",
-        "local_start",
-        "period_us",
-        "check_keys",
-        F.posexplode("sample_cells").alias("sample_idx", "cells"),
-    ).withColumn("sample_idx", F.col("sample_idx").cast("long"))
     timed = samples.select(
         "path",
         "session_id",
-        "names",
         "sample_idx",
         "check_keys",
         _sample_instant(zone).alias("ts"),
-        F.posexplode(F.slice("cells", 1, F.size("names"))).alias("pos", "cell"),
+        F.posexplode(F.arrays_zip(F.col("names").alias("name"), sample_cells(F.col("line")).alias("cell"))).alias(
+            "pos", "pair"
+        ),
     )
-    return timed.where(F.col("cell") != "").select(
+    return timed.where(F.col("pair.name").isNotNull() & (F.col("pair.cell") != "")).select(
         "path",
         "session_id",
         "sample_idx",
         (F.col("pos") + 1).cast("int").alias("position"),
-        F.element_at("names", F.col("pos") + 1).alias("sensor_name"),
+        F.col("pair.name").alias("sensor_name"),
         "ts",
-        T.to_double(F.col("cell")).alias("value"),
+        T.to_double(F.col("pair.cell")).alias("value"),
         "check_keys",
     )
 
