@@ -186,11 +186,21 @@ def decide_files(files: DataFrame, cand: DataFrame, wh: Warehouse) -> DataFrame:
         .select("path", *keys)
         .distinct()
     )
+    # Files collide when they share a reading key. Each key's sorted file
+    # list is formed once; equal lists (most keys of overlapping files) are
+    # merged before pairs are formed, so the pairs grow with the number of
+    # distinct file sets rather than with the number of keys.
+    file_sets = (
+        shared.groupBy(*keys)
+        .agg(F.array_sort(F.collect_set("path")).alias("files"))
+        .where(F.size("files") > 1)
+        .select("files")
+        .distinct()
+    )
     pairs = (
-        shared.alias("a")
-        .join(shared.alias("b"), keys)
-        .where(F.col("a.path") != F.col("b.path"))
-        .select(F.col("a.path").alias("path"), F.col("b.path").alias("other"))
+        file_sets.select(F.explode("files").alias("path"), "files")
+        .select("path", F.explode("files").alias("other"))
+        .where(F.col("path") != F.col("other"))
         .distinct()
         .groupBy("path")
         .agg(F.collect_set("other").alias("collides_with"))
