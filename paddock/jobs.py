@@ -331,7 +331,7 @@ def registry_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def register_sensor_specs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply the spec documents to a warehouse seeded from the tables; per-document outcomes."""
     t = Tables(spark, tables_dir)
-    wh = seeded_warehouse(spark, t)
+    wh = Warehouse.create(spark, fresh_dir(spark, "warehouse"), sensors=t.sensors)
     ingest.register_specs(wh, t.spec_docs)
     return registry.document_outcomes(t.spec_docs)
 

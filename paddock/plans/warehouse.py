@@ -247,10 +247,13 @@ class Warehouse:
         out = readings.select(
             "ts", "session_id", "sensor_name", "value", utc_day(F.col("ts")).alias("day")
         ).withColumn("batch", F.lit(batch))
-        parts = max(1, min(4096, (rows_hint or 0) // 4_000_000 + 1))
-        out = out.repartitionByRange(parts, "day", "session_id", "sensor_name", "ts").sortWithinPartitions(
-            "day", "session_id", "sensor_name", "ts"
-        )
+        order = ["day", "session_id", "sensor_name", "ts"]
+        if rows_hint is None:
+            # Unknown size: the session's shuffle partitions, coalesced by AQE.
+            out = out.repartitionByRange(*order)
+        else:
+            out = out.repartitionByRange(max(1, min(4096, rows_hint // 4_000_000 + 1)), *order)
+        out = out.sortWithinPartitions(*order)
         out.write.mode("append").partitionBy("day", "batch").parquet(
             self.path("sensor_readings", f"gen={generation}")
         )
@@ -285,12 +288,22 @@ class Warehouse:
         cls,
         spark: SparkSession,
         root: str,
-        sessions: DataFrame,
-        sensors: DataFrame,
-        readings: DataFrame,
-        log: DataFrame,
+        sessions: DataFrame | None = None,
+        sensors: DataFrame | None = None,
+        readings: DataFrame | None = None,
+        log: DataFrame | None = None,
     ) -> "Warehouse":
-        """Start a warehouse at a new `root` holding the given tables as its seed."""
+        """Start a warehouse at a new `root` holding the given tables as its seed.
+
+        A table not given starts empty.
+        """
+        def given(df: DataFrame | None, schema) -> DataFrame:
+            return df if df is not None else spark.createDataFrame([], schema)
+
+        sessions = given(sessions, schemas.SESSIONS)
+        sensors = given(sensors, schemas.SENSORS)
+        readings = given(readings, schemas.SENSOR_READINGS)
+        log = given(log, schemas.INGESTION_LOG)
         wh = cls(spark, root)
         if wh._exists("_commits"):
             raise FileExistsError(f"{root} already holds a warehouse")

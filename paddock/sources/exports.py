@@ -233,22 +233,33 @@ def _explode_samples(files: DataFrame, lines: Column, *keep: str) -> DataFrame:
     )
 
 
+SESSION_COLUMNS = [
+    "path",
+    "session_id",
+    "source_file",
+    "vehicle",
+    "racer",
+    "championship",
+    "session_name",
+    "comment",
+    "started_at",
+    "sample_rate_hz",
+    "duration_s",
+    "segment_times",
+]
+
+
 def extract_sessions(files: DataFrame) -> DataFrame:
-    """One typed session row per export with a valid preamble."""
-    good = files.where(F.col("text").isNotNull() & F.col("period_us").isNotNull())
-    return good.select(
-        "path",
-        "session_id",
-        "source_file",
-        "vehicle",
-        "racer",
-        "championship",
-        "session_name",
-        "comment",
-        "started_at",
-        "sample_rate_hz",
-        "duration_s",
-        "segment_times",
+    """One typed session row per export with a valid preamble.
+
+    The row is chosen through the generator's input (see `parse_files`).
+    """
+    good = F.col("text").isNotNull() & F.col("period_us").isNotNull()
+    row = F.struct(*[F.col(c) for c in SESSION_COLUMNS])
+    return (
+        files.select(F.inline_outer(F.when(good, F.array(row))))
+        .where(F.col("path").isNotNull())
+        .select(*SESSION_COLUMNS)
     )
 
 
