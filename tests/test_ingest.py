@@ -84,3 +84,23 @@ def test_restart_ends_as_one_uninterrupted_run(spark, data_root, first, stop):
     once, twice = _warehouse_rows(wh_once), _warehouse_rows(wh_twice)
     for name in ("readings", "sessions", "log", "rollup"):
         assert_same_rows(twice[name], once[name])
+
+
+def test_odd_tables_follow_rules(spark, data_root):
+    t, wh, results = _run(spark, f"{data_root}/odd")
+    rows = {r["path"]: r for r in results.collect()}
+    models = {m["path"]: m for m in (M.parse(r["path"], bytes(r["content"]))
+                                     for r in t.logger_exports.collect()) if m["path"].endswith(".csv")}
+    assert set(rows) == set(models)
+    for path, r in rows.items():
+        m = models[path]
+        if m["reason"] is not None:
+            assert (r["status"], r["error"]) == ("error", m["reason"])
+        elif r["status"] == "loaded":
+            assert r["readings"] == len(m["readings"])
+    loaded = [r["path"] for r in rows.values() if r["status"] == "loaded"]
+    stored = wh.readings().join(
+        spark.createDataFrame([(models[p]["session_id"],) for p in loaded] or [("",)], "session_id string"),
+        "session_id", "left_semi",
+    ).count()
+    assert stored >= sum(rows[p]["readings"] for p in loaded)
