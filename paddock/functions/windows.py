@@ -10,8 +10,6 @@ chunk) that is tiny next to the data.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paddock.functions.joins import bounded_broadcast
-
 # One hour of microseconds: 72,000 instants of a 20 Hz channel per task slice.
 CHUNK_MICROS = 3_600_000_000
 
@@ -36,7 +34,10 @@ def previous_instant(
     border = last.withColumn(
         "_prev_chunk_last", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_chunk"))
     ).drop("_last")
-    joined = inner.join(bounded_broadcast(border), [*keys, "_chunk"], "left")
+    # The border summary is derived from all instants: counting it up front
+    # would compute it twice, so AQE sizes it at run time and broadcasts it
+    # when small.
+    joined = inner.join(border, [*keys, "_chunk"], "left")
     return joined.withColumn(
         "prev_ts", F.coalesce(F.col("_prev_in_chunk"), F.col("_prev_chunk_last"))
     ).drop("_prev_in_chunk", "_prev_chunk_last", "_chunk")
@@ -74,7 +75,7 @@ def running_count(
             F.lit(0),
         ),
     ).drop("_total")
-    joined = within.join(bounded_broadcast(offsets), [*keys, "_chunk"], "left")
+    joined = within.join(offsets, [*keys, "_chunk"], "left")
     return joined.withColumn(out, F.col("_within") + F.col("_offset")).drop(
         "_within", "_offset", "_chunk"
     )
