@@ -57,7 +57,10 @@ def _bound(cell: Column) -> Column:
 def parse_sensor_specs(spec_docs: DataFrame) -> DataFrame:
     """Registry rows read from the documents, in document and row order."""
     raw = F.col("raw")
-    cell = lambda i: F.try_element_at(raw, F.lit(i))
+
+    def cell(i: int) -> Column:
+        return F.try_element_at(raw, F.lit(i))
+
     return spec_rows(spec_docs).select(
         "doc_path",
         "row_no",
