@@ -244,6 +244,11 @@ def distinct_sessions_per_sensor_approx(spark: SparkSession, tables_dir: str) ->
     return analytics.distinct_sessions_per_sensor_approx(Tables(spark, tables_dir).sensor_readings)
 
 
+def channel_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Throttle position against engine speed, per session."""
+    return analytics.channel_correlation(Tables(spark, tables_dir).sensor_readings)
+
+
 def out_of_range_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return analytics.out_of_range_episodes(t.sensor_readings, t.sensors)

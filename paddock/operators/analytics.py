@@ -335,3 +335,43 @@ def out_of_range_episodes(readings: DataFrame, sensors: DataFrame) -> DataFrame:
         )
         .select(*keys, "start_ts", "end_ts", "samples", F.col("_worst.v").alias("worst_value"))
     )
+
+
+def channel_correlation(
+    readings: DataFrame, first: str = "Throttle Pos", second: str = "Crank Speed"
+) -> DataFrame:
+    """Per session, the Pearson correlation of two channels over their shared instants.
+
+    A channel's value at an instant is the mean of its finite values there
+    (null, NaN and infinite readings are left out). Sessions where both
+    channels have a value at some instant give a row; `n` counts those
+    instants and `correlation` is null below two instants or when either
+    channel is constant over them. Both sides are aggregated per (session,
+    instant) before the join, so the join sees one row per instant and side.
+    """
+    finite = F.col("value").isNotNull() & ~F.isnan("value") & (F.abs("value") < F.lit(float("inf")))
+
+    def channel(name: str, alias: str) -> DataFrame:
+        return (
+            readings.where((F.col("sensor_name") == name) & finite)
+            .groupBy("session_id", "ts")
+            .agg(F.avg("value").alias(alias))
+        )
+
+    pairs = channel(first, "x").join(channel(second, "y"), ["session_id", "ts"])
+    stats = pairs.groupBy("session_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.covar_samp("x", "y").alias("_cov"),
+        F.stddev_samp("x").alias("_sx"),
+        F.stddev_samp("y").alias("_sy"),
+    )
+    # Guarded division: a constant channel has no correlation (ANSI `corr`
+    # would raise on it).
+    usable = (F.col("n") >= 2) & (F.col("_sx") > 0) & (F.col("_sy") > 0)
+    return stats.select(
+        "session_id",
+        F.lit(first).alias("first_channel"),
+        F.lit(second).alias("second_channel"),
+        "n",
+        F.when(usable, F.try_divide(F.col("_cov"), F.col("_sx") * F.col("_sy"))).alias("correlation"),
+    )
