@@ -115,6 +115,27 @@ def _any_null(*cols: str) -> Column:
     return reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])
 
 
+def _key_rules(table: str, df: DataFrame, keys: list[str]) -> DataFrame:
+    """`not_null` (a key column null) and `unique_id` rows of `df` in one pass.
+
+    One grouping by the key gives both counts, so the table is scanned and
+    shuffled once for the two rules.
+    """
+    per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("c"))
+    has_null = _any_null(*keys)
+    totals = per_key.agg(
+        F.coalesce(F.sum(F.when(has_null, F.col("c"))), F.lit(0)).alias("not_null"),
+        F.coalesce(F.sum(F.when(~has_null & (F.col("c") > 1), F.col("c"))), F.lit(0)).alias("unique_id"),
+    )
+
+    def rule(name: str) -> Column:
+        return F.struct(
+            F.lit(table).alias("table_name"), F.lit(name).alias("rule"), F.col(name).cast("long").alias("n_rows")
+        )
+
+    return totals.select(F.inline(F.array(rule("not_null"), rule("unique_id"))))
+
+
 def constraint_violations(
     sessions: DataFrame, sensors: DataFrame, readings: DataFrame, log: DataFrame
 ) -> DataFrame:
@@ -135,10 +156,7 @@ def constraint_violations(
             sensors, F.col("data_type").isNotNull() & ~F.col("data_type").isin(*SENSOR_TYPES))),
         _rule("sensors", "range_order", _count_where(
             sensors, lo.isNotNull() & hi.isNotNull() & ~(hi > lo))),
-        _rule("sensor_readings", "not_null", _count_where(
-            readings, _any_null("ts", "session_id", "sensor_name"))),
-        _rule("sensor_readings", "unique_id", _key_repeats(
-            readings, ["session_id", "sensor_name", "ts"])),
+        _key_rules("sensor_readings", readings, ["session_id", "sensor_name", "ts"]),
         _rule("ingestion_log", "not_null", _count_where(
             log, _any_null("packet_id", "session_id", "source_file", "row_count", "reading_count"))),
         _rule("ingestion_log", "unique_id", _key_repeats(log, ["packet_id"])),
