@@ -121,3 +121,31 @@ def session_channels(stats: DataFrame, sensors: DataFrame) -> DataFrame:
         .withColumn("has_signal", has_signal())
         .select(*CHANNEL_COLUMNS)
     )
+
+
+def register_views(spark, tables_dir: str) -> list[str]:
+    """Register the stored tables and the six views as Spark SQL temporary views.
+
+    The views stay lazy DataFrames, so a query such as
+    `SELECT * FROM session_channels WHERE session_id = ...` is planned by
+    Catalyst across the view definitions (filters reach the Parquet scans).
+    Returns the registered names.
+    """
+    from paddock.schemas import TABLES
+    from paddock.sources.tables import read_table
+
+    t = {name: read_table(spark, tables_dir, name) for name in TABLES}
+    stats = session_sensor_stats(t["sensor_readings"])
+    rollup = rollup_1hz(t["sensor_readings"])
+    frames = {
+        **t,
+        "session_catalog": session_catalog(t["sessions"], t["ingestion_log"]),
+        "readings_enriched": readings_enriched(t["sensor_readings"], t["sessions"], t["sensors"]),
+        "session_sensor_stats": stats,
+        "rollup_1hz": rollup,
+        "rollup_1hz_enriched": rollup_1hz_enriched(rollup, t["sessions"], t["sensors"]),
+        "session_channels": session_channels(stats, t["sensors"]),
+    }
+    for name, df in frames.items():
+        df.createOrReplaceTempView(name)
+    return list(frames)
