@@ -104,3 +104,23 @@ def test_odd_tables_follow_rules(spark, data_root):
         "session_id", "left_semi",
     ).count()
     assert stored >= sum(rows[p]["readings"] for p in loaded)
+
+
+def test_stored_rollup_equals_fresh_rollup(first):
+    _, wh, _ = first
+    from paddock.operators import views
+    fresh = views.rollup_1hz(wh.readings().select("ts", "session_id", "sensor_name", "value"))
+    assert_same_rows(wh.rollup().collect(), fresh.collect())
+
+
+def test_compaction_drops_exact_repeats_only(spark, first):
+    from paddock.plans import compact
+    _, wh, _ = first
+    before = wh.readings().select("ts", "session_id", "sensor_name", "value").collect()
+    after = compact.dedupe_readings(wh).collect()
+    distinct = {}
+    for r in before:
+        v = r["value"]
+        key = (r["ts"], r["session_id"], r["sensor_name"], "nan" if v is not None and v != v else v)
+        distinct[key] = r
+    assert_same_rows(after, list(distinct.values()))
