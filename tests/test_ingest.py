@@ -106,6 +106,36 @@ def test_odd_tables_follow_rules(spark, data_root):
     assert stored >= sum(rows[p]["readings"] for p in loaded)
 
 
+def test_written_rows_follow_rules(spark, first):
+    t, wh, results = first
+    loaded = sorted(r["path"] for r in results.collect() if r["status"] == "loaded")
+    content = {r["path"]: bytes(r["content"]) for r in t.logger_exports.collect()}
+    models = {p: M.parse(p, content[p]) for p in loaded}
+    load_time = jobs.load_time_of(t).replace(tzinfo=None)
+    seed_log = {r["packet_id"] for r in t.ingestion_log.collect()}
+    new_log = [r for r in wh.ingestion_log().drop("batch").collect() if r["packet_id"] not in seed_log]
+    assert_same_rows(new_log, [
+        (m["packet_id"], m["session_id"], m["source_file"], len(m["samples"]), len(m["readings"]), load_time)
+        for m in models.values()
+    ])
+    stored = {r["session_id"]: tuple(r) for r in t.sessions.collect()}
+    expected = dict(stored)
+    for p in loaded:
+        m = models[p]
+        if m["session_id"] not in expected:
+            s = m["session"]
+            expected[m["session_id"]] = (
+                m["session_id"], m["source_file"], s["vehicle"], s["racer"], s["championship"],
+                s["session_name"], s["comment"], s["started_at"], s["sample_rate_hz"], s["duration_s"],
+                s["segment_times"], load_time,
+            )
+    assert_same_rows(wh.sessions().drop("batch").collect(), list(expected.values()))
+    readings = [tuple(r) for r in t.sensor_readings.collect()] + [
+        (ts, m["session_id"], name, v) for m in models.values() for _, _, name, ts, v in m["readings"]
+    ]
+    assert_same_rows(wh.readings().select("ts", "session_id", "sensor_name", "value").collect(), readings)
+
+
 def test_stored_rollup_equals_fresh_rollup(first):
     _, wh, _ = first
     from paddock.operators import views
