@@ -154,3 +154,22 @@ def test_real_exports_match_rules(spark, data_root):
     assert_same_rows(X.extract_sessions(parsed).collect(), _sessions(models))
     assert_same_rows(X.extract_channels(parsed).collect(), _channels(models))
     assert_same_rows(X.unpivot_readings(parsed).drop("check_keys").collect(), _readings(models))
+
+
+def test_unit_mismatches_match_rules(spark, parsed):
+    from paddock.operators import quality
+    sensors = spark.createDataFrame(
+        [("Speed", "", "float", "km/h", 0.0, 400.0), ("Oil Temp", "", "float", "C", 0.0, 150.0),
+         ("Gear", "", "integer", None, 0.0, 8.0)],
+        schemas.SENSORS,
+    )
+    registry = {r["sensor_name"]: r["unit"] for r in sensors.collect()}
+    expected = []
+    for m in _models(FILES.items()):
+        for i, name in enumerate(m["names"] or []):
+            unit = m["units"][i] if i < len(m["units"]) else None
+            if name in registry and (unit or None) != registry[name]:
+                expected.append((m["path"], i + 1, name, unit, registry[name]))
+    got = quality.unit_mismatches(X.extract_channels(parsed), sensors).collect()
+    assert_same_rows(got, expected)
+    assert any(r["sensor_name"] == "Oil Temp" for r in got)
