@@ -170,19 +170,33 @@ def decide_files(files: DataFrame, cand: DataFrame, wh: Warehouse) -> DataFrame:
     """
     candidates = files.where(F.col("reason").isNull() & ~F.col("logged"))
     keys = ["session_id", "sensor_name", "ts"]
+    copy = ["packet_id", "session_id"]
+
+    # Files with equal bytes and equal session id hold identical readings, so
+    # the first of them (in decision order) stands for all: its key facts are
+    # theirs, and copies are never compared with each other. Many copies of
+    # one export then add rows, not pairs.
+    first_copy = Window.partitionBy(*copy).orderBy("order_key")
+    reps = (
+        candidates.select("path", *copy, "order_key")
+        .withColumn("_nth", F.row_number().over(first_copy))
+        .where(F.col("_nth") == 1)
+        .select("path", *copy)
+    )
+    rep_cand = cand.join(bounded_broadcast(reps.select("path")), "path", "left_semi")
 
-    dup = X.duplicate_key_files(cand).withColumn("dup_key", F.lit(True))
+    dup = X.duplicate_key_files(rep_cand).withColumn("dup_key", F.lit(True))
 
-    days = [r["day"] for r in cand.select(utc_day(F.col("ts")).alias("day")).distinct().collect()]
-    sessions = bounded_broadcast(candidates.select("session_id").distinct())
+    days = [r["day"] for r in rep_cand.select(utc_day(F.col("ts")).alias("day")).distinct().collect()]
+    sessions = bounded_broadcast(reps.select("session_id").distinct())
     stored = wh.readings_on(days).join(sessions, "session_id", "left_semi").select(*keys).distinct()
     stored_hit = (
-        cand.join(stored, keys, "left_semi").select("path").distinct().withColumn("stored_collision", F.lit(True))
+        rep_cand.join(stored, keys, "left_semi").select("path").distinct().withColumn("stored_collision", F.lit(True))
     )
 
-    multi = candidates.groupBy("session_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    multi = reps.groupBy("session_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     shared = (
-        cand.join(bounded_broadcast(multi.select("session_id")), "session_id", "left_semi")
+        rep_cand.join(bounded_broadcast(multi.select("session_id")), "session_id", "left_semi")
         .select("path", *keys)
         .distinct()
     )
@@ -205,11 +219,15 @@ def decide_files(files: DataFrame, cand: DataFrame, wh: Warehouse) -> DataFrame:
         .groupBy("path")
         .agg(F.collect_set("other").alias("collides_with"))
     )
-
-    facts = (
-        files.join(dup, "path", "left")
+    rep_facts = (
+        reps.join(dup, "path", "left")
         .join(stored_hit, "path", "left")
         .join(pairs, "path", "left")
+        .select(*copy, "dup_key", "stored_collision", "collides_with")
+    )
+
+    facts = (
+        files.join(rep_facts, copy, "left")
         .select(
             "path",
             "order_key",

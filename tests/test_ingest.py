@@ -154,3 +154,37 @@ def test_compaction_drops_exact_repeats_only(spark, first):
         key = (r["ts"], r["session_id"], r["sensor_name"], "nan" if v is not None and v != v else v)
         distinct[key] = r
     assert_same_rows(after, list(distinct.values()))
+
+
+def test_copies_and_in_batch_collisions(spark):
+    """Made-up batch: one export, two byte copies of it under the same name, a
+    different export of the same session overlapping its instants, and an
+    unrelated export."""
+    import datetime as dt
+
+    from paddock import schemas
+    from paddock.plans.warehouse import Warehouse
+    from paddock.session import fresh_dir
+    from tests.test_exports import export
+
+    same = export(samples=[",1,2,3", ",4,5,6"])
+    other = export(samples=[",7,8,9"])
+    files = {
+        "land/a/S1.csv": same,
+        "land/b/S1.csv": same,
+        "land/c/S1.csv": other,
+        "land/d/S2.csv": other,
+    }
+    rows = [(p, dt.datetime(2024, 1, 1), len(c), bytearray(c)) for p, c in files.items()]
+    exports = spark.createDataFrame(rows, schemas.LOGGER_EXPORTS)
+    docs = spark.createDataFrame([], schemas.SPEC_DOCS)
+    wh = Warehouse.create(spark, fresh_dir(spark, "warehouse"))
+    got = {r["path"]: (r["status"], r["error"], r["readings"])
+           for r in ingest.ingest_exports(wh, exports, docs, dt.datetime(2024, 1, 2)).collect()}
+    assert got == {
+        "land/a/S1.csv": ("loaded", None, 6),
+        "land/b/S1.csv": ("skipped", None, 0),
+        "land/c/S1.csv": ("error", "key_collision", 0),
+        "land/d/S2.csv": ("loaded", None, 3),
+    }
+    assert wh.readings().count() == 9
