@@ -1,6 +1,6 @@
 """Spark session settings and the shared scratch folder."""
 
-import os
+import re
 import tempfile
 import uuid
 
@@ -37,14 +37,16 @@ def build_session(master: str | None = None, app_name: str = "paddock", **conf)
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide scratch folder, `spark.checkpoint.dir`.
 
-    When the setting is missing (a local session in tests), a fresh local
-    folder is created and registered so that `DataFrame.checkpoint()` works.
+    Only a local session may leave the setting out; it then gets a new local
+    folder. On a cluster a machine-local folder would lose data, so a missing
+    setting is an error.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
         root = tempfile.mkdtemp(prefix="paddock-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")
@@ -53,10 +55,3 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused path below the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
-
-
-def is_local_path(path: str) -> bool:
-    return path.startswith("/") or path.startswith("file:")
-
-
-__all__ = ["build_session", "shared_dir", "fresh_dir", "is_local_path", "os"]
