@@ -41,6 +41,7 @@ def map_columns(
 
     def task(batches):
         for columns in run(slices(batches)):
+            columns = columns or [[] for _ in types]  # a batch without results
             arrays = [pa.array(column, type=field.type) for column, field in zip(columns, types, strict=True)]
             yield pa.RecordBatch.from_arrays(arrays, schema=types)
 

@@ -2,8 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paddock.llm import licenses, packing, simhash, toxicity
+from paddock.llm import (
+    embedding_dedup,
+    licenses,
+    merge_dropout,
+    neighbours,
+    packing,
+    repeats,
+    simhash,
+    toxicity,
+    training_order,
+    warc,
+)
 from paddock.llm.token_ids import tokenizer_file
+from paddock.session import fresh_dir
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -28,3 +40,45 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's toxicity score, learnt from the labelled ones."""
     return toxicity.score_toxicity(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def unrepeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages of smaller ones."""
+    return repeats.remove_repeats(_table(spark, tables_dir, "documents"))
+
+
+def vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's near-duplicate group within its label."""
+    return embedding_dedup.near_duplicate_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's record, read back from the archives that hold all pages."""
+    pages, path = _table(spark, tables_dir, "pages"), fresh_dir(spark, "archives")
+    warc.write_archives(pages, path)
+    captures = fresh_dir(spark, "captures")
+    warc.read_captures(spark, path).write.parquet(captures)
+    runs = spark.read.parquet(captures)
+    first = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    return warc.merge_captures(runs, runs.count()).select(*first, "url_key", "captured_at", "archive", "position")
+
+
+def training_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every training sequence in its shuffled order, read back from the shards that hold all documents."""
+    path = fresh_dir(spark, "shards")
+    n = training_order.write_training_order(
+        _table(spark, tables_dir, "documents"), path, tokenizer_file("word_bpe_49k.json")
+    )
+    return training_order.describe_order(training_order.read_training_order(spark, path), n)
+
+
+def dropout_encodings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document encoded with merges left out at random, and decoded again."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    return merge_dropout.encode_with_dropout(_table(spark, tables_dir, "documents"), model)

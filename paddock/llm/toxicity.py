@@ -15,6 +15,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -168,6 +169,14 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of `docs` that are not predicted toxic; rows with a null id stay."""
-    toxic = score_toxicity(docs, labels).where("predicted = 1").select("doc_id").distinct()
-    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
+    """The rows of `docs` whose text scores below 0.5."""
+    shared = docs.sparkSession.sparkContext.broadcast(fit(docs, labels))
+    place = docs.columns.index("text")
+
+    def run(batches):
+        model = shared.value
+        for batch in batches:
+            texts = batch.column(place).to_pylist()
+            yield batch.filter(pa.array([model.score((text or "").encode()) < 0.5 for text in texts], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
