@@ -37,6 +37,9 @@ from paddock.llm.suffixes import PrefixHash, sort_positions
 # Packed columns: stretch key, hash of its bytes, document id, checksum of the
 # document's text (tells rows with one id apart), first byte, and length.
 KINDS = {"keys": "<u8", "contexts": "<u8", "docs": "<i8", "texts": "<u4", "starts": "<u4", "lengths": "<u4"}
+# Bytes of each number that are sent. 40 bits of a key, with its bucket, and 48 of
+# a context tell stretches apart; 16 of a checksum, rows with one id.
+SENT = {"keys": 5, "contexts": 6, "docs": 8, "texts": 2, "starts": 4, "lengths": 4}
 PACKED = "bucket long, " + ", ".join(f"{name} binary" for name in KINDS) + ", data binary"
 ARROW_PACKED = pa.schema([("bucket", pa.int64()), *((name, pa.binary()) for name in (*KINDS, "data"))])
 
@@ -50,18 +53,34 @@ def _take(columns: Columns, rows: np.ndarray) -> Columns:
     return {name: column[rows] for name, column in columns.items()}
 
 
+def _pack(column: np.ndarray, name: str) -> bytes:
+    """The column's lowest bytes, then its next ones and so on, which compress well."""
+    octets = column.astype(KINDS[name]).view(np.uint8).reshape(len(column), -1)
+    return octets[:, : SENT[name]].T.tobytes()
+
+
+def _read(packed: list[bytes], name: str) -> np.ndarray:
+    """The numbers of several packed columns."""
+    total = sum(map(len, packed)) // SENT[name]
+    octets, at = np.zeros((total, int(KINDS[name][-1])), np.uint8), 0
+    for part in packed:
+        planes = np.frombuffer(part, np.uint8).reshape(SENT[name], -1)
+        octets[at : at + planes.shape[1], : SENT[name]] = planes.T
+        at += planes.shape[1]
+    return octets.view(KINDS[name]).reshape(-1)
+
+
 def _rows(columns: Columns, buckets: np.ndarray) -> Iterator[list]:
     """Packed rows of `columns`, one for each bucket."""
-    order = np.argsort(buckets, kind="stable")
+    order = np.lexsort((columns["starts"], columns["docs"], buckets))
     cuts = np.flatnonzero(np.diff(buckets[order])) + 1
     for part in np.split(order, cuts) if len(order) else ():
-        packed = [columns[name][part].astype(kind).tobytes() if name in columns else b"" for name, kind in KINDS.items()]
+        packed = [_pack(columns[name][part], name) if name in columns else b"" for name in KINDS]
         yield [int(buckets[part[0]]), *packed, b""]
 
 
 def _unpack(table: pa.Table) -> Columns:
-    joined = {name: b"".join(table[name].to_pylist()) for name in KINDS}
-    return {name: np.frombuffer(joined[name], kind) for name, kind in KINDS.items()}
+    return {name: _read(table[name].to_pylist(), name) for name in KINDS}
 
 
 def _packed_table(rows: list[list]) -> pa.Table:
@@ -74,6 +93,10 @@ def _doc_bucket(columns: Columns, n: int) -> np.ndarray:
     return -1 - np.mod(columns["docs"] ^ columns["texts"].astype(np.int64), n)
 
 
+def _key_bucket(keys: np.ndarray, n: int) -> np.ndarray:
+    return (keys % np.uint64(2**40) % np.uint64(n)).astype(np.int64)
+
+
 def stretches(parts: list[tuple[int, int, int, bytes]], size: int) -> Columns:
     """The stretches of text parts (document, checksum, first byte, bytes)."""
     text = np.frombuffer(b"".join(part[3] for part in parts), np.uint8)
@@ -184,7 +207,7 @@ def remove_repeats(
     total = docs.agg(F.sum(F.octet_length(F.col(f"`{text_col}`")))).first()[0] or 0
     n = total // BUCKET_BYTES + 1
     text = text_bytes(text_col)
-    checksum = F.crc32(text)
+    checksum = F.crc32(text) % 65536
     rows = docs.select(
         (-1 - F.pmod(F.coalesce(F.col(f"`{id_col}`").cast("long"), F.lit(0)).bitwiseXOR(checksum), F.lit(n))).alias("b"),
         F.col(f"`{id_col}`").cast("long").alias("id"),
@@ -197,14 +220,14 @@ def remove_repeats(
     def find_stretches(batches):
         def settled(parts):
             found, repeated, _ = settle(stretches(parts, size))
-            out = [*_rows(_take(found, ~repeated), (found["keys"][~repeated] % np.uint64(n)).astype(np.int64))]
+            out = [*_rows(_take(found, ~repeated), _key_bucket(found["keys"][~repeated], n))]
             gone = _take({name: found[name] for name in ("docs", "texts", "starts", "lengths")}, repeated)
             return list(zip(*out, *_rows(gone, _doc_bucket(gone, n))))
 
         parts, held = [], 0
         for ids, texts in batches:
             for doc_id, whole in zip(ids, texts):
-                checksum = zlib.crc32(whole)
+                checksum = zlib.crc32(whole) % 65536
                 for start in range(0, len(whole) - size + 1, SLICE):
                     part = whole[start : start + SLICE + size - 1]
                     parts.append((doc_id, checksum, start, part))
@@ -227,10 +250,8 @@ def remove_repeats(
         """Spans and undecided stretches of a document bucket."""
         decided = pa.array([not keys for keys in table["keys"].to_pylist()], pa.bool_())
         undecided = pa.array([not x for x in decided.to_pylist()], pa.bool_())
-        spans = {
-            name: np.frombuffer(b"".join(table.filter(decided)[name].to_pylist()), KINDS[name])
-            for name in ("docs", "texts", "starts", "lengths")
-        }
+        names = ("docs", "texts", "starts", "lengths")
+        spans = {name: _read(table.filter(decided)[name].to_pylist(), name) for name in names}
         return spans, _unpack(table.filter(undecided))
 
     def fetch_bytes(left: pa.Table, right: pa.Table) -> pa.Table:
@@ -243,11 +264,13 @@ def remove_repeats(
                 columns = wanted.pop((doc_id, checksum), None)
                 if columns is None:
                     continue
-                for row in _rows(columns, (columns["keys"] % np.uint64(n)).astype(np.int64)):
-                    places = zip(np.frombuffer(row[5], "<u4").tolist(), np.frombuffer(row[6], "<u4").tolist())
-                    row[-1] = b"".join([whole[start : start + length] for start, length in places])
-                    by_bucket.setdefault(row[0], []).append(row[1:])
-            out = [[bucket, *map(b"".join, zip(*rows))] for bucket, rows in by_bucket.items()]
+                pieces = [whole[a : a + b] for a, b in zip(columns["starts"].tolist(), columns["lengths"].tolist())]
+                for i, bucket in enumerate(_key_bucket(columns["keys"], n).tolist()):
+                    by_bucket.setdefault(bucket, []).append((pieces[i], *(columns[name][i] for name in KINDS)))
+            for bucket, rows in by_bucket.items():
+                data, *columns = zip(*rows)
+                packed = [_pack(np.array(column, KINDS[name]), name) for name, column in zip(KINDS, columns)]
+                out.append([bucket, *packed, b"".join(data)])
         if len(spans["docs"]):
             merged = [
                 (*key, start, end - start)

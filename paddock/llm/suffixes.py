@@ -46,56 +46,61 @@ def sort_positions(text: np.ndarray, starts: np.ndarray, groups: np.ndarray, siz
     """
     seed = 1
     while True:
-        order = _mergesort(PrefixHash(text, seed), text, starts, groups, size)
+        prefix = PrefixHash(text, seed)
+        whole = prefix.spans(starts, starts + size)
+        order = _mergesort(prefix, text, starts, whole, groups, size)
         left, right = order[:-1], order[1:]
-        together = groups[left] == groups[right]
-        hashes = PrefixHash(text, seed).spans(starts, starts + size)
-        same = together & (hashes[left] == hashes[right])
+        same = (groups[left] == groups[right]) & (whole[left] == whole[right])
         a, b = starts[left[same]], starts[right[same]]
         if all(np.array_equal(text[a + i], text[b + i]) for i in range(size)):
             return order, np.concatenate([[False], same])[: len(order)]
         seed += 1
 
 
-def _mergesort(prefix: PrefixHash, text: np.ndarray, starts: np.ndarray, groups: np.ndarray, size: int) -> np.ndarray:
-    order = np.argsort(groups, kind="stable")
+def _mergesort(prefix, text, starts, whole, groups, size: int) -> np.ndarray:
+    """Order by group and bytes. Positions are first dealt by up to eight bytes, then each part is merged."""
+    head = np.zeros(len(starts), dtype=np.uint64)
+    for i in range(min(8, size)):
+        head = head << np.uint64(8) | text[starts + i]
+    order = np.lexsort((head, groups))
     n = len(order)
     if n == 0:
         return order
-    sorted_groups = groups[order]
-    first = np.flatnonzero(np.concatenate([[True], sorted_groups[1:] != sorted_groups[:-1]]))
+    a, b = order[1:], order[:-1]
+    first = np.flatnonzero(np.concatenate([[True], (groups[a] != groups[b]) | (head[a] != head[b])]))
     lengths = np.diff(np.append(first, n))
+    begins, sizes = np.repeat(first, lengths), np.repeat(lengths, lengths)
     width = 1
     while width < lengths.max():
-        active = np.flatnonzero(np.repeat(lengths > width, lengths))
-        begin = np.repeat(first, lengths)[active]
-        end = begin + np.repeat(lengths, lengths)[active]
+        active = np.flatnonzero(sizes > width)
+        begin, end = begins[active], begins[active] + sizes[active]
         own = begin + (active - begin) // width * width
         is_left = (active - begin) // width % 2 == 0
         other = np.where(is_left, own + width, own - width)
         low, high = np.minimum(other, end), np.minimum(other + width, end)
-        other = low.copy()
-        items = starts[order[active]]
+        other, items = low.copy(), order[active]
         while (open_ := np.flatnonzero(low < high)).size:
             middle = (low[open_] + high[open_]) // 2
-            sign = _compare(prefix, text, starts[order[middle]], items[open_], size)
+            sign = _compare(prefix, text, starts, whole, order[middle], items[open_], size)
             before = np.where(is_left[open_], sign < 0, sign <= 0)
             low[open_] = np.where(before, middle + 1, low[open_])
             high[open_] = np.where(before, high[open_], middle)
         merged = order.copy()
-        merged[np.where(is_left, own, own - width) + (active - own) + (low - other)] = order[active]
+        merged[np.where(is_left, own, own - width) + (active - own) + (low - other)] = items
         order = merged
         width *= 2
     return order
 
 
-def _compare(prefix: PrefixHash, text: np.ndarray, a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
-    """Negative, zero or positive as the bytes at `a` come before, equal or follow those at `b`."""
-    common, most = np.zeros(len(a), dtype=np.int64), np.full(len(a), size, dtype=np.int64)
-    while (common < most).any():
+def _compare(prefix, text, starts, whole, left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
+    """Negative, zero or positive as the bytes of `left` come before, equal or follow those of `right`."""
+    sign = np.zeros(len(left), dtype=np.int64)
+    unequal = np.flatnonzero(whole[left] != whole[right])
+    a, b = starts[left[unequal]], starts[right[unequal]]
+    common, most = np.zeros(len(a), dtype=np.int64), np.full(len(a), size - 1, dtype=np.int64)
+    for _ in range((size - 1).bit_length()):
         middle = (common + most + 1) // 2
         equal = prefix.spans(a, a + middle) == prefix.spans(b, b + middle)
-        common = np.where(equal, middle, common)
-        most = np.where(equal, most, middle - 1)
-    at = np.minimum(common, size - 1)
-    return text[a + at].astype(np.int64) - text[b + at]
+        common, most = np.where(equal, middle, common), np.where(equal, most, middle - 1)
+    sign[unequal] = text[a + common].astype(np.int64) - text[b + common]
+    return sign
