@@ -10,6 +10,20 @@ from tokenizers import Tokenizer
 _MARKS = string.punctuation.replace("'", "")
 
 
+class _Letters(dict):
+    """How the tokenizer's model sees a single letter; empty where its neighbours matter."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.normalizer, self.splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+
+    def __missing__(self, letter: str) -> str:
+        parts = self.splitter.pre_tokenize_str(self.normalizer.normalize_str(letter))
+        alone = len(parts) == 1 and letter < "\u0590"  # later scripts have letters that merge
+        self[letter] = parts[0][0] if alone else ""
+        return self[letter]
+
+
 class WordEncoder(dict):
     """Ids of a text as packed little-endian integers of `width` (2 or 4) bytes.
 
@@ -22,15 +36,14 @@ class WordEncoder(dict):
     def __init__(self, path: str, width: int = 4, max_words: int = 400_000):
         super().__init__()
         self.tokenizer, self.width, self.max_words = Tokenizer.from_file(path), width, max_words
-        self.model = self.tokenizer.model
+        self.model, self.letters = self.tokenizer.model, _Letters(self.tokenizer)
 
     def __missing__(self, word: str) -> bytes:
         body = word.rstrip(_MARKS)
         if body != word and body.isalpha():  # letters and the marks after them are split anyway
             packed = self[body] + self[word[len(body) :]]
-        elif word.isascii() and word.isalpha():
-            low = word.lower()
-            packed = self[low] if low != word else self._pack([token.id for token in self.model.tokenize(word)])
+        elif word.isalpha() and all(letters := [self.letters[letter] for letter in word]):
+            packed = self._pack([token.id for token in self.model.tokenize("".join(letters))])
         else:
             packed = self._pack(self.tokenizer.encode(word, add_special_tokens=False).ids)
         self[word] = packed
