@@ -13,6 +13,7 @@ so each word one number; a text's log odds are the mean of its words' numbers.
 import math
 import zlib
 from collections import Counter
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -62,7 +63,7 @@ class ToxicityModel(dict):
 
 
 def train(
-    texts: list[Counter],
+    texts: Iterable[Counter],
     labels: list[int],
     share: float,
     dim: int = 8,
@@ -78,19 +79,23 @@ def train(
     the share of label 1 among all labelled texts. Words in fewer than
     `min_texts` texts are left out of the fit but count in a text's length.
     """
+    numbers: dict[bytes, int] = {}
+    found = []
+    for text in texts:  # numbers instead of words, so that the texts needn't be kept
+        words = np.array([numbers.setdefault(word, len(numbers)) for word in text], dtype=np.int64)
+        found.append((words, np.array([*text.values()]) / max(1, text.total())))
     labels = np.asarray(labels, dtype=np.float64)
     if not 0 < labels.sum() < len(labels):
         return ToxicityModel([0.0] * BUCKETS, math.log((share + 1e-3) / (1 - share + 1e-3)))
-    seen = Counter(word for text in texts for word in text)
-    place = {word: i for i, word in enumerate(w for w, n in seen.items() if n >= min_texts)}
-    grams = [ngram_buckets(word[:64]) for word in place]
-    used, gram_ids = np.unique(np.concatenate([np.array(g) for g in grams] or [np.zeros(0, int)]), return_inverse=True)
-    word_ids = np.repeat(np.arange(len(grams)), [len(g) for g in grams])
-    per_gram = 1 / np.repeat([len(g) for g in grams], [len(g) for g in grams]) if grams else np.zeros(0)
-    cells = [
-        (row, place[word], n / text.total()) for row, text in enumerate(texts) for word, n in text.items() if word in place
-    ]
-    rows, cols, values = (np.array(x) for x in zip(*cells)) if cells else (np.zeros(0, int),) * 3
+    rows = np.repeat(np.arange(len(found)), [len(words) for words, _ in found])
+    cols, values = (np.concatenate(column) for column in zip(*found))
+    common = np.bincount(cols, minlength=len(numbers)) >= min_texts
+    kept, place = common[cols], np.cumsum(common) - 1
+    rows, cols, values = rows[kept], place[cols[kept]], values[kept]
+    grams = [ngram_buckets(word[:64]) for word, number in numbers.items() if common[number]]
+    used, gram_ids = np.unique(np.array([g for word in grams for g in word], dtype=np.int64), return_inverse=True)
+    sizes = np.array([len(word) for word in grams], dtype=np.int64)
+    word_ids, per_gram = np.repeat(np.arange(len(grams)), sizes), 1 / np.repeat(sizes, sizes)
 
     rng = np.random.default_rng(seed)
     params = [rng.normal(0, 0.1, (len(used), dim)), rng.normal(0, 0.1, dim), np.zeros(1)]
@@ -99,7 +104,7 @@ def train(
     for step in range(1, steps + 1):
         embeddings, softmax, bias = params
         words = np.bincount(word_ids, per_gram * (embeddings @ softmax)[gram_ids], len(grams))
-        odds = scale * np.bincount(rows, values * words[cols], len(texts)) + bias
+        odds = scale * np.bincount(rows, values * words[cols], len(found)) + bias
         error = weight * (1 / (1 + np.exp(-np.clip(odds, -30, 30))) - labels)
         to_words = scale * np.bincount(cols, values * error[rows], len(grams))
         to_grams = np.bincount(gram_ids, per_gram * to_words[word_ids], len(used))
@@ -111,7 +116,7 @@ def train(
         for p, slope, (mean, square) in zip(params, slopes, moments):
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope**2 - square)
-            p -= 0.05 * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
+            p -= 0.05 * (1 - step / (steps + 1)) * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
     weights = np.zeros(BUCKETS)
     weights[used] = scale * params[0] @ params[1]
     return ToxicityModel(weights.tolist(), float(params[2][0]) + math.log(share / (1 - share)))
@@ -125,8 +130,8 @@ def held_out(doc_id: Column) -> Column:
 def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 3000, max_bytes: int = 32 << 20) -> ToxicityModel:
     """Train on labelled documents (doc_id, text; doc_id, toxic) that are not held out.
 
-    Of each class, up to `max_rows` documents in order of their id's hash are
-    used, as many as fit into `max_bytes` of text. A document with several
+    Up to `max_rows` documents of label 1 and twice as many of label 0 are used,
+    in order of their id's hash, of each as many as fit into `max_bytes` of text. A document with several
     labels takes the largest. Without both classes every score is the share of
     label 1.
     """
@@ -137,7 +142,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 3000, max_bytes: int
     chosen = []
     for label in (0, 1):
         left = max_bytes
-        first = sizes.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+        first = sizes.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows * (2 - label))
         for row in first.select("doc_id", "size").collect():
             if row.size <= left:
                 chosen.append((row.doc_id, label))
@@ -146,8 +151,14 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 3000, max_bytes: int
         return train([], [], share)
     picked = docs.sparkSession.createDataFrame(chosen, "doc_id long, toxic int")
     sample = rows.join(F.broadcast(picked), "doc_id").dropDuplicates(["doc_id"]).orderBy("doc_id")
-    found = [(Counter(words_of(bytes(row.text))), row.toxic) for row in sample.toLocalIterator()]
-    return train([text for text, _ in found], [label for _, label in found], share)
+    marks = []
+
+    def texts():
+        for row in sample.toLocalIterator():
+            marks.append(row.toxic)
+            yield Counter(words_of(bytes(row.text)))
+
+    return train(texts(), marks, share)
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
