@@ -9,6 +9,7 @@ session with the most readings, so they always exercise the largest group.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paddock import schemas
 from paddock.operators import analytics, laps, quality, query, views
 from paddock.plans import compact, ingest, registry, rollup, validate
 from paddock.plans.warehouse import Warehouse
@@ -413,3 +414,16 @@ def dedupe_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compact the readings of a warehouse seeded from the tables."""
     wh = seeded_warehouse(spark, Tables(spark, tables_dir))
     return compact.dedupe_readings(wh)
+
+
+def load_landing(
+    spark: SparkSession, landing_dir: str, warehouse_dir: str, spec_docs: DataFrame | None = None
+) -> DataFrame:
+    """Load a landing folder's exports into the warehouse at `warehouse_dir`; one result row for each.
+
+    A new folder gets an empty warehouse first. Exports that it already holds
+    are skipped, so the job can run after every delivery.
+    """
+    wh = Warehouse.open_or_create(spark, warehouse_dir)
+    docs = spec_docs if spec_docs is not None else spark.createDataFrame([], schemas.SPEC_DOCS)
+    return ingest.ingest_exports(wh, exports.read_landing(spark, landing_dir), docs)

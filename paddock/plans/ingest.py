@@ -25,6 +25,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paddock.functions.graph import connected_components
 from paddock.functions.joins import bounded_broadcast
 from paddock.functions.timefmt import DEFAULT_ZONE, utc_day
 from paddock.operators.quality import bounded_specs, out_of_range
@@ -84,29 +85,13 @@ def parse_batch(
     return meta, readings
 
 
-def _components(files: DataFrame, max_rounds: int = 50) -> DataFrame:
-    """Label files connected through a shared session id or equal bytes.
-
-    Label propagation on the small file table: each round every file takes the
-    smallest label among files sharing its session or packet.
-    """
-    labels = files.select("path", "session_id", "packet_id", F.col("path").alias("group"))
-    for _ in range(max_rounds):
-        by_session = labels.groupBy("session_id").agg(F.min("group").alias("g_s"))
-        by_packet = labels.groupBy("packet_id").agg(F.min("group").alias("g_p"))
-        nxt = (
-            labels.join(by_session, "session_id")
-            .join(by_packet, "packet_id")
-            .select("path", "session_id", "packet_id", F.least("group", "g_s", "g_p").alias("group"))
-            .checkpoint()
-        )
-        changed = nxt.join(labels.select("path", F.col("group").alias("old")), "path").where(
-            F.col("group") != F.col("old")
-        )
-        labels = nxt
-        if changed.isEmpty():
-            break
-    return labels.select("path", "group")
+def file_groups(files: DataFrame) -> DataFrame:
+    """(path, group) of files connected through a shared session id or equal bytes, however long the chain."""
+    path = F.concat(F.lit("file:"), "path")
+    shared = [F.concat(F.lit("session:"), "session_id"), F.concat(F.lit("bytes:"), "packet_id")]
+    links = files.select(path.alias("a"), F.explode(F.array(*shared)).alias("b"))
+    groups = connected_components(links).where(F.col("node").startswith("file:"))
+    return groups.select(F.expr("substring(node, 6)").alias("path"), F.col("component").alias("group"))
 
 
 def _decide_group(files):
@@ -241,7 +226,7 @@ def decide_files(files: DataFrame, cand: DataFrame, wh: Warehouse) -> DataFrame:
         )
         .checkpoint()
     )
-    groups = _components(facts)
+    groups = file_groups(facts)
     ordered = facts.join(groups, "path").groupBy("group").agg(
         F.sort_array(
             F.collect_list(

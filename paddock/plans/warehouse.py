@@ -252,19 +252,19 @@ class Warehouse:
             # Unknown size: the session's shuffle partitions, coalesced by AQE.
             out = out.repartitionByRange(*order)
         else:
-            out = out.repartitionByRange(max(1, min(4096, rows_hint // 4_000_000 + 1)), *order)
+            out = out.repartitionByRange(rows_hint // 4_000_000 + 1, *order)
         out = out.sortWithinPartitions(*order)
         out.write.mode("append").partitionBy("day", "batch").parquet(
             self.path("sensor_readings", f"gen={generation}")
         )
 
     def write_sessions(self, sessions: DataFrame, batch: str) -> None:
-        sessions.select(*schemas.SESSIONS.fieldNames()).coalesce(1).write.mode("append").parquet(
+        sessions.select(*schemas.SESSIONS.fieldNames()).write.mode("append").parquet(
             self.path("sessions", f"batch={batch}")
         )
 
     def write_log(self, log: DataFrame, batch: str) -> None:
-        log.select(*schemas.INGESTION_LOG.fieldNames()).coalesce(1).write.mode("append").parquet(
+        log.select(*schemas.INGESTION_LOG.fieldNames()).write.mode("append").parquet(
             self.path("ingestion_log", f"batch={batch}")
         )
 
@@ -323,3 +323,9 @@ class Warehouse:
         ]
         wh.commit(SEED, batch=batch, generation=gen, version=version, days=days)
         return wh
+
+    @classmethod
+    def open_or_create(cls, spark: SparkSession, root: str) -> "Warehouse":
+        """The warehouse at `root`, started empty when there is none."""
+        wh = cls(spark, root)
+        return wh if wh._exists("_commits") else cls.create(spark, root)

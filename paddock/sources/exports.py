@@ -31,6 +31,7 @@ from paddock.functions.timefmt import (
 )
 
 PREAMBLE_LINES = 13
+TASK_BYTES = 16 << 20
 
 # Reasons a file cannot be loaded, in the order they are checked.
 INVALID_UTF8 = "invalid_utf8"
@@ -47,7 +48,7 @@ def read_landing(spark: SparkSession, folder: str) -> DataFrame:
         .option("pathGlobFilter", "*.csv")
         .option("recursiveFileLookup", "false")
         .load(folder)
-        .select("path", "modification_time", "length", "content")
+        .select("path", F.col("modificationTime").alias("modification_time"), "length", "content")
     )
 
 
@@ -55,10 +56,13 @@ def spread_files(exports: DataFrame, partitions: int | None = None) -> DataFrame
     """Hash-distribute export rows over tasks by path.
 
     A listing stored as one Parquet row group arrives as one partition; the
-    per-file parsing is CPU-bound, so it is spread before parsing.
+    per-file parsing is CPU-bound, so it is spread before parsing, over as many
+    tasks as keep each at about `TASK_BYTES`, and at least over all cores.
     """
-    n = partitions or max(exports.sparkSession.sparkContext.defaultParallelism * 2, 1)
-    return exports.repartition(n, "path")
+    if partitions is None:
+        total = exports.agg(F.sum("length")).first()[0] or 0
+        partitions = max(exports.sparkSession.sparkContext.defaultParallelism, total // TASK_BYTES + 1)
+    return exports.repartition(partitions, "path")
 
 
 def file_name(path: Column) -> Column:
@@ -202,13 +206,15 @@ def parse_files(scanned: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
         "started_at", F.when(~bad_preamble, local_to_instant(F.col("local_start"), zone))
     )
     # Two readings of one file can share a key only through a repeated channel
-    # name, or when the wall clock crosses a skipped hour (two local times map
-    # to one instant); only such files need the exact key check.
+    # name, a rate so high that the period rounds to zero, or when the wall clock
+    # crosses a skipped hour (two local times map to one instant); only such
+    # files need the exact key check.
     n_samples = F.col("n_samples")
     last_local = add_wall_micros(F.col("local_start"), (n_samples - 1) * F.col("period_us"))
     utc_span = F.unix_micros(local_to_instant(last_local, zone)) - F.unix_micros(F.col("started_at"))
     check_keys = F.coalesce(
         (F.size(F.array_distinct("names")) < n_names)
+        | ((n_samples > 1) & (F.col("period_us") == 0))
         | ((n_samples > 1) & (utc_span != (n_samples - 1) * F.col("period_us"))),
         F.lit(False),
     )

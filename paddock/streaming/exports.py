@@ -2,9 +2,12 @@
 
 The source is a streaming DataFrame of export files (`path,
 modification_time, length, content`), such as
-`spark.readStream.format("binaryFile")` over the landing folder. Each
+`spark.readStream.format("binaryFile")` over the landing folder, with its
+`modificationTime` renamed. Each
 micro-batch goes through the batch load (same per-file rules), with files
-ordered by arrival time then path, and is committed under its epoch.
+ordered by arrival time then path, and is committed under its epoch and the
+id of the stream's checkpoint, so a replay adds nothing and a new stream is
+never taken for one.
 """
 
 from datetime import datetime, timezone
@@ -16,6 +19,7 @@ from paddock.functions.timefmt import DEFAULT_ZONE
 from paddock.plans.ingest import batch_results, load_batch, register_specs
 from paddock.plans.rollup import refresh_sensor_1hz
 from paddock.plans.warehouse import Warehouse
+from paddock.streaming.state import checkpoint_id
 
 
 def ingest_exports_stream(
@@ -33,8 +37,9 @@ def ingest_exports_stream(
     fixed_time = load_time
 
     def load(batch: DataFrame, epoch: int) -> None:
-        tag = f"{name}:{epoch}"
+        tag = f"{name}:{checkpoint_id(wh.spark, checkpoint)}:{epoch}"
         if wh.state().tagged(tag):
+            refresh_sensor_1hz(wh)  # a stop may have come between the commit and the refresh
             return
         when = fixed_time or datetime.now(timezone.utc)
         load_batch(wh, batch, registry, when, zone, by_arrival=True, tag=tag)

@@ -41,7 +41,7 @@ def rollup_1hz_stream(readings: DataFrame, table_root: str, checkpoint: str, tri
         partials = value_partials(
             batch.withColumn("bucket", F.date_trunc("second", "ts")), ROLLUP_KEYS
         ).withColumn("part", utc_day(F.col("bucket")).cast("string"))
-        table.merge(partials, epoch)
+        table.merge(partials, checkpoint, epoch)
 
     writer = readings.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
@@ -65,7 +65,7 @@ def session_stats_stream(readings: DataFrame, table_root: str, checkpoint: str,
         partials = value_partials(batch, STATS_KEYS).withColumn(
             "part", F.pmod(F.xxhash64("session_id"), F.lit(STAT_BUCKETS)).cast("string")
         )
-        table.merge(partials, epoch)
+        table.merge(partials, checkpoint, epoch)
 
     writer = readings.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()

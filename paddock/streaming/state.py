@@ -7,6 +7,8 @@ see, per part, the revision of its latest commit. No Spark state store is
 needed, so late rows for any key are always absorbed.
 """
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,6 +43,11 @@ def mean_of(partials_sum: str = "sum_value", partials_n: str = "n_values") -> Co
     return F.when(F.col(partials_n) > 0, F.col(partials_sum) / F.col(partials_n).cast("double"))
 
 
+def checkpoint_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that a started stream keeps in its checkpoint folder, restarts included."""
+    return json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+
+
 class KeyedTable:
     """Partial aggregates keyed by `keys`, stored per `part` and revision."""
 
@@ -58,9 +65,6 @@ class KeyedTable:
                     revs[p] = c["version"]
         return revs
 
-    def committed_epochs(self) -> set:
-        return {int(c["tag"]) for c in self.log.state().commits if c["kind"] == UPSERT}
-
     def current(self) -> DataFrame:
         revs = self._revisions()
         if not revs:
@@ -69,9 +73,10 @@ class KeyedTable:
         stored = self.spark.read.schema(f"{self.schema}, rev string").parquet(self.log.path("data"))
         return stored.join(bounded_broadcast(current), ["part", "rev"], "left_semi").drop("rev")
 
-    def merge(self, partials: DataFrame, epoch: int) -> None:
-        """Merge a micro-batch's partials (with a `part` column) under `epoch`."""
-        if epoch in self.committed_epochs():
+    def merge(self, partials: DataFrame, checkpoint: str, epoch: int) -> None:
+        """Merge a micro-batch's partials (with a `part` column) once for each stream and epoch."""
+        tag = f"{checkpoint_id(self.spark, checkpoint)}:{epoch}"
+        if self.log.state().tagged(tag):
             return
         parts = sorted(r["part"] for r in partials.select("part").distinct().collect())
         rev = f"r-{new_id()}"
@@ -81,4 +86,4 @@ class KeyedTable:
             merged.withColumn("rev", F.lit(rev)).write.mode("append").partitionBy("part", "rev").parquet(
                 self.log.path("data")
             )
-        self.log.commit(UPSERT, version=rev, parts=parts, tag=str(epoch))
+        self.log.commit(UPSERT, version=rev, parts=parts, tag=tag)

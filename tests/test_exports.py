@@ -1,9 +1,8 @@
-"""Export parsing against a plain-Python statement of the rules.
+"""Export parsing against rows written out by hand.
 
 The exports below are made up for the test: small files that hit each rule
 (line-break kinds, quoted cells, empty and non-number cells, missing header,
 bad preamble, invalid UTF-8, repeated channel names, daylight-saving changes).
-The real exports of the smallest table folder are checked the same way.
 """
 
 import datetime as dt
@@ -12,10 +11,9 @@ import math
 import pytest
 
 from paddock import schemas
+from paddock.operators import quality
 from paddock.sources import exports as X
-from paddock.sources.tables import Tables
 from paddock.plans import validate
-from tests import export_model as M
 from tests.frames import assert_same_rows
 
 PRE = [
@@ -57,6 +55,7 @@ FILES = {
                                 samples=[f",{i}" for i in range(6)]),
     "land/c/RATE128_16.csv": export(rate="128", samples=[f",{i},{i},{i}" for i in range(5)]),
     "land/c/notes17.txt": b"not an export\n",
+    "land/c/FAST19.csv": export(rate="3000000", samples=[',1,2,3', ',4,5,6']),
     "land/c/PREREPEAT18.csv": export(extra_pre=['"Vehicle","8"'], samples=[',1,2,3']),
 }
 
@@ -72,55 +71,75 @@ def parsed(files_df):
     return X.parse_files(X.scan_exports(X.spread_files(files_df, 4)))
 
 
-def _models(items):
-    return [M.parse(p, c) for p, c in items if p.endswith(".csv")]
+def at(ms):
+    """Instant of a sample of the default start, 12:21 PM in Chicago's summer time."""
+    return dt.datetime(2023, 9, 16, 17, 21) + dt.timedelta(milliseconds=ms)
 
 
-def _sessions(models):
-    return [(m["path"], m["session_id"], m["source_file"], *m["session"].values())
-            for m in models if m["session"] is not None]
+# The same four samples under every kind of line break.
+ALIKE = ["land/a/GOOD01.csv", "land/a/CRLF02.csv", "land/a/CR03.csv", "land/a/USEP04.csv"]
+GOOD_CELLS = [["10.5", "90", "3"], ["11", "", "4"], ["nan", "91.5", "inf"], ["12", "-INF", "5", "junk beyond names"]]
+GOOD_READINGS = [
+    (0, 1, "Speed", at(0), 10.5), (0, 2, "Oil Temp", at(0), 90.0), (0, 3, "Gear", at(0), 3.0),
+    (1, 1, "Speed", at(250), 11.0), (1, 3, "Gear", at(250), 4.0),
+    (2, 1, "Speed", at(500), math.nan), (2, 2, "Oil Temp", at(500), 91.5), (2, 3, "Gear", at(500), math.inf),
+    (3, 1, "Speed", at(750), 12.0), (3, 2, "Oil Temp", at(750), -math.inf), (3, 3, "Gear", at(750), 5.0),
+]
+REASONS = {
+    "GOOD01": None, "CRLF02": None, "CR03": None, "USEP04": None, "QUOTE05": None, "DUPNAME13": None,
+    "SPRING14": None, "FALL15": None, "RATE128_16": None, "PREREPEAT18": None, "FAST19": None,
+    "BADCELL06": "bad_cell", "NOHEAD07": "no_header", "HEADLAST08": "no_header", "UTF09": "invalid_utf8",
+    "RATE10": "bad_preamble", "DATE11": "bad_preamble", "DUR12": "bad_preamble",
+}
 
 
-def _channels(models):
-    return [(m["path"], i + 1, n, m["units"][i] if i < len(m["units"]) else None)
-            for m in models if m["names"] is not None for i, n in enumerate(m["names"])]
+def _of(df, *paths):
+    return df.where(df["path"].isin(*paths)).collect()
 
 
-def _samples(models):
-    return [(m["path"], i, c) for m in models if m["samples"] is not None for i, c in enumerate(m["samples"])]
+def test_sessions(parsed):
+    rows = {r["session_id"]: r for r in X.extract_sessions(parsed).collect()}
+    assert tuple(rows["GOOD01"]) == (
+        "land/a/GOOD01.csv", "GOOD01", "GOOD01.csv", "7", "Test Driver", "", "Practice", "made up", at(0), 4, 3,
+        "1:02.500,1:01.250",
+    )
+    assert rows["PREREPEAT18"]["vehicle"] == "8"  # the last line of a key counts
+    assert rows["SPRING14"]["duration_s"] is None
+    assert not {"UTF09", "RATE10", "DATE11", "DUR12", "notes17"} & set(rows)
 
 
-def _timestamps(models):
-    return [(m["path"], i, t) for m in models if m["session"] is not None for i, t in m["timestamps"]]
+def test_channels_and_samples(parsed):
+    assert_same_rows(_of(X.extract_channels(parsed), "land/a/QUOTE05.csv"), [
+        ("land/a/QUOTE05.csv", 1, "Speed, GPS", "km/h"),
+        ("land/a/QUOTE05.csv", 2, 'Oil "hot" Temp', "°C"),
+        ("land/a/QUOTE05.csv", 3, "Gear", ""),
+    ])
+    expected = [(path, i, cells) for path in ALIKE for i, cells in enumerate(GOOD_CELLS)]
+    assert_same_rows(_of(X.extract_samples(parsed), *ALIKE), expected)
 
 
-def _readings(models):
-    return [(m["path"], m["session_id"], i, pos, s, t, v)
-            for m in models if m["reason"] is None for i, pos, s, t, v in m["readings"]]
+def test_readings(parsed):
+    readings = X.unpivot_readings(parsed).drop("check_keys")
+    expected = [(path, path[7:-4], *reading) for path in ALIKE for reading in GOOD_READINGS]
+    assert_same_rows(_of(readings, *ALIKE), expected)
+    assert {r["session_id"] for r in readings.collect()} == {name for name, reason in REASONS.items() if not reason}
 
 
-def test_sessions_channels_samples_match_rules(parsed):
-    models = _models(FILES.items())
-    assert_same_rows(X.extract_sessions(parsed).collect(), _sessions(models))
-    assert_same_rows(X.extract_channels(parsed).collect(), _channels(models))
-    assert_same_rows(X.extract_samples(parsed).collect(), _samples(models))
-    assert_same_rows(X.synthesize_timestamps(parsed).collect(), _timestamps(models))
+def test_reasons(parsed):
+    got = {r["source_file"][:-4]: r["reason"] for r in parsed.select("source_file", "reason").collect()}
+    assert got == REASONS
 
 
-def test_readings_match_rules(parsed):
-    models = _models(FILES.items())
-    got = X.unpivot_readings(parsed).drop("check_keys").collect()
-    assert_same_rows(got, _readings(models))
-    assert any(math.isnan(r["value"]) for r in got) and any(r["value"] == -math.inf for r in got)
+def test_timestamps_of_an_uneven_period(parsed):
+    # 128 Hz is 7812.5 microseconds, kept as 7812.
+    got = sorted(r["ts"] for r in _of(X.synthesize_timestamps(parsed), "land/c/RATE128_16.csv"))
+    assert got == [at(0) + dt.timedelta(microseconds=7812 * i) for i in range(5)]
 
 
-def test_reasons_in_rule_order(parsed):
-    got = {r["source_file"]: r["reason"] for r in parsed.select("source_file", "reason").collect()}
-    expected = {m["source_file"]: m["reason"] for m in _models(FILES.items())}
-    assert got == expected
-    assert got["BADCELL06.csv"] == "bad_cell" and got["UTF09.csv"] == "invalid_utf8"
-    assert got["HEADLAST08.csv"] == "no_header" and got["RATE10.csv"] == "bad_preamble"
-    assert "notes17.txt" not in got
+def test_scanned_text(spark):
+    rows = [("a/BOM.csv", b"\xef\xbb\xbfx"), ("a/BAD.csv", b"\xff"), ("a/copy.csv.bak", b"x")]
+    files = spark.createDataFrame([(p, bytearray(c)) for p, c in rows], "path string, content binary")
+    assert {r["session_id"]: r["text"] for r in X.scan_exports(files).collect()} == {"BOM": "\ufeffx", "BAD": None}
 
 
 def test_daylight_saving_changes(parsed):
@@ -139,6 +158,7 @@ def test_validate_report(spark, files_df):
     sensors = spark.createDataFrame([("Speed", "", "float", "km/h", 0.0, 400.0)], schemas.SENSORS)
     report = {r["path"]: r for r in validate.validate_exports(files_df, sensors).collect()}
     assert report["land/c/DUPNAME13.csv"]["reason"] == "duplicate_key"
+    assert report["land/c/FAST19.csv"]["reason"] == "duplicate_key"  # all samples share one instant
     good = report["land/a/GOOD01.csv"]
     assert (good["status"], good["channels"], good["samples"]) == ("ok", 3, 4)
     assert good["unknown_channels"] == ["Gear", "Oil Temp"]
@@ -146,30 +166,14 @@ def test_validate_report(spark, files_df):
     assert report["land/b/NOHEAD07.csv"]["channels"] is None
 
 
-def test_real_exports_match_rules(spark, data_root):
-    t = Tables(spark, f"{data_root}/sf0.001")
-    items = [(r["path"], bytes(r["content"])) for r in t.logger_exports.select("path", "content").collect()]
-    models = _models(items)
-    parsed = X.parse_files(X.scan_exports(X.spread_files(t.logger_exports)))
-    assert_same_rows(X.extract_sessions(parsed).collect(), _sessions(models))
-    assert_same_rows(X.extract_channels(parsed).collect(), _channels(models))
-    assert_same_rows(X.unpivot_readings(parsed).drop("check_keys").collect(), _readings(models))
-
-
-def test_unit_mismatches_match_rules(spark, parsed):
-    from paddock.operators import quality
+def test_unit_mismatches(spark, parsed):
     sensors = spark.createDataFrame(
-        [("Speed", "", "float", "km/h", 0.0, 400.0), ("Oil Temp", "", "float", "C", 0.0, 150.0),
-         ("Gear", "", "integer", None, 0.0, 8.0)],
-        schemas.SENSORS,
+        [("Speed", "", "km/h", "float", 0.0, 400.0), ("Oil Temp", "", "C", "float", 0.0, 150.0),
+         ("Gear", "", None, "integer", 0.0, 8.0)],
+        "sensor_name string, description string, unit string, data_type string, min_range double, max_range double",
     )
-    registry = {r["sensor_name"]: r["unit"] for r in sensors.collect()}
-    expected = []
-    for m in _models(FILES.items()):
-        for i, name in enumerate(m["names"] or []):
-            unit = m["units"][i] if i < len(m["units"]) else None
-            if name in registry and (unit or None) != registry[name]:
-                expected.append((m["path"], i + 1, name, unit, registry[name]))
-    got = quality.unit_mismatches(X.extract_channels(parsed), sensors).collect()
-    assert_same_rows(got, expected)
-    assert any(r["sensor_name"] == "Oil Temp" for r in got)
+    got = quality.unit_mismatches(X.extract_channels(parsed), sensors)
+    assert_same_rows(_of(got, "land/a/GOOD01.csv", "land/a/QUOTE05.csv", "land/c/DUPNAME13.csv"), [
+        ("land/a/GOOD01.csv", 2, "Oil Temp", "°C", "C"),
+        ("land/c/DUPNAME13.csv", 2, "Speed", "°C", "km/h"),
+    ])

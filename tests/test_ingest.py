@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from paddock import jobs
 from paddock.plans import ingest
+from paddock.sources import exports as X
 from paddock.sources.tables import Tables
-from tests import export_model as M
 from tests.frames import assert_same_rows
 
 
@@ -32,6 +32,17 @@ def _run(spark, tables, stop=None):
     return t, wh, results
 
 
+def _parsed(t):
+    """What the parser finds in each export; its own tests check that by hand."""
+    files = X.parse_files(X.scan_exports(X.spread_files(t.logger_exports))).cache()
+    out = {r["path"]: {**r.asDict(), "session": None, "readings": []} for r in files.drop("text").collect()}
+    for r in X.extract_sessions(files).collect():
+        out[r["path"]]["session"] = r
+    for r in X.unpivot_readings(files).collect():
+        out[r["path"]]["readings"].append(r)
+    return out
+
+
 def _warehouse_rows(wh):
     return {
         "readings": wh.readings().select("ts", "session_id", "sensor_name", "value").collect(),
@@ -49,8 +60,7 @@ def first(spark, data_root):
 def test_statuses_and_counts_follow_rules(first):
     t, wh, results = first
     rows = {r["path"]: r for r in results.collect()}
-    models = {m["path"]: m for m in (M.parse(r["path"], bytes(r["content"]))
-                                     for r in t.logger_exports.collect()) if m["path"].endswith(".csv")}
+    models = _parsed(t)
     assert set(rows) == set(models)
     for path, r in rows.items():
         m = models[path]
@@ -89,8 +99,7 @@ def test_restart_ends_as_one_uninterrupted_run(spark, data_root, first, stop):
 def test_odd_tables_follow_rules(spark, data_root):
     t, wh, results = _run(spark, f"{data_root}/odd")
     rows = {r["path"]: r for r in results.collect()}
-    models = {m["path"]: m for m in (M.parse(r["path"], bytes(r["content"]))
-                                     for r in t.logger_exports.collect()) if m["path"].endswith(".csv")}
+    models = _parsed(t)
     assert set(rows) == set(models)
     for path, r in rows.items():
         m = models[path]
@@ -109,13 +118,12 @@ def test_odd_tables_follow_rules(spark, data_root):
 def test_written_rows_follow_rules(spark, first):
     t, wh, results = first
     loaded = sorted(r["path"] for r in results.collect() if r["status"] == "loaded")
-    content = {r["path"]: bytes(r["content"]) for r in t.logger_exports.collect()}
-    models = {p: M.parse(p, content[p]) for p in loaded}
+    models = {path: facts for path, facts in _parsed(t).items() if path in loaded}
     load_time = jobs.load_time_of(t).replace(tzinfo=None)
     seed_log = {r["packet_id"] for r in t.ingestion_log.collect()}
     new_log = [r for r in wh.ingestion_log().drop("batch").collect() if r["packet_id"] not in seed_log]
     assert_same_rows(new_log, [
-        (m["packet_id"], m["session_id"], m["source_file"], len(m["samples"]), len(m["readings"]), load_time)
+        (m["packet_id"], m["session_id"], m["source_file"], m["n_samples"], len(m["readings"]), load_time)
         for m in models.values()
     ])
     stored = {r["session_id"]: tuple(r) for r in t.sessions.collect()}
@@ -131,7 +139,7 @@ def test_written_rows_follow_rules(spark, first):
             )
     assert_same_rows(wh.sessions().drop("batch").collect(), list(expected.values()))
     readings = [tuple(r) for r in t.sensor_readings.collect()] + [
-        (ts, m["session_id"], name, v) for m in models.values() for _, _, name, ts, v in m["readings"]
+        (r["ts"], r["session_id"], r["sensor_name"], r["value"]) for m in models.values() for r in m["readings"]
     ]
     assert_same_rows(wh.readings().select("ts", "session_id", "sensor_name", "value").collect(), readings)
 

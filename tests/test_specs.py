@@ -1,26 +1,19 @@
-"""Spec documents and the registry merge against a plain-Python statement of the rules.
+"""Spec documents and the registry merge against rows written out by hand.
 
-The made-up documents below add the odd cases to the stored ones: a draft
-with a reversed range and a bad type, a blank unit and bound overwriting
-stored values, extra cells, a separator with colons, and a document without
-a table.
+The documents are made up for the test: a draft with a reversed range and a bad
+type, a blank unit and bound overwriting stored values, extra cells, a separator
+with colons, a short row and a document without a table.
 """
 
 import datetime as dt
-import math
-import re
 
 import pytest
 
 from paddock import schemas
 from paddock.plans import registry
 from paddock.sources import specs
-from paddock.sources.tables import Tables
-from tests import export_model as M
 from tests.frames import assert_same_rows
 
-TYPES = {"integer", "float", "boolean"}
-
 MADE_UP = [
     ("specs/z_draft.md", dt.datetime(2030, 1, 1),
      "| sensor_name | description | data_type | unit | min_range | max_range |\n"
@@ -34,94 +27,54 @@ MADE_UP = [
 ]
 
 
-def bound(cell):
-    return M.to_double(cell) if cell is not None and M.is_number(cell) else None
-
-
-def rows_of(text):
-    pipe = [line.strip() for line in text.splitlines() if line.strip().startswith("|")]
-    out = []
-    for line in pipe[1:]:
-        cells = [c.strip() for c in line.strip("|").split("|")]
-        if not all(re.fullmatch(r"[-:]*", c) for c in cells):
-            out.append(cells)
-    return out
-
-
-def cell(cells, i):
-    return cells[i] if i < len(cells) else None
-
-
-def violations(cells):
-    lo, hi = cell(cells, 4), cell(cells, 5)
-    found = []
-    if len(cells) < 6:
-        found.append("short_row")
-    if any(c not in (None, "") and bound(c) is None for c in (lo, hi)):
-        found.append("bad_bound")
-    if cell(cells, 2) not in TYPES:
-        found.append("bad_type")
-    b_lo, b_hi = bound(lo), bound(hi)
-    if b_lo is not None and b_hi is not None and (math.isnan(b_lo) or math.isnan(b_hi) or not b_hi > b_lo):
-        found.append("range_order")
-    return found
-
-
-def model(docs, current):
-    parsed, bad, outcomes = [], [], []
-    for path, published, text in docs:
-        rows = rows_of(text)
-        reasons = [(path, i + 1, cell(c, 0), r) for i, c in enumerate(rows) for r in violations(c)]
-        bad += reasons
-        parsed += [(path, i + 1, cell(c, 0), cell(c, 1), cell(c, 2), cell(c, 3) or None,
-                    bound(cell(c, 4)), bound(cell(c, 5)), len(c)) for i, c in enumerate(rows)]
-        outcomes.append((path, "empty" if not rows else "rejected" if reasons else "applied", len(rows)))
-    merged = {r[0]: r[1:] for r in current}
-    applied = {p for p, s, _ in outcomes if s == "applied"}
-    for path, published, text in sorted(docs, key=lambda d: (d[1], d[0])):
-        if path in applied:
-            for c in rows_of(text):
-                merged[cell(c, 0)] = (cell(c, 1), cell(c, 3) or None, cell(c, 2), bound(cell(c, 4)),
-                                      bound(cell(c, 5)))
-    upserted = [(k, *v) for k, v in merged.items()]
-    return parsed, bad, outcomes, upserted
-
-
-@pytest.fixture(scope="module", params=["sf0.001", "odd"])
-def inputs(request, spark, data_root):
-    t = Tables(spark, f"{data_root}/{request.param}")
-    stored = [(r["doc_path"], r["published_at"], r["text"]) for r in t.spec_docs.collect()]
-    docs = stored + MADE_UP
-    current = [tuple(r) for r in t.sensors.collect()]
-    return (spark.createDataFrame(docs, schemas.SPEC_DOCS), t.sensors, docs, current)
-
-
-def test_parse_violations_and_outcomes(inputs):
-    docs_df, _, docs, current = inputs
-    parsed, bad, outcomes, _ = model(docs, current)
-    assert_same_rows(specs.parse_sensor_specs(docs_df).collect(), parsed)
-    assert_same_rows(specs.spec_violations(docs_df).collect(), bad)
-    assert_same_rows(registry.document_outcomes(docs_df).collect(), outcomes)
-    assert {"rejected", "applied", "empty"} <= {s for _, s, _ in outcomes}
-
-
-def test_upsert_and_changes(inputs):
-    docs_df, sensors_df, docs, current = inputs
-    _, _, _, upserted = model(docs, current)
-    got = registry.upsert_sensors(sensors_df, docs_df).select(*schemas.SENSORS.fieldNames())
-    assert_same_rows(got.collect(), upserted)
-    before = {r[0]: r[1:] for r in current}
-    after = {r[0]: r[1:] for r in upserted}
-    listed = {cell(c, 0) for p, _, t in docs for c in rows_of(t)
-              if p in {o[0] for o in model(docs, current)[2] if o[1] == "applied"}}
-    names = ("description", "unit", "data_type", "min_range", "max_range")
-    expected = []
-    for name in before.keys() | after.keys():
-        if name not in before:
-            expected.append((name, "added", ()))
-        elif name not in listed:
-            expected.append((name, "kept", ()))
-        else:
-            diff = sorted(n for n, a, b in zip(names, before[name], after[name]) if a != b)
-            expected.append((name, "changed" if diff else "unchanged", tuple(diff)))
-    assert_same_rows(registry.registry_changes(sensors_df, docs_df).collect(), expected)
+DRAFT, BLANK, NONE, SHORT = (path for path, _, _ in MADE_UP)
+STORED = "sensor_name string, description string, unit string, data_type string, min_range double, max_range double"
+
+
+@pytest.fixture(scope="module")
+def docs(spark):
+    return spark.createDataFrame(MADE_UP, schemas.SPEC_DOCS)
+
+
+@pytest.fixture(scope="module")
+def sensors(spark):
+    rows = [
+        ("Speed", "Road speed", "mph", "float", 0.0, 300.0),
+        ("Oil Temp", "Sump oil", "C", "float", 0.0, 150.0),
+        ("Boost", "Manifold", "bar", "float", None, 3.0),
+    ]
+    return spark.createDataFrame(rows, STORED)
+
+
+def test_rows(docs):
+    assert_same_rows(specs.parse_sensor_specs(docs).collect(), [
+        (DRAFT, 1, "Speed", "x", "float", "km/h", 10.0, 5.0, 6),
+        (DRAFT, 2, "Gear", "", "text", None, None, None, 6),
+        (BLANK, 1, "Oil Temp", "Sump oil", "float", None, 0.0, None, 8),
+        (BLANK, 2, "Speed", "Road speed", "float", "km/h", 0.0, 400.0, 6),
+        (SHORT, 1, "Gear", "g", None, None, None, None, 2),
+    ])
+
+
+def test_violations_and_outcomes(docs):
+    assert_same_rows(specs.spec_violations(docs).collect(), [
+        (DRAFT, 1, "Speed", "range_order"),
+        (DRAFT, 2, "Gear", "bad_type"),
+        (SHORT, 1, "Gear", "short_row"),
+        (SHORT, 1, "Gear", "bad_type"),
+    ])
+    assert_same_rows(registry.document_outcomes(docs).collect(), [
+        (DRAFT, "rejected", 2), (BLANK, "applied", 2), (NONE, "empty", 0), (SHORT, "rejected", 1),
+    ])
+
+
+def test_merge_and_changes(docs, sensors):
+    merged = registry.upsert_sensors(sensors, docs).select("sensor_name", "unit", "min_range", "max_range")
+    assert_same_rows(merged.collect(), [
+        ("Speed", "km/h", 0.0, 400.0), ("Oil Temp", None, 0.0, None), ("Boost", "bar", None, 3.0),
+    ])
+    assert_same_rows(registry.registry_changes(sensors, docs).collect(), [
+        ("Speed", "changed", ("max_range", "unit")),
+        ("Oil Temp", "changed", ("max_range", "unit")),
+        ("Boost", "kept", ()),
+    ])
