@@ -75,3 +75,16 @@ def test_alert_stream_equals_batch_check(spark, landing):
     expected = quality.out_of_range_readings(_all(spark, landing), sensors)
     assert_same_rows(got.collect(), expected.collect())
     assert sorted(r["value"] for r in got.collect()) == [-5.0, 500.0]
+
+
+def test_a_new_stream_is_no_replay(spark, tmp_path):
+    from paddock import schemas
+    from paddock.streaming.readings import read_stats, session_stats_stream
+
+    rows = [(dt.datetime(2024, 1, 1), "s", "Speed", float(i)) for i in range(3)]
+    spark.createDataFrame(rows, schemas.SENSOR_READINGS).write.parquet(f"{tmp_path}/in")
+    for checkpoint in ("one", "one", "two"):
+        source = spark.readStream.schema(schemas.SENSOR_READINGS).parquet(f"{tmp_path}/in")
+        session_stats_stream(source, f"{tmp_path}/table", f"{tmp_path}/{checkpoint}").awaitTermination()
+    # The restart adds nothing; the stream with its own checkpoint reads the rows again.
+    assert [r["n"] for r in read_stats(spark, f"{tmp_path}/table").collect()] == [6]
