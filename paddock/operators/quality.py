@@ -169,9 +169,10 @@ def duplicate_readings(readings: DataFrame) -> DataFrame:
     """Reading keys stored more than once; conflicting when their values differ.
 
     Grouping by the value as well treats null as one value and NaN as one
-    value (Spark normalises NaN in grouping keys).
+    value (Spark normalises NaN in grouping keys). Both groupings use one shuffle by key.
     """
-    per_value = readings.groupBy("session_id", "sensor_name", "ts", "value").agg(
+    by_key = readings.repartition("session_id", "sensor_name", "ts")
+    per_value = by_key.groupBy("session_id", "sensor_name", "ts", "value").agg(
         F.count(F.lit(1)).alias("c")
     )
     return (

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paddock.functions.timefmt import utc_day
 from paddock.operators.quality import duplicate_readings
 from paddock.plans.warehouse import COMPACT, Warehouse, new_id
 
@@ -10,19 +11,21 @@ READING_COLUMNS = ["ts", "session_id", "sensor_name", "value"]
 
 
 def dedupe_readings(wh: Warehouse, review_folder: str | None = None) -> DataFrame:
-    """Rewrite the readings as a new generation without exact repeated rows.
+    """Rewrite the days that hold exact repeated rows without the repeats.
 
     Rows sharing a key but differing in value all stay; those keys go to a
-    review table. The new generation becomes visible in one commit, only
-    after it is completely written; the old files are left untouched.
+    review table. The rewritten days become visible in one commit, only after
+    they are completely written; other days and the old files are left untouched.
     """
-    readings = wh.readings().select(*READING_COLUMNS)
-    conflicts = duplicate_readings(readings).where(F.col("conflicting"))
-    review = review_folder or wh.path("_review", f"conflicts-{new_id()}")
-    conflicts.write.parquet(review)
-    distinct = readings.distinct()
-    generation, batch = f"g-{new_id()}", f"compact-{new_id()}"
-    wh.write_readings(distinct, generation, batch, rows_hint=wh.readings().count())
-    days = wh.days_of(distinct)
-    wh.commit(COMPACT, batch=batch, generation=generation, days=days)
+    repeated = wh.path("_review", f"repeated-{new_id()}")
+    duplicate_readings(wh.readings()).write.parquet(repeated)
+    found = wh.spark.read.parquet(repeated)
+    found.where("conflicting").write.parquet(review_folder or wh.path("_review", f"conflicts-{new_id()}"))
+    changed = found.where("n_rows > n_values").select(utc_day(F.col("ts")).alias("day")).distinct()
+    days = [r["day"] for r in changed.collect()]
+    if days:
+        old = wh.readings(days).select(*READING_COLUMNS)
+        batch = f"compact-{new_id()}"
+        wh.write_readings(old.distinct(), batch, rows_hint=old.count())
+        wh.commit(COMPACT, batch=batch, days=days)
     return wh.readings().select(*READING_COLUMNS)

@@ -33,6 +33,7 @@ from paddock.plans.registry import upsert_sensors
 from paddock.plans.rollup import refresh_sensor_1hz
 from paddock.plans.warehouse import LOAD, REGISTRY, Warehouse, new_id
 from paddock.schemas import FILE_RESULT
+from paddock.session import fresh_dir
 from pyspark.sql.types import StringType, StructField, StructType
 from paddock.sources import exports as X
 
@@ -174,7 +175,7 @@ def decide_files(files: DataFrame, cand: DataFrame, wh: Warehouse) -> DataFrame:
 
     days = [r["day"] for r in rep_cand.select(utc_day(F.col("ts")).alias("day")).distinct().collect()]
     sessions = bounded_broadcast(reps.select("session_id").distinct())
-    stored = wh.readings_on(days).join(sessions, "session_id", "left_semi").select(*keys).distinct()
+    stored = wh.readings(days).join(sessions, "session_id", "left_semi").select(*keys).distinct()
     stored_hit = (
         rep_cand.join(stored, keys, "left_semi").select("path").distinct().withColumn("stored_collision", F.lit(True))
     )
@@ -260,7 +261,10 @@ def load_batch(
     meta, readings = parse_batch(exports, zone, by_arrival)
     files = candidate_files(meta, wh).checkpoint()
     todo = files.where(F.col("reason").isNull() & ~F.col("logged")).select("path")
-    cand = readings.join(bounded_broadcast(todo), "path", "left_semi").checkpoint()
+    # The key checks each read a few columns of the candidates, so these are kept as Parquet.
+    parsed = fresh_dir(wh.spark, "parsed-readings")
+    readings.join(bounded_broadcast(todo), "path", "left_semi").write.parquet(parsed)
+    cand = wh.spark.read.schema(readings.schema).parquet(parsed)
     decisions = decide_files(files, cand, wh).checkpoint()
     loaded_b = bounded_broadcast(decisions.where(F.col("status") == "loaded").select("path"))
     new_readings = cand.join(loaded_b, "path", "left_semi")
@@ -279,7 +283,6 @@ def load_batch(
     )
     loaded_meta = meta.join(loaded_b, "path", "left_semi")
     batch = f"b-{new_id()}"
-    generation = wh.state().generation
     n_new = per_file.agg(F.coalesce(F.sum("readings"), F.lit(0))).first()[0]
 
     stored_ids = wh.sessions().select("session_id").distinct()
@@ -294,8 +297,8 @@ def load_batch(
     step("sessions")
     days = []
     if n_new:
-        wh.write_readings(new_readings, generation, batch, rows_hint=n_new)
-        days = [r["day"] for r in new_readings.select(utc_day(F.col("ts")).alias("day")).distinct().collect()]
+        wh.write_readings(new_readings, batch, rows_hint=n_new)
+        days = wh.days_written(batch)
     step("readings")
     log_rows = loaded_meta.join(per_file, "path", "left").select(
         "packet_id",
@@ -321,7 +324,7 @@ def load_batch(
         F.when(F.col("status") == "error", F.col("error")).alias("error"),
     ).write.parquet(wh.path("_runs", f"batch={batch}"))
     step("results")
-    wh.commit(LOAD, batch=batch, generation=generation, days=days, tag=tag)
+    wh.commit(LOAD, batch=batch, days=days, tag=tag)
     step("commit")
     return batch
 

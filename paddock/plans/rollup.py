@@ -1,13 +1,11 @@
 """Keep the stored 1 Hz rollup in step with the stored readings.
 
 A refresh recomputes only the UTC days that received readings since the last
-refresh (all days after a compaction or for a new warehouse), writes them as
-a new revision, and records in its commit which loads it covers. A refresh
+refresh or were compacted, writes them as a new revision, and records in its commit which loads it covers. A refresh
 that stops midway is never recorded, so the next one redoes it.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from paddock.operators.views import rollup_1hz
 from paddock.plans.warehouse import ROLLUP, Warehouse, new_id
@@ -15,19 +13,9 @@ from paddock.plans.warehouse import ROLLUP, Warehouse, new_id
 
 def refresh_sensor_1hz(wh: Warehouse) -> DataFrame:
     """Bring the rollup up to date; returns the stored rollup afterwards."""
-    st = wh.state()
-    days, top, rebuild = st.pending_rollup_days()
-    if top > st.rollup_covered:
-        readings = wh.readings()
-        if rebuild:
-            days = set(
-                r["day"] for r in readings.select("day").distinct().collect()
-            ) | set(st.rollup_revisions())
-        if days:
-            rev = f"r-{new_id()}"
-            fresh = rollup_1hz(readings.where(F.col("day").isin(sorted(days))))
-            wh.write_rollup(fresh, rev)
-            wh.commit(ROLLUP, version=rev, days=sorted(days), covered_seq=top)
-        else:
-            wh.commit(ROLLUP, version=f"r-{new_id()}", days=[], covered_seq=top)
+    days, newest = wh.state().pending_rollup_days()
+    if days:
+        rev = f"r-{new_id()}"
+        wh.write_rollup(rollup_1hz(wh.readings(days)), rev)
+        wh.commit(ROLLUP, version=rev, days=days, covered_seq=newest)
     return wh.rollup()

@@ -3,16 +3,18 @@
 Layout under the root folder:
 
     sessions/batch=<b>/                   sessions added by a load
-    sensor_readings/gen=<g>/day=<d>/batch=<b>/
+    sensor_readings/day=<d>/batch=<b>/    one more per load, one after a compaction
     ingestion_log/batch=<b>/
     sensors/version=<v>/                  one full registry per version
     sensor_1hz/day=<d>/rev=<r>/           rollup, rewritten per touched day
     _commits/<seq>-<kind>-<id>/           one small record per commit
+    _snapshots/<seq>-snapshot-<id>/       all records up to a commit, in one file
 
 Every write goes to a path no earlier write used, and becomes visible only
-when its commit record is written afterwards. Readers resolve the commit log
-(a few rows per load, read on the driver) into partition filters, so an
-interrupted writer leaves nothing visible and a retry never duplicates rows.
+when its commit record is written afterwards. Readers resolve the newest
+snapshot and the few records after it into literal partition filters, so an
+interrupted writer leaves nothing visible, a retry never duplicates rows, and
+superseded folders are never scanned.
 Nothing is ever deleted or overwritten; superseded files stay in place.
 Assumes one writer at a time.
 """
@@ -21,7 +23,7 @@ import uuid
 from dataclasses import dataclass, field
 from datetime import date, datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -34,7 +36,6 @@ from pyspark.sql.types import (
 )
 
 from paddock import schemas
-from paddock.functions.joins import bounded_broadcast
 from paddock.functions.timefmt import utc_day
 
 COMMIT = StructType(
@@ -42,7 +43,6 @@ COMMIT = StructType(
         StructField("seq", LongType()),
         StructField("kind", StringType()),
         StructField("batch", StringType()),
-        StructField("generation", StringType()),
         StructField("version", StringType()),
         StructField("days", ArrayType(DateType())),
         StructField("covered_seq", LongType()),
@@ -53,15 +53,15 @@ COMMIT = StructType(
 )
 
 SEED, LOAD, REGISTRY, ROLLUP, COMPACT, UPSERT = "seed", "load", "registry", "rollup", "compact", "upsert"
+SNAPSHOT = "snapshot"
+RECORDS_PER_SNAPSHOT = 64
 
 
 def _with(schema: StructType, *extra: tuple) -> StructType:
     return StructType(list(schema.fields) + [StructField(n, t) for n, t in extra])
 
 
-READINGS_STORED = _with(
-    schemas.SENSOR_READINGS, ("gen", StringType()), ("day", DateType()), ("batch", StringType())
-)
+READINGS_STORED = _with(schemas.SENSOR_READINGS, ("day", DateType()), ("batch", StringType()))
 SESSIONS_STORED = _with(schemas.SESSIONS, ("batch", StringType()))
 LOG_STORED = _with(schemas.INGESTION_LOG, ("batch", StringType()))
 SENSORS_STORED = _with(schemas.SENSORS, ("version", StringType()))
@@ -72,24 +72,22 @@ def new_id() -> str:
     return uuid.uuid4().hex[:16]
 
 
+def in_folders(outer: str, inner: str, folders: list[str]) -> Column:
+    """Whether a row lies in one of the `<outer>/<inner>` partition folders.
+
+    Only partition columns and literals take part, so Spark lists no other folder's files.
+    """
+    return F.concat_ws("/", F.col(outer).cast("string"), F.col(inner)).isin(folders)
+
+
 @dataclass
 class State:
-    """The visible state resolved from the commit log."""
+    """The visible state resolved from the commit records, oldest first."""
 
     commits: list = field(default_factory=list)
 
-    @property
-    def next_seq(self) -> int:
-        return max((c["seq"] for c in self.commits), default=0) + 1
-
     def _last(self, *kinds):
-        found = [c for c in self.commits if c["kind"] in kinds]
-        return max(found, key=lambda c: c["seq"]) if found else None
-
-    @property
-    def generation(self) -> str | None:
-        c = self._last(SEED, COMPACT)
-        return c["generation"] if c else None
+        return next((c for c in reversed(self.commits) if c["kind"] in kinds), None)
 
     @property
     def registry_version(self) -> str | None:
@@ -97,21 +95,21 @@ class State:
         return c["version"] if c else None
 
     def batches(self) -> list[str]:
-        """Committed batches of the current readings generation (and all for other tables)."""
-        return sorted({c["batch"] for c in self.commits if c["kind"] in (SEED, LOAD, COMPACT)})
-
-    def reading_batches(self) -> list[str]:
-        gen = self.generation
-        return sorted(
-            {c["batch"] for c in self.commits if c["kind"] in (SEED, LOAD, COMPACT) and c["generation"] == gen}
-        )
+        """Committed batches of the sessions and the ingestion log."""
+        return [c["batch"] for c in self.commits if c["kind"] in (SEED, LOAD)]
+
+    def reading_folders(self) -> dict[date, list[str]]:
+        """The batches that hold each day's readings; a compaction replaces those before it."""
+        live: dict[date, list[str]] = {}
+        for c in self.commits:
+            if c["kind"] in (SEED, LOAD, COMPACT):
+                for d in c["days"] or []:
+                    live[d] = [c["batch"]] if c["kind"] == COMPACT else live.get(d, []) + [c["batch"]]
+        return live
 
     def tagged(self, tag: str) -> list:
         return [c for c in self.commits if c.get("tag") == tag]
 
-    def tags(self, prefix: str) -> set:
-        return {c["tag"] for c in self.commits if c.get("tag") and c["tag"].startswith(prefix)}
-
     @property
     def rollup_covered(self) -> int:
         c = self._last(ROLLUP)
@@ -120,20 +118,15 @@ class State:
     def rollup_revisions(self) -> dict:
         """Current rollup revision of each day (the latest refresh that wrote it)."""
         revs: dict = {}
-        for c in sorted((c for c in self.commits if c["kind"] == ROLLUP), key=lambda c: c["seq"]):
-            for d in c["days"] or []:
-                revs[d] = c["version"]
+        for c in self.commits:
+            if c["kind"] == ROLLUP:
+                revs |= dict.fromkeys(c["days"] or [], c["version"])
         return revs
 
-    def pending_rollup_days(self) -> tuple[set, int, bool]:
-        """Days whose rollup is stale, the newest commit considered, and whether
-        the readings generation changed since the last refresh (full rebuild)."""
-        covered = self.rollup_covered
-        newer = [c for c in self.commits if c["seq"] > covered and c["kind"] in (SEED, LOAD, COMPACT)]
-        days = {d for c in newer for d in (c["days"] or [])}
-        top = max((c["seq"] for c in newer), default=covered)
-        rebuild = any(c["kind"] in (SEED, COMPACT) for c in newer)
-        return days, top, rebuild
+    def pending_rollup_days(self) -> tuple[list[date], int]:
+        """Days whose readings changed since the last refresh, and the newest commit considered."""
+        newer = [c for c in self.commits if c["seq"] > self.rollup_covered and c["kind"] in (SEED, LOAD, COMPACT)]
+        return sorted({d for c in newer for d in c["days"] or []}), max((c["seq"] for c in newer), default=0)
 
 
 class Warehouse:
@@ -148,41 +141,41 @@ class Warehouse:
 
     # commit log
 
-    def _exists(self, sub: str) -> bool:
+    def _folder(self, sub: str):
         jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path(sub))
-        return p.getFileSystem(conf).exists(p)
+        path = jvm.org.apache.hadoop.fs.Path(self.path(sub))
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
 
-    def state(self) -> State:
+    def _exists(self, sub: str) -> bool:
+        fs, path = self._folder(sub)
+        return fs.exists(path)
+
+    def _records(self) -> list[str]:
+        """Names in the commit log since the newest snapshot, that snapshot first."""
         if not self._exists("_commits"):
+            return []
+        fs, path = self._folder("_commits")
+        names = sorted((s.getPath().getName() for s in fs.listStatus(path)), reverse=True)
+        newest = next((i for i, name in enumerate(names) if f"-{SNAPSHOT}-" in name), len(names))
+        return names[: newest + 1][::-1]
+
+    def state(self) -> State:
+        records = self._records()
+        if not records:
             return State([])
-        rows = (
-            self.spark.read.schema(COMMIT)
-            .option("recursiveFileLookup", "true")
-            .parquet(self.path("_commits"))
-            .collect()
-        )
-        return State([r.asDict() for r in rows])
+        paths = [self.path("_snapshots" if f"-{SNAPSHOT}-" in name else "_commits", name) for name in records]
+        rows = self.spark.read.schema(COMMIT).parquet(*paths).collect()
+        return State(sorted((r.asDict() for r in rows), key=lambda c: c["seq"]))
 
     def commit(
-        self,
-        kind: str,
-        *,
-        batch=None,
-        generation=None,
-        version=None,
-        days=None,
-        covered_seq=None,
-        tag=None,
-        parts=None,
+        self, kind: str, *, batch=None, version=None, days=None, covered_seq=None, tag=None, parts=None
     ) -> int:
-        seq = self.state().next_seq
+        records = self._records()
+        seq = int(records[-1].split("-")[0]) + 1 if records else 1
         record = {
             "seq": seq,
             "kind": kind,
             "batch": batch,
-            "generation": generation,
             "version": version,
             "days": sorted(days) if days is not None else None,
             "covered_seq": covered_seq,
@@ -190,23 +183,30 @@ class Warehouse:
             "tag": tag,
             "parts": sorted(parts) if parts is not None else None,
         }
-        df = self.spark.createDataFrame([record], COMMIT)
-        df.coalesce(1).write.parquet(self.path("_commits", f"{seq:012d}-{kind}-{new_id()}"))
+        self._write_records([record], "_commits", f"{seq:012d}-{kind}-{new_id()}")
+        if len(records) >= RECORDS_PER_SNAPSHOT:
+            self._snapshot(seq + 1)
         return seq
 
+    def _write_records(self, records: list[dict], *parts: str) -> None:
+        self.spark.createDataFrame(records, COMMIT).coalesce(1).write.parquet(self.path(*parts))
+
+    def _snapshot(self, seq: int) -> None:
+        """Gather all records in one file; its name enters the log only once it is complete."""
+        name = f"{seq:012d}-{SNAPSHOT}-{new_id()}"
+        self._write_records(self.state().commits, "_snapshots", name)
+        fs, path = self._folder(f"_commits/{name}")
+        fs.mkdirs(path)
+
     # readers
 
-    def readings(self) -> DataFrame:
-        """Visible readings: current generation, committed batches."""
-        st = self.state()
+    def readings(self, days: list[date] | None = None) -> DataFrame:
+        """Visible readings, of the given UTC days only if any are named."""
+        live = self.state().reading_folders()
+        wanted = live if days is None else live.keys() & set(days)
+        folders = sorted(f"{d}/{batch}" for d in wanted for batch in live[d])
         df = self.spark.read.schema(READINGS_STORED).parquet(self.path("sensor_readings"))
-        return df.where(
-            (F.col("gen") == F.lit(st.generation)) & F.col("batch").isin(st.reading_batches())
-        )
-
-    def readings_on(self, days: list) -> DataFrame:
-        """Visible readings of the given UTC days only (partition-pruned)."""
-        return self.readings().where(F.col("day").isin(list(days)))
+        return df.where(in_folders("day", "batch", folders))
 
     def sessions(self) -> DataFrame:
         df = self.spark.read.schema(SESSIONS_STORED).parquet(self.path("sessions"))
@@ -225,19 +225,13 @@ class Warehouse:
         revs = self.state().rollup_revisions()
         if not revs or not self._exists("sensor_1hz"):
             return self.spark.createDataFrame([], schemas.ROLLUP)
-        current = self.spark.createDataFrame(
-            [(d, r) for d, r in revs.items()], "day date, rev string"
-        )
-        return (
-            self.spark.read.schema(ROLLUP_STORED)
-            .parquet(self.path("sensor_1hz"))
-            .join(bounded_broadcast(current), ["day", "rev"], "left_semi")
-            .select(*schemas.ROLLUP.fieldNames())
-        )
+        stored = self.spark.read.schema(ROLLUP_STORED).parquet(self.path("sensor_1hz"))
+        current = sorted(f"{d}/{rev}" for d, rev in revs.items())
+        return stored.where(in_folders("day", "rev", current)).select(*schemas.ROLLUP.fieldNames())
 
     # writers (uncommitted until `commit`)
 
-    def write_readings(self, readings: DataFrame, generation: str, batch: str, rows_hint: int | None = None) -> None:
+    def write_readings(self, readings: DataFrame, batch: str, rows_hint: int | None = None) -> None:
         """Append readings under a new batch, laid out by UTC day and sorted by
         session, sensor and time so row-group statistics prune key lookups.
 
@@ -254,9 +248,7 @@ class Warehouse:
         else:
             out = out.repartitionByRange(rows_hint // 4_000_000 + 1, *order)
         out = out.sortWithinPartitions(*order)
-        out.write.mode("append").partitionBy("day", "batch").parquet(
-            self.path("sensor_readings", f"gen={generation}")
-        )
+        out.write.mode("append").partitionBy("day", "batch").parquet(self.path("sensor_readings"))
 
     def write_sessions(self, sessions: DataFrame, batch: str) -> None:
         sessions.select(*schemas.SESSIONS.fieldNames()).write.mode("append").parquet(
@@ -274,12 +266,15 @@ class Warehouse:
         )
 
     def write_rollup(self, rollup: DataFrame, rev: str) -> None:
+        """Write a revision of the rollup, each task few days and a long day in many tasks."""
         out = rollup.withColumn("day", utc_day(F.col("bucket"))).withColumn("rev", F.lit(rev))
+        out = out.repartitionByRange("day", "session_id", "sensor_name", "bucket")
         out.write.mode("append").partitionBy("day", "rev").parquet(self.path("sensor_1hz"))
 
-    def days_of(self, readings: DataFrame) -> list[date]:
-        """Distinct UTC days of some readings (a short list: calendar days)."""
-        return [r["day"] for r in readings.select(utc_day(F.col("ts")).alias("day")).distinct().collect()]
+    def days_written(self, batch: str) -> list[date]:
+        """UTC days for which a batch wrote readings, committed or not (a short list: calendar days)."""
+        stored = self.spark.read.schema(READINGS_STORED).parquet(self.path("sensor_readings"))
+        return [r["day"] for r in stored.where(F.col("batch") == batch).select("day").distinct().collect()]
 
     # creation
 
@@ -307,21 +302,12 @@ class Warehouse:
         wh = cls(spark, root)
         if wh._exists("_commits"):
             raise FileExistsError(f"{root} already holds a warehouse")
-        batch, gen, version = f"seed-{new_id()}", f"g-{new_id()}", f"v-{new_id()}"
+        batch, version = f"seed-{new_id()}", f"v-{new_id()}"
         wh.write_sensors(sensors, version)
         wh.write_sessions(sessions, batch)
         wh.write_log(log, batch)
-        wh.write_readings(readings, gen, batch)
-        days = [
-            r["day"]
-            for r in spark.read.schema(READINGS_STORED)
-            .parquet(wh.path("sensor_readings"))
-            .where(F.col("gen") == gen)
-            .select("day")
-            .distinct()
-            .collect()
-        ]
-        wh.commit(SEED, batch=batch, generation=gen, version=version, days=days)
+        wh.write_readings(readings, batch)
+        wh.commit(SEED, batch=batch, version=version, days=wh.days_written(batch))
         return wh
 
     @classmethod

@@ -9,14 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from paddock.functions.timefmt import utc_day
 from paddock.operators.quality import bounded_specs, out_of_range
-from paddock.streaming.state import KeyedTable, mean_of, value_partials
+from paddock.streaming.state import KeyedTable, day_part, mean_of, value_partials
 
 ROLLUP_KEYS = ["session_id", "sensor_name", "bucket"]
 STATS_KEYS = ["session_id", "sensor_name"]
 PARTIALS = "n long, n_values long, sum_value double, min_value double, max_value double"
-STAT_BUCKETS = 64
 
 
 def rollup_table(spark, root: str) -> KeyedTable:
@@ -33,15 +31,13 @@ def stats_table(spark, root: str) -> KeyedTable:
 def rollup_1hz_stream(readings: DataFrame, table_root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Keep a stored 1 Hz rollup current; late rows update their bucket.
 
-    Parts are UTC days, so a micro-batch rewrites only the days it touches.
+    A micro-batch only appends; what is already stored is not read again.
     """
     table = rollup_table(readings.sparkSession, table_root)
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        partials = value_partials(
-            batch.withColumn("bucket", F.date_trunc("second", "ts")), ROLLUP_KEYS
-        ).withColumn("part", utc_day(F.col("bucket")).cast("string"))
-        table.merge(partials, checkpoint, epoch)
+        rows = batch.withColumn("bucket", F.date_trunc("second", "ts")).withColumn("part", day_part(F.col("ts")))
+        table.merge(value_partials(rows, ["part", *ROLLUP_KEYS]), checkpoint, epoch)
 
     writer = readings.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
@@ -54,18 +50,12 @@ def read_rollup(spark, table_root: str) -> DataFrame:
 
 
 def session_stats_stream(readings: DataFrame, table_root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Keep per session and channel row count, mean, min and max current.
-
-    Parts are hash buckets of the session id, so a micro-batch rewrites only
-    the buckets of the sessions it holds.
-    """
+    """Keep per session and channel row count, mean, min and max current; a micro-batch only appends."""
     table = stats_table(readings.sparkSession, table_root)
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        partials = value_partials(batch, STATS_KEYS).withColumn(
-            "part", F.pmod(F.xxhash64("session_id"), F.lit(STAT_BUCKETS)).cast("string")
-        )
-        table.merge(partials, checkpoint, epoch)
+        rows = batch.withColumn("part", day_part(F.col("ts")))
+        table.merge(value_partials(rows, ["part", *STATS_KEYS]), checkpoint, epoch)
 
     writer = readings.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()

@@ -1,10 +1,9 @@
-"""A keyed table of mergeable partial aggregates, updated part by part.
+"""A keyed table of mergeable partial aggregates, split into parts by UTC day.
 
-Rows are split into parts by a column (a UTC day, or a hash bucket of the
-key). Merging a micro-batch rewrites only the parts it touches, as new
-revisions, and records the micro-batch's epoch in the same commit; readers
-see, per part, the revision of its latest commit. No Spark state store is
-needed, so late rows for any key are always absorbed.
+Every micro-batch appends its own partial aggregates as a new revision and
+records its epoch in the same commit; readers combine the revisions of a key.
+A part that has gathered many revisions is folded into one. No Spark state
+store is needed, so late rows for any key are always absorbed.
 """
 
 import json
@@ -12,8 +11,15 @@ import json
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.functions.joins import bounded_broadcast
-from paddock.plans.warehouse import UPSERT, Warehouse, new_id
+from paddock.functions.timefmt import utc_day
+from paddock.plans.warehouse import COMPACT, UPSERT, Warehouse, in_folders, new_id
+
+REVISIONS_PER_PART = 16
+
+
+def day_part(ts: Column) -> Column:
+    """The part of an instant: its UTC day, or `none` without one."""
+    return F.coalesce(utc_day(ts).cast("string"), F.lit("none"))
 
 
 def value_partials(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -57,33 +63,46 @@ class KeyedTable:
         self.keys = keys
         self.schema = schema
 
-    def _revisions(self) -> dict:
-        revs: dict = {}
-        for c in sorted(self.log.state().commits, key=lambda c: c["seq"]):
-            if c["kind"] == UPSERT:
-                for p in c["parts"] or []:
-                    revs[p] = c["version"]
-        return revs
+    def _revisions(self) -> dict[str, list[str]]:
+        """The revisions that together hold each part; a fold replaces those before it."""
+        live: dict[str, list[str]] = {}
+        for c in self.log.state().commits:
+            for part in c["parts"] or []:
+                live[part] = [c["version"]] if c["kind"] == COMPACT else live.get(part, []) + [c["version"]]
+        return live
 
-    def current(self) -> DataFrame:
-        revs = self._revisions()
-        if not revs:
-            return self.spark.createDataFrame([], self.schema)
-        current = self.spark.createDataFrame(list(revs.items()), "part string, rev string")
+    def _stored(self, revisions: dict[str, list[str]]) -> DataFrame:
         stored = self.spark.read.schema(f"{self.schema}, rev string").parquet(self.log.path("data"))
-        return stored.join(bounded_broadcast(current), ["part", "rev"], "left_semi").drop("rev")
+        folders = sorted(f"{part}/{rev}" for part, revs in revisions.items() for rev in revs)
+        return stored.where(in_folders("part", "rev", folders)).drop("rev")
+
+    def _write(self, partials: DataFrame, rev: str) -> None:
+        out = partials.withColumn("rev", F.lit(rev)).repartitionByRange("part", *self.keys)
+        out.write.mode("append").partitionBy("part", "rev").parquet(self.log.path("data"))
+
+    def current(self) -> DataFrame:
+        """One row for each key, all its revisions combined."""
+        revisions = self._revisions()
+        if not revisions:
+            return self.spark.createDataFrame([], self.schema).drop("part")
+        return merge_partials(self._stored(revisions), self.keys)
 
     def merge(self, partials: DataFrame, checkpoint: str, epoch: int) -> None:
-        """Merge a micro-batch's partials (with a `part` column) once for each stream and epoch."""
+        """Add a micro-batch's partials (with a `part` column) once for each stream and epoch."""
         tag = f"{checkpoint_id(self.spark, checkpoint)}:{epoch}"
         if self.log.state().tagged(tag):
             return
-        parts = sorted(r["part"] for r in partials.select("part").distinct().collect())
         rev = f"r-{new_id()}"
-        if parts:
-            old = self.current().where(F.col("part").isin(parts))
-            merged = merge_partials(old.unionByName(partials), ["part", *self.keys])
-            merged.withColumn("rev", F.lit(rev)).write.mode("append").partitionBy("part", "rev").parquet(
-                self.log.path("data")
-            )
+        self._write(partials, rev)
+        written = self.spark.read.schema(f"{self.schema}, rev string").parquet(self.log.path("data"))
+        parts = [r["part"] for r in written.where(F.col("rev") == rev).select("part").distinct().collect()]
         self.log.commit(UPSERT, version=rev, parts=parts, tag=tag)
+        self.fold()
+
+    def fold(self) -> None:
+        """Rewrite each part of many revisions as one."""
+        full = {part: revs for part, revs in self._revisions().items() if len(revs) > REVISIONS_PER_PART}
+        if full:
+            rev = f"r-{new_id()}"
+            self._write(merge_partials(self._stored(full), ["part", *self.keys]), rev)
+            self.log.commit(COMPACT, version=rev, parts=list(full))
