@@ -427,3 +427,21 @@ def load_landing(
     wh = Warehouse.open_or_create(spark, warehouse_dir)
     docs = spec_docs if spec_docs is not None else spark.createDataFrame([], schemas.SPEC_DOCS)
     return ingest.ingest_exports(wh, exports.read_landing(spark, landing_dir), docs)
+
+
+def register_warehouse_views(spark: SparkSession, warehouse_dir: str) -> list[str]:
+    """Register a warehouse's tables and the six views over them for Spark SQL; returns the names."""
+    wh = Warehouse(spark, warehouse_dir)
+    return views.name_views(wh.tables(), wh.rollup())
+
+
+def request_readings(spark: SparkSession, warehouse_dir: str, session_id: str, **request) -> DataFrame:
+    """A page of one session's readings from a warehouse; 1 Hz requests read its stored rollup.
+
+    `request` takes the filters and paging of `query.readings_endpoint`.
+    """
+    wh = Warehouse(spark, warehouse_dir)
+    t = wh.tables()
+    return query.readings_endpoint(
+        t["sensor_readings"], t["sessions"], t["sensors"], session_id, rollup=wh.rollup(), **request
+    )

@@ -135,8 +135,12 @@ def register_views(spark, tables_dir: str) -> list[str]:
     from paddock.sources.tables import read_table
 
     t = {name: read_table(spark, tables_dir, name) for name in TABLES}
+    return name_views(t, rollup_1hz(t["sensor_readings"]))
+
+
+def name_views(t: dict[str, DataFrame], rollup: DataFrame) -> list[str]:
+    """Register tables, a 1 Hz rollup of theirs and the views over both; returns the names."""
     stats = session_sensor_stats(t["sensor_readings"])
-    rollup = rollup_1hz(t["sensor_readings"])
     frames = {
         **t,
         "session_catalog": session_catalog(t["sessions"], t["ingestion_log"]),

@@ -229,6 +229,16 @@ class Warehouse:
         current = sorted(f"{d}/{rev}" for d, rev in revs.items())
         return stored.where(in_folders("day", "rev", current)).select(*schemas.ROLLUP.fieldNames())
 
+    def tables(self) -> dict[str, DataFrame]:
+        """The stored tables under their names, without the columns that only lay out files."""
+        stored = {
+            "sessions": self.sessions(),
+            "sensors": self.sensors(),
+            "sensor_readings": self.readings(),
+            "ingestion_log": self.ingestion_log(),
+        }
+        return {name: df.select(*schemas.TABLES[name].fieldNames()) for name, df in stored.items()}
+
     # writers (uncommitted until `commit`)
 
     def write_readings(self, readings: DataFrame, batch: str, rows_hint: int | None = None) -> None:

@@ -1,6 +1,6 @@
 """A landing folder loads once, and long chains of linked files are one group."""
 
-from paddock import jobs
+from paddock import jobs, schemas
 from paddock.plans.ingest import file_groups
 from paddock.plans.warehouse import Warehouse
 from tests.test_exports import FILES, GOOD_READINGS
@@ -28,3 +28,28 @@ def test_chain_of_files_is_one_group(spark):
     groups = {r["path"]: r["group"] for r in file_groups(
         spark.createDataFrame(rows, "path string, session_id string, packet_id string")).collect()}
     assert len(groups) == 71 and len({groups[f"f{i:03}"] for i in range(70)}) == 1 and len(set(groups.values())) == 2
+
+
+def test_query_what_was_loaded(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    (landing / "GOOD01.csv").write_bytes(FILES["land/a/GOOD01.csv"])
+    registered = [(name, "", "float", "", None, None) for name in ("Speed", "Gear")]
+    Warehouse.create(spark, f"{tmp_path}/wh", sensors=spark.createDataFrame(registered, schemas.SENSORS))
+    jobs.load_landing(spark, str(landing), f"{tmp_path}/wh")
+
+    request = jobs.request_readings(spark, f"{tmp_path}/wh", "GOOD01")
+    assert any("sensor_1hz" in f for f in request.inputFiles())
+    assert not any("sensor_readings" in f for f in request.inputFiles())
+    page = request.first()
+    assert page["total"] == 2 and [r["sensor_name"] for r in page["rows"]] == ["Gear", "Speed"]
+    raw = jobs.request_readings(spark, f"{tmp_path}/wh", "GOOD01", downsample="raw", sensor="Speed", limit=2, offset=1)
+    page = raw.first()
+    assert page["total"] == 4 and page["rows"][0]["value"] == 11.0 and page["count"] == 2
+    for wrong in ({"downsample": "2hz"}, {"limit": 0}, {"offset": -1}):
+        assert jobs.request_readings(spark, f"{tmp_path}/wh", "GOOD01", **wrong).count() == 0
+    past = jobs.request_readings(spark, f"{tmp_path}/wh", "GOOD01", offset=10).first()
+    assert (past["total"], past["count"]) == (2, 0)
+
+    jobs.register_warehouse_views(spark, f"{tmp_path}/wh")
+    assert spark.sql("SELECT sum(n) FROM session_channels WHERE session_id = 'GOOD01'").first()[0] == 8

@@ -13,6 +13,7 @@ from paddock import schemas
 from paddock.operators import quality, views
 from paddock.session import fresh_dir
 from paddock.streaming import readings as streams
+from paddock.streaming import state
 from tests.frames import assert_same_rows
 
 T0 = dt.datetime(2024, 5, 1, 23, 59, 58)
@@ -64,6 +65,16 @@ def test_stats_stream_survives_restart(spark, landing):
     assert_same_rows(streams.read_stats(spark, f"{root}/t").collect(), expected.collect())
 
 
+def test_folded_revisions_keep_the_statistics(spark, landing, monkeypatch):
+    monkeypatch.setattr(state, "REVISIONS_PER_PART", 1)
+    root = fresh_dir(spark, "stats")
+    streams.session_stats_stream(_stream(spark, landing), f"{root}/t", f"{root}/c").awaitTermination()
+    table = streams.stats_table(spark, f"{root}/t")
+    assert {len(revs) for revs in table._revisions().values()} == {1}
+    expected = views.session_sensor_stats(_all(spark, landing))
+    assert_same_rows(streams.read_stats(spark, f"{root}/t").collect(), expected.collect())
+
+
 def test_alert_stream_equals_batch_check(spark, landing):
     root = fresh_dir(spark, "alerts")
     sensors = spark.createDataFrame(
