@@ -39,11 +39,10 @@ class DropoutEncoder(dict):
         self.limit, self.seed, self.max_units = int(dropout * 2**32), seed, max_units
 
     def __missing__(self, unit: str) -> bytes:
-        # Where no piece has the two characters side by side, the unit falls in two.
-        for i in range(len(unit) - 1, 1, -1):
-            if unit[i - 1 : i + 1] not in self.joints and unit[i - 1] != " ":
-                packed = self[unit] = self[unit[:i]] + self[unit[i:]]
-                return packed
+        parts = self.parts(unit)
+        if len(parts) > 1:
+            packed = self[unit] = b"".join(map(self.__getitem__, parts))
+            return packed
         # A space sign in the text itself stays apart, as "\0" + sign, which no piece has.
         parts = [SPACE if c == " " else "\0" + c if c == SPACE else c for c in unit]
         scores, limit = self.scores, self.limit
@@ -82,6 +81,12 @@ class DropoutEncoder(dict):
         packed = self[unit] = array("H", found).tobytes()
         return packed
 
+    def parts(self, unit: str) -> list[str]:
+        """The unit, cut wherever no piece has the two characters side by side."""
+        joints = self.joints
+        cuts = [i for i in range(1, len(unit)) if unit[i - 1 : i + 1] not in joints and unit[i - 1] != " "]
+        return [unit[a:b] for a, b in zip([0, *cuts], [*cuts, len(unit)])] if cuts else [unit]
+
     def encode(self, text: str) -> bytes:
         """Ids as unsigned 16-bit integers; none for an empty text."""
         if len(self) > self.max_units:

@@ -8,12 +8,14 @@ from paddock.llm.merge_dropout import DropoutEncoder, encode_with_dropout
 from paddock.llm.token_ids import tokenizer_file
 
 TEXTS = [None, "", " ", "  two  spaces ", "line\n\n ends\r\n", "▁ a▁b \0 \0▁", "日本語 😀 é", "same", "same", "Words, words. " * 3000]
+# Made up: passages without spaces, in a script with few joined pieces and in mixed letters.
+UNBROKEN = ["".join(chr(0x4E00 + i * 37 % 5000) for i in range(5000)), "".join("aQ7zX9+kW/"[i * i % 97 % 10] for i in range(5000))]
 
 
 def test_equals_the_model_without_dropout():
     path = tokenizer_file("piece_bpe_32k.model")
     model, encoder = SentencePieceProcessor(model_file=path), DropoutEncoder(path, 0.0, 1)
-    for text in TEXTS:
+    for text in TEXTS + UNBROKEN:
         if text and "▁" not in text:
             assert list(array("H", encoder.encode(text))) == model.encode(text)
 
@@ -27,3 +29,9 @@ def test_dropout(spark):
     assert all(row.lossless for row in (*one.values(), *other.values())) and len(one) == len(TEXTS)
     assert one[0].n_ids == one[1].n_ids == 0
     assert encode_with_dropout(docs.limit(0), path).count() == 0
+
+
+def test_long_texts_without_spaces():
+    encoder = DropoutEncoder(tokenizer_file("piece_bpe_32k.model"), 0.3, 1)
+    for text in UNBROKEN:
+        assert encoder.decode(encoder.encode(text)) == text
