@@ -27,8 +27,8 @@ def without_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Training sequences of up to 2048 tokens."""
-    return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
+    """Training sequences of up to 2048 tokens, with their ids."""
+    return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"), with_ids=True)
 
 
 STAGES = [

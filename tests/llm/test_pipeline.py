@@ -1,8 +1,12 @@
 """The pipeline keeps clean texts and drops toxic ones, copies and repeated passages."""
 
 import random
+from array import array
+
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from paddock.llm.token_ids import tokenizer_file
 
 
 def test_stages(spark, tmp_path):
@@ -25,5 +29,13 @@ def test_stages(spark, tmp_path):
     kept = {row.doc_id: row.text for row in kept.collect()}
     assert not {i for i in range(0, 100, 2)} & set(kept) and {*range(1, 100, 2), *range(100, 200)} <= set(kept)
     assert 200 not in kept and texts[155][50:150] not in kept[202]
-    packed = corpus_pipeline.run(spark, str(tmp_path))
-    assert {row.doc_id for row in packed.select("doc_id").distinct().collect()} == set(kept)
+    packed = corpus_pipeline.run(spark, str(tmp_path)).orderBy("doc_id", "start").collect()
+    assert {row.doc_id for row in packed} == set(kept)
+    ids = dict.fromkeys(kept, b"")
+    for row in packed:
+        ids[row.doc_id] += row.ids
+    tokenizer = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
+    for doc_id, text in kept.items():
+        *body, end = array("I", ids[doc_id])
+        words = "".join(map(tokenizer.id_to_token, body)).replace("</w>", " ")  # a word's last piece is marked
+        assert end == 1 and words.split() == (text or "").split()
