@@ -12,8 +12,9 @@ so each word one number; a text's log odds are the mean of its words' numbers.
 
 import math
 import zlib
+from array import array
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,14 +25,18 @@ from paddock.llm.batches import map_columns, text_bytes
 from paddock.llm.licenses import words_of
 
 BUCKETS = 1 << 17
+# Longer words are scored anew each time. Scripts without spaces make whole passages one word.
+KEPT_BYTES = 64
 
 
-def ngram_buckets(word: bytes, low: int = 3, high: int = 5) -> list[int]:
+def ngram_buckets(word: bytes, low: int = 3, high: int = 5) -> Iterator[int]:
     """Hash buckets of a word's n-grams, word ends marked, and of the whole word."""
     marked = b"<" + word + b">"
     size = len(marked)
-    grams = [marked[i : i + n] for n in range(low, high + 1) for i in range(size - n + 1)]
-    return [zlib.crc32(gram) % BUCKETS for gram in (*grams, marked)]
+    for n in range(low, high + 1):
+        for i in range(size - n + 1):
+            yield zlib.crc32(marked[i : i + n]) % BUCKETS
+    yield zlib.crc32(marked) % BUCKETS
 
 
 class ToxicityModel(dict):
@@ -48,8 +53,10 @@ class ToxicityModel(dict):
         return ToxicityModel, (self.weights, self.bias, self.max_words)
 
     def __missing__(self, word: bytes) -> float:
-        buckets = ngram_buckets(word[:64])
-        number = self[word] = sum(map(self.weights.__getitem__, buckets)) / len(buckets)
+        numbers = array("d", map(self.weights.__getitem__, ngram_buckets(word)))
+        number = sum(numbers) / len(numbers)
+        if len(word) <= KEPT_BYTES:
+            self[word] = number
         return number
 
     def score(self, text: bytes) -> float:
@@ -92,8 +99,8 @@ def train(
     common = np.bincount(cols, minlength=len(numbers)) >= min_texts
     kept, place = common[cols], np.cumsum(common) - 1
     rows, cols, values = rows[kept], place[cols[kept]], values[kept]
-    grams = [ngram_buckets(word[:64]) for word, number in numbers.items() if common[number]]
-    used, gram_ids = np.unique(np.array([g for word in grams for g in word], dtype=np.int64), return_inverse=True)
+    grams = [np.fromiter(ngram_buckets(word), np.int64) for word, number in numbers.items() if common[number]]
+    used, gram_ids = np.unique(np.concatenate([np.zeros(0, np.int64), *grams]), return_inverse=True)
     sizes = np.array([len(word) for word in grams], dtype=np.int64)
     word_ids, per_gram = np.repeat(np.arange(len(grams)), sizes), 1 / np.repeat(sizes, sizes)
 

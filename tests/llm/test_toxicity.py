@@ -2,8 +2,10 @@
 
 import random
 import zlib
+from collections import Counter
 
-from paddock.llm.toxicity import drop_toxic, score_toxicity
+from paddock.llm.licenses import words_of
+from paddock.llm.toxicity import drop_toxic, score_toxicity, train
 
 
 def made_up(n):
@@ -36,6 +38,17 @@ def test_held_out(spark):
     assert kept.columns == docs.columns and kept.where("doc_id is null").count() == 1
 
 
+def test_scripts_without_spaces():
+    # Made-up passages: random kana, with an invented insult far behind the start of every second one.
+    rng = random.Random(3)
+    kana = lambda n: "".join(chr(rng.randint(0x3042, 0x3062)) for _ in range(n))
+    start = kana(40)
+    texts = [(start + kana(20) + "ヴィクグルンプ" * (i % 2) + kana(5)).encode() for i in range(80)]
+    assert all(len(words_of(text)) == 1 for text in texts)
+    model = train([Counter(words_of(text)) for text in texts[:40]], [i % 2 for i in range(40)], 0.5, min_texts=1)
+    assert [model.score(text) >= 0.5 for text in texts[40:]] == [i % 2 == 1 for i in range(40)]
+
+
 def test_without_labels(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
