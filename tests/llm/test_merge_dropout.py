@@ -34,4 +34,21 @@ def test_dropout(spark):
 def test_long_texts_without_spaces():
     encoder = DropoutEncoder(tokenizer_file("piece_bpe_32k.model"), 0.3, 1)
     for text in UNBROKEN:
-        assert encoder.decode(encoder.encode(text)) == text
+        assert encoder.decode(encoder.encode(text, 1)) == text
+
+
+def test_each_occurrence_is_drawn_anew():
+    path = tokenizer_file("piece_bpe_32k.model")
+    encoder, usual = DropoutEncoder(path, 0.1, 1), DropoutEncoder(path, 0.0, 1)
+    assert len(usual.encode("a")) == 2  # a space and a letter, joined by one merge
+    n = 20_000
+    assert abs(len(encoder.encode(" ".join("a" * n), 1)) / 2 / n - 1.1) < 0.01
+    assert len({encoder.encode("international", doc_id) for doc_id in range(300)}) > 5
+
+
+def test_a_full_store_changes_nothing():
+    path = tokenizer_file("piece_bpe_32k.model")
+    small, large = (DropoutEncoder(path, 0.3, 1, max_units=n) for n in (3, 100_000))
+    for doc_id in range(200):
+        text = "Some words, and more words: some of them (again)."
+        assert small.encode(text, doc_id) == large.encode(text, doc_id)
