@@ -8,6 +8,7 @@ from paddock.llm import (
     merge_dropout,
     neighbours,
     packing,
+    quality,
     repeats,
     simhash,
     toxicity,
@@ -82,3 +83,8 @@ def dropout_encodings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document encoded with merges left out at random, and decoded again."""
     model = tokenizer_file("piece_bpe_32k.model")
     return merge_dropout.encode_with_dropout(_table(spark, tables_dir, "documents"), model)
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's quality score, learnt from the labelled ones."""
+    return quality.score_quality(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
