@@ -10,6 +10,8 @@ from paddock.llm import (
     packing,
     quality,
     repeats,
+    resampling,
+    search,
     simhash,
     toxicity,
     training_order,
@@ -88,3 +90,13 @@ def dropout_encodings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's quality score, learnt from the labelled ones."""
     return quality.score_quality(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return search.rank_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's weight against the benchmark's words, and its rank if it is drawn."""
+    return resampling.resample(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
