@@ -16,6 +16,8 @@ from paddock.llm.batches import map_columns
 from paddock.llm.token_ids import encoder
 
 END_ID = 1
+# Parts that a bucket of equal lengths is dealt in, so that no task gets all of it.
+SHARES = 1024
 
 
 def binary_pieces(n: int, longest: int) -> Iterator[tuple[int, int]]:
@@ -42,6 +44,10 @@ def pack_documents(
     its sequence, which holds nothing else, so `offset` is 0. With `with_ids`
     the column `ids` has the piece's ids as little-endian unsigned 32-bit
     integers. Repeated rows are packed once each.
+
+    The rows are dealt to tasks by length and a share of the documents and
+    sorted by length there: stored as Parquet, a filter on `length` reads little
+    more than its bucket.
     """
     if longest < 1 or longest & longest - 1:
         raise ValueError("longest must be a power of two")
@@ -64,6 +70,8 @@ def pack_documents(
     rows = docs.select(F.col(f"`{id_col}`").cast("long"), F.coalesce(F.col(f"`{text_col}`"), F.lit("")))
     return (
         map_columns(rows, run, schema)
+        .repartition("length", F.pmod(F.xxhash64("doc_id", "start"), F.lit(SHARES)))
+        .sortWithinPartitions("length", "doc_id", "start")
         .withColumn("sequence_id", F.monotonically_increasing_id())
         .withColumn("offset", F.lit(0).cast("long"))
     )

@@ -29,24 +29,27 @@ class WordEncoder(dict):
 
     For tokenizers that drop white space and never join characters across it,
     a text's ids are those of its words one after another. Words repeat, so
-    each is encoded once and kept, up to `max_words` of them. Beyond that the
-    newest go, since frequent words come early; this changes no result.
+    each is encoded once and kept, up to `max_words` of them and none beyond 64
+    characters, which bounds the store at about 40 MB. Beyond that the newest
+    go, since frequent words come early; this changes no result.
     """
 
-    def __init__(self, path: str, width: int = 4, max_words: int = 400_000):
+    def __init__(self, path: str, width: int = 4, max_words: int = 200_000):
         super().__init__()
         self.tokenizer, self.width, self.max_words = Tokenizer.from_file(path), width, max_words
         self.model, self.letters = self.tokenizer.model, _Letters(self.tokenizer)
 
     def __missing__(self, word: str) -> bytes:
         body = word.rstrip(_MARKS)
-        if body != word and body.isalpha():  # letters and the marks after them are split anyway
+        # Letters and the marks after them are split anyway, unless the last letter becomes several characters.
+        if body != word and body.isalpha() and self.letters[body[-1]]:
             packed = self[body] + self[word[len(body) :]]
         elif word.isalpha() and all(letters := [self.letters[letter] for letter in word]):
             packed = self._pack([token.id for token in self.model.tokenize("".join(letters))])
         else:
             packed = self._pack(self.tokenizer.encode(word, add_special_tokens=False).ids)
-        self[word] = packed
+        if len(word) <= 64:
+            self[word] = packed
         return packed
 
     def _pack(self, ids: list[int]) -> bytes:

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paddock.llm.batches import map_columns, text_bytes
+from paddock.llm.batches import map_columns, sliced, text_bytes
 from paddock.llm.licenses import words_of
 
 BUCKETS = 1 << 17
@@ -172,7 +172,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """(doc_id, held_out, score, predicted) for every row of `docs` (doc_id, text).
 
     `predicted` is 1 from a score of 0.5. A text without words gets the score
-    of the bias alone. Only the text is read for a score.
+    of the bias alone; a null text counts as empty. Only the text is read for a
+    score. Repeated rows are scored once each, other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(fit(docs, labels))
 
@@ -187,13 +188,16 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of `docs` whose text scores below 0.5."""
+    """The rows of `docs` whose text scores below 0.5, with all their columns.
+
+    Null and empty texts get the score of the bias alone. Repeated rows are kept or dropped together.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(fit(docs, labels))
     place = docs.columns.index("text")
 
     def run(batches):
         model = shared.value
-        for batch in batches:
+        for batch in sliced(batches):
             texts = batch.column(place).to_pylist()
             yield batch.filter(pa.array([model.score((text or "").encode()) < 0.5 for text in texts], pa.bool_()))
 

@@ -1,7 +1,7 @@
 """Write token sequences in a shuffled training order that can be read in sequence.
 
 Documents become one stream of token ids for each input partition, cut into
-sequences of fixed length. A keyed Feistel network permutes the numbers of all
+sequences of fixed length, which are stored once and counted there. A keyed Feistel network permutes the numbers of all
 sequences: it scrambles a slightly larger range, and a number that leaves the
 wanted range is scrambled again until it is back. So every sequence knows its
 place in the training order without a sort over all of them. Each shard is one
@@ -10,7 +10,9 @@ the byte to read from, so training can stop and go on anywhere.
 """
 
 import re
+import struct
 import zlib
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 
 from paddock.llm.batches import map_columns
 from paddock.llm.token_ids import encoder
+from paddock.session import fresh_dir
 
 END_ID = 49407
 SHARD_ROWS = 2048
@@ -57,16 +60,27 @@ class Permutation:
         return self._walk(place, self.keys[::-1], True)
 
 
-def _sequences(batches, encode, size: int) -> Iterator[bytes]:
-    """A partition's texts as one stream of ids in pieces of `size` bytes; the last is filled with end ids."""
-    end, held = END_ID.to_bytes(2, "little"), b""
+def _sequences(batches, encode, size: int) -> Iterator[tuple[bytes, int, int]]:
+    """(ids, number of real ids, documents that end there) of a partition's texts as one stream.
+
+    Each has `size` bytes of ids; the last is filled up with end ids.
+    """
+    end, held, ends = END_ID.to_bytes(2, "little"), b"", []
     for (texts,) in batches:
-        held += b"".join([encode(text) + end for text in texts])
+        parts, at = [held], len(held)
+        for text in texts:
+            parts.append(encode(text) + end)
+            at += len(parts[-1])
+            ends.append(at)
+        held, done = b"".join(parts), 0
+        for start in range(0, len(held) - size + 1, size):
+            last = bisect_right(ends, start + size)
+            yield held[start : start + size], size // 2, last - done
+            done = last
         whole = len(held) // size * size
-        yield from (held[start : start + size] for start in range(0, whole, size))
-        held = held[whole:]
+        held, ends = held[whole:], [at - whole for at in ends[done:]]
     if held:
-        yield held + end * ((size - len(held)) // 2)
+        yield held + end * ((size - len(held)) // 2), len(held) // 2, len(ends)
 
 
 def write_training_order(
@@ -74,51 +88,54 @@ def write_training_order(
 ) -> int:
     """Write the shards of all texts below `path`; returns the number of sequences.
 
-    A record is `length` ids as little-endian unsigned 16-bit integers and a
-    line feed. A null text counts as empty; an empty one is an end id. `docs`
-    is read twice and must give the same partitions both times, as stored
-    tables do; a mismatch raises an error.
+    A record is `length` ids, the number of real ones among them and the number
+    of documents that end there, all as little-endian unsigned 16-bit integers,
+    and a line feed. A null text counts as empty; an empty one is an end id.
+    Repeated rows are written once each; columns other than `text_col` are
+    ignored. Without rows nothing is written.
     """
-    texts = docs.select(F.coalesce(F.col(f"`{text_col}`"), F.lit("")))
-
-    def count(batches):
-        encode, end = encoder(tokenizer_path, 2).encode, 2
-        total = sum(len(encode(text)) + end for (texts,) in batches for text in texts)
-        yield [[TaskContext.get().partitionId()], [-(-total // (2 * length))]]
+    spark, stored = docs.sparkSession, fresh_dir(docs.sparkSession, "sequences")
+
+    def cut(batches):
+        task, number, held = TaskContext.get().partitionId(), 0, []
+        encode = encoder(tokenizer_path, 2).encode
+        for ids, real, ended in _sequences(batches, encode, 2 * length):
+            held.append(ids + real.to_bytes(2, "little") + ended.to_bytes(2, "little"))
+            if len(held) == 512:
+                yield [[task] * 512, list(range(number, number + 512)), held]
+                number, held = number + 512, []
+        yield [[task] * len(held), list(range(number, number + len(held))), held]
 
-    counts = sorted(map(tuple, map_columns(texts, count, "part long, n long").collect()))
+    texts = docs.select(F.coalesce(F.col(f"`{text_col}`"), F.lit("")))
+    cut_texts = map_columns(texts, cut, "task long, number long, record binary")
+    cut_texts.write.option("compression", "zstd").parquet(stored)
+    sequences = spark.read.parquet(stored)
     starts, n = {}, 0
-    for part, found in counts:
-        starts[part] = n
+    for task, found in sorted(map(tuple, sequences.groupBy("task").count().collect())):
+        starts[task] = n
         n += found
     if not n:
         return 0
     order = Permutation(n, key)
 
-    def number(batches):
-        first = starts[TaskContext.get().partitionId()]
-        held = []
-        for sequence in _sequences(batches, encoder(tokenizer_path, 2).encode, 2 * length):
-            held.append(sequence)
-            if len(held) == 1024:
-                yield [order.place(np.arange(first, first + 1024)), held]
-                first, held = first + 1024, []
-        yield [order.place(np.arange(first, first + len(held))), held]
-
-    shards = -(-n // SHARD_ROWS)
-    placed = map_columns(texts, number, "place long, ids binary")
-    placed = placed.repartitionById(shards, (F.col("place") / SHARD_ROWS).cast("int")).sortWithinPartitions("place")
-    placed.select(F.col("ids").cast("string")).write.option("lineSep", "\n").text(path)
-    written = docs.sparkSession.read.format("binaryFile").load(path).agg(F.sum("length")).first()[0]
-    if written != n * (2 * length + 1):
-        raise RuntimeError(f"{path} has {written} bytes for {n} sequences; the input changed between two reads")
+    def place(batches):
+        for tasks, numbers, records in batches:
+            yield [order.place([starts[task] + number for task, number in zip(tasks, numbers)]), records]
+
+    placed = map_columns(sequences, place, "place long, record binary")
+    placed = placed.repartitionById(-(-n // SHARD_ROWS), (F.col("place") / SHARD_ROWS).cast("int"))
+    placed = placed.sortWithinPartitions("place")
+    placed.select(F.col("record").cast("string")).write.option("lineSep", "\n").text(path)
     return n
 
 
 def read_training_order(spark: SparkSession, path: str, length: int = 2048, first: int = 0) -> DataFrame:
-    """(place, shard, ids) of the sequences from place `first` on."""
+    """(place, shard, ids, n_ids, n_documents) of the sequences from place `first` on.
+
+    `n_ids` counts the ids before the filling, `n_documents` the documents that end in a sequence.
+    """
     files = spark.read.format("binaryFile").load(path).select("path")
-    stride, shard_of = 2 * length + 1, lambda name: int(re.search(r"part-(\d+)", name)[1])
+    stride, shard_of = 2 * length + 5, lambda name: int(re.search(r"part-(\d+)", name)[1])
 
     def read(batches):
         for names, contents in batches:
@@ -127,27 +144,28 @@ def read_training_order(spark: SparkSession, path: str, length: int = 2048, firs
                 skip = max(0, first - shard * SHARD_ROWS)
                 starts = range(skip * stride, len(content), stride)
                 places = [shard * SHARD_ROWS + start // stride for start in starts]
-                yield [places, [shard] * len(places), [content[start : start + stride - 1] for start in starts]]
+                ids = [content[start : start + 2 * length] for start in starts]
+                marks = [struct.unpack_from("<HH", content, start + 2 * length) for start in starts]
+                yield [places, [shard] * len(places), ids, [real for real, _ in marks], [ended for _, ended in marks]]
 
     source = spark.read.format("binaryFile")
     if first:
         source = source.load([row.path for row in files.collect() if (shard_of(row.path) + 1) * SHARD_ROWS > first])
     else:
         source = source.load(path)
-    return map_columns(source.select("path", "content"), read, "place long, shard long, ids binary")
+    return map_columns(source.select("path", "content"), read, "place long, shard long, ids binary, n_ids long, n_documents long")
 
 
 def describe_order(sequences: DataFrame, n: int, key: int = 1) -> DataFrame:
-    """(place, shard, sequence, n_documents, ids_crc32) of written sequences.
+    """(place, shard, sequence, n_ids, n_documents, ids_crc32) of written sequences.
 
-    `sequence` numbers them as they stood in the input, `n_documents` counts
-    the documents that end in one.
+    `sequence` numbers them as they stood in the input.
     """
     order = Permutation(n, key)
 
     def run(batches):
-        for places, shards, ids in batches:
-            ends = [int((np.frombuffer(x, "<u2") == END_ID).sum()) for x in ids]
-            yield [places, shards, order.number(places), ends, [zlib.crc32(x) for x in ids]]
+        for places, shards, ids, real, ended in batches:
+            yield [places, shards, order.number(places), real, ended, [zlib.crc32(x) for x in ids]]
 
-    return map_columns(sequences, run, "place long, shard long, sequence long, n_documents long, ids_crc32 long")
+    schema = "place long, shard long, sequence long, n_ids long, n_documents long, ids_crc32 long"
+    return map_columns(sequences, run, schema)

@@ -1,5 +1,6 @@
 """Pieces join to each document's ids as the tokenizer gives them for the whole text."""
 
+import random
 import zlib
 from array import array
 
@@ -52,3 +53,13 @@ def test_a_full_store_changes_nothing():
     small, large = (WordEncoder(tokenizer_file("word_bpe_49k.json"), max_words=n) for n in (3, 1000))
     for text in ["a bb ccc dddd", "ccc ee ff", "a bb ccc dddd gg"] * 2:
         assert small.encode(text) == large.encode(text)
+
+
+def test_random_strings_as_the_tokenizer_has_them():
+    # Made-up strings of letters that change when lower-cased, combining characters and marks.
+    path = tokenizer_file("word_bpe_49k.json")
+    whole, words, rng = Tokenizer.from_file(path), WordEncoder(path), random.Random(2)
+    letters = "aAzİIıŞßéΣςﬁＡ文한̇́‍'.,!?-_ 1٣²\n"
+    for _ in range(20_000):
+        text = "".join(rng.choice(letters) for _ in range(rng.randint(1, 9)))
+        assert words.encode(text) == array("I", whole.encode(text, add_special_tokens=False).ids).tobytes(), text

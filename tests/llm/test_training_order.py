@@ -29,6 +29,25 @@ def test_shards(spark, tmp_path, monkeypatch):
     assert {row.place: row.ids for row in later} == {row.place: row.ids for row in rows if row.place >= 10}
     described = describe_order(read_training_order(spark, f"{tmp_path}/shards", length=64), n).collect()
     assert sorted(row.sequence for row in described) == list(range(n))
+    assert sum(row.n_documents for row in described) == len(texts)
+
+
+def test_sequences_join_to_the_texts(spark, tmp_path):
+    path, length = tokenizer_file("word_bpe_49k.json"), 16
+    texts = ["", None, *(" ".join(f"word{i}" for i in range(n % 40)) for n in range(200)), "b " * 16, "a " * 15]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1)
+    n = write_training_order(docs, f"{tmp_path}/shards", path, length=length)
+    rows = read_training_order(spark, f"{tmp_path}/shards", length=length).collect()
+    order, encoder = Permutation(n, 1), WordEncoder(path, 2)
+    rows.sort(key=lambda row: order.number([row.place])[0])
+    end = END_ID.to_bytes(2, "little")
+    stream = b"".join(encoder.encode(text or "") + end for text in texts)
+    assert b"".join(bytes(row.ids[: 2 * row.n_ids]) for row in rows) == stream
+    at, ends = 0, []
+    for text in texts:
+        at += len(encoder.encode(text or "")) // 2 + 1
+        ends.append((at - 1) // length)
+    assert [row.n_documents for row in rows] == [ends.count(i) for i in range(n)]
 
 
 def test_no_documents(spark, tmp_path):
