@@ -392,7 +392,7 @@ def append_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings appended per loaded export file."""
     _, results = run_ingest(spark, tables_dir)
     return results.where(F.col("status") == "loaded").select(
-        "path", F.regexp_replace("source_file", "\\\\.csv$", "").alias("session_id"), "readings"
+        "path", F.regexp_replace("source_file", "\\.csv$", "").alias("session_id"), "readings"
     )
 
 

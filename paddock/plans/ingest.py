@@ -25,8 +25,8 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paddock.functions.graph import connected_components
 from paddock.functions.joins import bounded_broadcast
+from paddock.functions.selection import first_claimants
 from paddock.functions.timefmt import DEFAULT_ZONE, utc_day
 from paddock.operators.quality import bounded_specs, out_of_range
 from paddock.plans.registry import upsert_sensors
@@ -86,60 +86,6 @@ def parse_batch(
     return meta, readings
 
 
-def file_groups(files: DataFrame) -> DataFrame:
-    """(path, group) of files connected through a shared session id or equal bytes, however long the chain."""
-    path = F.concat(F.lit("file:"), "path")
-    shared = [F.concat(F.lit("session:"), "session_id"), F.concat(F.lit("bytes:"), "packet_id")]
-    links = files.select(path.alias("a"), F.explode(F.array(*shared)).alias("b"))
-    groups = connected_components(links).where(F.col("node").startswith("file:"))
-    return groups.select(F.expr("substring(node, 6)").alias("path"), F.col("component").alias("group"))
-
-
-def _decide_group(files):
-    """Fold over one group's files in path order, deciding each one.
-
-    The accumulator carries the packets and paths loaded so far; a file is
-    skipped when its bytes were loaded by an earlier file of the run, and
-    fails when its readings collide with an earlier loaded file's.
-    """
-    empty = F.array().cast("array<string>")
-    start = F.struct(
-        empty.alias("packets"),
-        empty.alias("paths"),
-        F.array().cast("array<struct<path:string,status:string,error:string>>").alias("out"),
-    )
-
-    def step(acc, f):
-        collides = F.exists(
-            F.coalesce(f["collides_with"], empty), lambda p: F.array_contains(acc["paths"], p)
-        )
-        status = (
-            F.when(f["reason"].isNotNull(), F.lit("error"))
-            .when(f["logged"] | F.array_contains(acc["packets"], f["packet_id"]), F.lit("skipped"))
-            .when(f["dup_key"] | f["stored_collision"] | collides, F.lit("error"))
-            .otherwise(F.lit("loaded"))
-        )
-        error = (
-            F.when(f["reason"].isNotNull(), f["reason"])
-            .when(f["logged"] | F.array_contains(acc["packets"], f["packet_id"]), F.lit(None))
-            .when(f["dup_key"], F.lit(X.DUPLICATE_KEY))
-            .when(f["stored_collision"] | collides, F.lit(KEY_COLLISION))
-        )
-        loaded = status == "loaded"
-        return F.struct(
-            F.when(loaded, F.array_append(acc["packets"], f["packet_id"])).otherwise(acc["packets"]).alias(
-                "packets"
-            ),
-            F.when(loaded, F.array_append(acc["paths"], f["path"])).otherwise(acc["paths"]).alias("paths"),
-            F.array_append(
-                acc["out"],
-                F.struct(f["path"].alias("path"), status.alias("status"), error.cast("string").alias("error")),
-            ).alias("out"),
-        )
-
-    return F.aggregate(files, start, step, lambda acc: acc["out"])
-
-
 def candidate_files(meta: DataFrame, wh: Warehouse) -> DataFrame:
     """File metadata with `logged`: whether the file's bytes are already in the log."""
     logged = wh.ingestion_log().select("packet_id").distinct().withColumn("logged", F.lit(True))
@@ -167,7 +113,8 @@ def decide_files(files: DataFrame, cand: DataFrame, wh: Warehouse) -> DataFrame:
         candidates.select("path", *copy, "order_key")
         .withColumn("_nth", F.row_number().over(first_copy))
         .where(F.col("_nth") == 1)
-        .select("path", *copy)
+        .drop("_nth")
+        .checkpoint()
     )
     rep_cand = cand.join(bounded_broadcast(reps.select("path")), "path", "left_semi")
 
@@ -180,65 +127,37 @@ def decide_files(files: DataFrame, cand: DataFrame, wh: Warehouse) -> DataFrame:
         rep_cand.join(stored, keys, "left_semi").select("path").distinct().withColumn("stored_collision", F.lit(True))
     )
 
-    multi = reps.groupBy("session_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    shared = (
-        rep_cand.join(bounded_broadcast(multi.select("session_id")), "session_id", "left_semi")
-        .select("path", *keys)
+    able = reps.join(dup, "path", "left_anti").join(stored_hit, "path", "left_anti").checkpoint()
+    multi = able.groupBy("session_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("session_id")
+    rivals = able.join(bounded_broadcast(multi), "session_id", "left_semi").select("path")
+    shared = rep_cand.join(bounded_broadcast(rivals), "path", "left_semi").select("path", *keys).distinct()
+    # A reading key that several files hold is claimed by all of them. Keys with the same holders make
+    # one claim, named by a checksum of the paths, so claims grow with the ways in which files overlap.
+    holders = Window.partitionBy(*keys)
+    checksum = [F.bit_xor(F.xxhash64("path", F.lit(seed))).over(holders) for seed in (1, 2)]
+    key_claims = (
+        shared.select("path", F.count(F.lit(1)).over(holders).alias("n"), F.concat_ws(":", *checksum).alias("claim"))
+        .where("n > 1")
+        .select("path", "claim")
         .distinct()
     )
-    # Files collide when they share a reading key. Each key's sorted file
-    # list is formed once; equal lists (most keys of overlapping files) are
-    # merged before pairs are formed, so the pairs grow with the number of
-    # distinct file sets rather than with the number of keys.
-    file_sets = (
-        shared.groupBy(*keys)
-        .agg(F.array_sort(F.collect_set("path")).alias("files"))
-        .where(F.size("files") > 1)
-        .select("files")
-        .distinct()
-    )
-    pairs = (
-        file_sets.select(F.explode("files").alias("path"), "files")
-        .select("path", F.explode("files").alias("other"))
-        .where(F.col("path") != F.col("other"))
-        .distinct()
-        .groupBy("path")
-        .agg(F.collect_set("other").alias("collides_with"))
-    )
-    rep_facts = (
-        reps.join(dup, "path", "left")
-        .join(stored_hit, "path", "left")
-        .join(pairs, "path", "left")
-        .select(*copy, "dup_key", "stored_collision", "collides_with")
-    )
+    claims = able.select("path", F.col("packet_id").alias("claim")).union(key_claims)
+    places = able.select("path", F.col("order_key").alias("place"))
+    chosen = first_claimants(claims.join(places, "path").select(F.col("path").alias("item"), "place", "claim"))
 
-    facts = (
-        files.join(rep_facts, copy, "left")
-        .select(
-            "path",
-            "order_key",
-            "session_id",
-            "packet_id",
-            "reason",
-            "logged",
-            F.coalesce(F.col("dup_key"), F.lit(False)).alias("dup_key"),
-            F.coalesce(F.col("stored_collision"), F.lit(False)).alias("stored_collision"),
-            "collides_with",
-        )
-        .checkpoint()
+    loaded = able.join(chosen.withColumnRenamed("item", "path"), "path", "left_semi").select(
+        "packet_id", F.col("order_key").alias("loaded_at")
     )
-    groups = file_groups(facts)
-    ordered = facts.join(groups, "path").groupBy("group").agg(
-        F.sort_array(
-            F.collect_list(
-                F.struct(
-                    "order_key", "path", "packet_id", "reason", "logged", "dup_key", "stored_collision",
-                    "collides_with",
-                )
-            )
-        ).alias("files")
+    status = (
+        F.when(F.col("reason").isNotNull(), "error")
+        .when(F.col("logged") | (F.col("loaded_at") < F.col("order_key")), "skipped")
+        .when(F.col("loaded_at") == F.col("order_key"), "loaded")
+        .otherwise("error")
     )
-    return ordered.select(F.explode(_decide_group(F.col("files"))).alias("d")).select("d.*")
+    repeated = dup.join(reps, "path").select(*copy, "dup_key")
+    error = F.coalesce("reason", F.when(F.col("dup_key"), X.DUPLICATE_KEY).otherwise(KEY_COLLISION))
+    decided = files.join(loaded, "packet_id", "left").join(repeated, copy, "left").withColumn("status", status)
+    return decided.select("path", "status", F.when(F.col("status") == "error", error).alias("error"))
 
 
 def load_batch(

@@ -113,6 +113,7 @@ READING_PAGE = _schema(
 
 TABLES = {
     "logger_exports": LOGGER_EXPORTS,
+    "later_exports": LOGGER_EXPORTS,
     "spec_docs": SPEC_DOCS,
     "sensors": SENSORS,
     "sessions": SESSIONS,

@@ -144,6 +144,46 @@ def test_written_rows_follow_rules(spark, first):
     assert_same_rows(wh.readings().select("ts", "session_id", "sensor_name", "value").collect(), readings)
 
 
+def test_appended_readings_per_file(spark, data_root, first):
+    _, _, results = first
+    got = jobs.append_readings(spark, f"{data_root}/sf0.001").collect()
+    loaded = results.where("status = 'loaded'").collect()
+    assert loaded and {tuple(r) for r in got} == {
+        (r["path"], r["source_file"].removesuffix(".csv"), r["readings"]) for r in loaded
+    }
+
+
+def test_linked_files_are_decided_in_path_order(spark, data_root):
+    """Exports of one session in several files, against a plain loop over the files."""
+    t = Tables(spark, f"{data_root}/sf0.001")
+    wh = jobs.seeded_warehouse(spark, t)
+    results = ingest.ingest_exports(wh, t.later_exports, t.spec_docs, jobs.load_time_of(t))
+    files = X.parse_files(X.scan_exports(X.spread_files(t.later_exports))).drop("text").cache()
+    readings = {}
+    for r in X.unpivot_readings(files).select("path", "session_id", "sensor_name", "ts").collect():
+        readings.setdefault(r["path"], []).append(tuple(r)[1:])
+    held = {tuple(r) for r in t.sensor_readings.select("session_id", "sensor_name", "ts").collect()}
+    logged = {r["packet_id"] for r in t.ingestion_log.collect()}
+    expected = {}
+    for f in sorted(files.collect(), key=lambda f: f["path"]):
+        keys = readings.get(f["path"], [])
+        if f["reason"]:
+            outcome = ("error", f["reason"])
+        elif f["packet_id"] in logged:
+            outcome = ("skipped", None)
+        elif len(set(keys)) < len(keys):
+            outcome = ("error", "duplicate_key")
+        elif held & set(keys):
+            outcome = ("error", "key_collision")
+        else:
+            outcome = ("loaded", None)
+            held |= set(keys)
+            logged.add(f["packet_id"])
+        expected[f["path"]] = outcome
+    assert {r["path"]: (r["status"], r["error"]) for r in results.collect()} == expected
+    assert {"key_collision", None} <= {error for _, error in expected.values()}
+
+
 def test_stored_rollup_equals_fresh_rollup(first):
     _, wh, _ = first
     from paddock.operators import views

@@ -1,7 +1,6 @@
-"""A landing folder loads once, and long chains of linked files are one group."""
+"""A landing folder loads once and is served from the warehouse."""
 
 from paddock import jobs, schemas
-from paddock.plans.ingest import file_groups
 from paddock.plans.warehouse import Warehouse
 from tests.test_exports import FILES, GOOD_READINGS
 
@@ -22,14 +21,6 @@ def test_load_twice(spark, tmp_path):
     assert wh.readings().count() == len(GOOD_READINGS) and wh.rollup().count() == 3
 
 
-def test_chain_of_files_is_one_group(spark):
-    # Each file shares its bytes with the one before and its session with the one after.
-    rows = [(f"f{i:03}", f"s{(i + 1) // 2}", f"p{i // 2}") for i in range(70)] + [("alone", "x", "y")]
-    groups = {r["path"]: r["group"] for r in file_groups(
-        spark.createDataFrame(rows, "path string, session_id string, packet_id string")).collect()}
-    assert len(groups) == 71 and len({groups[f"f{i:03}"] for i in range(70)}) == 1 and len(set(groups.values())) == 2
-
-
 def test_query_what_was_loaded(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
