@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock import schemas
-from paddock.operators import analytics, laps, quality, query, views
-from paddock.plans import compact, ingest, registry, rollup, validate
+from paddock.operators import analytics, channels, laps, overlaps, quality, query, views
+from paddock.plans import compact, corrections, ingest, registry, rollup, validate
 from paddock.plans.warehouse import Warehouse
 from paddock.session import fresh_dir
 from paddock.sources import exports, specs
@@ -232,6 +232,17 @@ def pivot_session_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.pivot_session_wide(t.sensor_readings, session_id)
 
 
+def hold_channel_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every channel's latest value at every instant of its session."""
+    return channels.hold_channel_values(Tables(spark, tables_dir).sensor_readings)
+
+
+def engine_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Air-fuel ratio over engine speed and throttle opening for each vehicle."""
+    t = Tables(spark, tables_dir)
+    return channels.engine_map(t.sensor_readings, t.sessions)
+
+
 def sensor_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return analytics.sensor_usage(t.sensors, t.sensor_readings)
@@ -353,6 +364,18 @@ def validate_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored
 
 
+def export_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the later delivery's exports share with each other and with the stored readings."""
+    t = Tables(spark, tables_dir)
+    return overlaps.export_overlaps(t.later_exports, t.sensor_readings)
+
+
+def export_arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day of arrival, how long after their session's start the exports of both deliveries came."""
+    t = Tables(spark, tables_dir)
+    return overlaps.arrival_lag(t.logger_exports.union(t.later_exports))
+
+
 def seeded_warehouse(spark: SparkSession, t: Tables) -> Warehouse:
     """A new warehouse in the shared folder, seeded with the stored tables."""
     return Warehouse.create(
@@ -416,6 +439,12 @@ def dedupe_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return compact.dedupe_readings(wh)
 
 
+def apply_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The readings of a warehouse seeded from the tables, corrected by the later delivery."""
+    t = Tables(spark, tables_dir)
+    return corrections.apply_corrections(seeded_warehouse(spark, t), t.later_exports, load_time_of(t))
+
+
 def load_landing(
     spark: SparkSession, landing_dir: str, warehouse_dir: str, spec_docs: DataFrame | None = None
 ) -> DataFrame:
@@ -445,3 +474,10 @@ def request_readings(spark: SparkSession, warehouse_dir: str, session_id: str, *
     return query.readings_endpoint(
         t["sensor_readings"], t["sessions"], t["sensors"], session_id, rollup=wh.rollup(), **request
     )
+
+
+def dashboard_feed(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """The 1 Hz feed of all sessions of a warehouse, from its stored rollup."""
+    wh = Warehouse(spark, warehouse_dir)
+    t = wh.tables()
+    return views.rollup_1hz_enriched(wh.rollup(), t["sessions"], t["sensors"])

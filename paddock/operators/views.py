@@ -134,7 +134,7 @@ def register_views(spark, tables_dir: str) -> list[str]:
     from paddock.schemas import TABLES
     from paddock.sources.tables import read_table
 
-    t = {name: read_table(spark, tables_dir, name) for name in TABLES}
+    t = {name: read_table(spark, tables_dir, name) for name in TABLES if name != "later_exports"}
     return name_views(t, rollup_1hz(t["sensor_readings"]))
 
 

@@ -160,6 +160,29 @@ def decide_files(files: DataFrame, cand: DataFrame, wh: Warehouse) -> DataFrame:
     return decided.select("path", "status", F.when(F.col("status") == "error", error).alias("error"))
 
 
+def new_sessions(meta: DataFrame, wh: Warehouse, load_time: datetime) -> DataFrame:
+    """The session rows of the files in `meta`, of each session not stored yet the first."""
+    first = Window.partitionBy("session_id").orderBy("order_key")
+    return (
+        meta.join(wh.sessions().select("session_id").distinct(), "session_id", "left_anti")
+        .withColumn("_rn", F.row_number().over(first))
+        .where(F.col("_rn") == 1)
+        .withColumn("created_at", F.lit(load_time))
+    )
+
+
+def log_rows(meta: DataFrame, per_file: DataFrame, load_time: datetime) -> DataFrame:
+    """The log rows of the files in `meta`; `per_file` counts their `readings`."""
+    return meta.join(per_file, "path", "left").select(
+        "packet_id",
+        "session_id",
+        "source_file",
+        F.col("row_count").cast("int"),
+        F.coalesce(F.col("readings"), F.lit(0)).cast("long").alias("reading_count"),
+        F.lit(load_time).alias("loaded_at"),
+    )
+
+
 def load_batch(
     wh: Warehouse,
     exports: DataFrame,
@@ -204,30 +227,14 @@ def load_batch(
     batch = f"b-{new_id()}"
     n_new = per_file.agg(F.coalesce(F.sum("readings"), F.lit(0))).first()[0]
 
-    stored_ids = wh.sessions().select("session_id").distinct()
-    first = Window.partitionBy("session_id").orderBy("order_key")
-    new_sessions = (
-        loaded_meta.join(stored_ids, "session_id", "left_anti")
-        .withColumn("_rn", F.row_number().over(first))
-        .where(F.col("_rn") == 1)
-        .withColumn("created_at", F.lit(load_time))
-    )
-    wh.write_sessions(new_sessions, batch)
+    wh.write_sessions(new_sessions(loaded_meta, wh, load_time), batch)
     step("sessions")
     days = []
     if n_new:
         wh.write_readings(new_readings, batch, rows_hint=n_new)
         days = wh.days_written(batch)
     step("readings")
-    log_rows = loaded_meta.join(per_file, "path", "left").select(
-        "packet_id",
-        "session_id",
-        "source_file",
-        F.col("row_count").cast("int"),
-        F.coalesce(F.col("readings"), F.lit(0)).cast("long").alias("reading_count"),
-        F.lit(load_time).alias("loaded_at"),
-    )
-    wh.write_log(log_rows, batch)
+    wh.write_log(log_rows(loaded_meta, per_file, load_time), batch)
     step("log")
 
     loaded_flag = F.col("status") == "loaded"

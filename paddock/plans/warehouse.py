@@ -3,7 +3,7 @@
 Layout under the root folder:
 
     sessions/batch=<b>/                   sessions added by a load
-    sensor_readings/day=<d>/batch=<b>/    one more per load, one after a compaction
+    sensor_readings/day=<d>/batch=<b>/    one more per load, one after a compaction or correction
     ingestion_log/batch=<b>/
     sensors/version=<v>/                  one full registry per version
     sensor_1hz/day=<d>/rev=<r>/           rollup, rewritten per touched day
@@ -53,6 +53,8 @@ COMMIT = StructType(
 )
 
 SEED, LOAD, REGISTRY, ROLLUP, COMPACT, UPSERT = "seed", "load", "registry", "rollup", "compact", "upsert"
+# Adds sessions and log rows like a load, but its readings replace those of their days.
+CORRECTION = "correction"
 SNAPSHOT = "snapshot"
 RECORDS_PER_SNAPSHOT = 64
 
@@ -96,15 +98,16 @@ class State:
 
     def batches(self) -> list[str]:
         """Committed batches of the sessions and the ingestion log."""
-        return [c["batch"] for c in self.commits if c["kind"] in (SEED, LOAD)]
+        return [c["batch"] for c in self.commits if c["kind"] in (SEED, LOAD, CORRECTION)]
 
     def reading_folders(self) -> dict[date, list[str]]:
-        """The batches that hold each day's readings; a compaction replaces those before it."""
+        """The batches that hold each day's readings; a compaction or correction replaces those before it."""
         live: dict[date, list[str]] = {}
         for c in self.commits:
-            if c["kind"] in (SEED, LOAD, COMPACT):
+            if c["kind"] in (SEED, LOAD, COMPACT, CORRECTION):
+                before = () if c["kind"] in (COMPACT, CORRECTION) else live
                 for d in c["days"] or []:
-                    live[d] = [c["batch"]] if c["kind"] == COMPACT else live.get(d, []) + [c["batch"]]
+                    live[d] = [*(live[d] if d in before else []), c["batch"]]
         return live
 
     def tagged(self, tag: str) -> list:
@@ -125,7 +128,7 @@ class State:
 
     def pending_rollup_days(self) -> tuple[list[date], int]:
         """Days whose readings changed since the last refresh, and the newest commit considered."""
-        newer = [c for c in self.commits if c["seq"] > self.rollup_covered and c["kind"] in (SEED, LOAD, COMPACT)]
+        newer = [c for c in self.commits if c["seq"] > self.rollup_covered and c["kind"] in (SEED, LOAD, COMPACT, CORRECTION)]
         return sorted({d for c in newer for d in c["days"] or []}), max((c["seq"] for c in newer), default=0)
 
 
