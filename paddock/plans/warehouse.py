@@ -48,11 +48,10 @@ COMMIT = StructType(
         StructField("covered_seq", LongType()),
         StructField("at", TimestampType()),
         StructField("tag", StringType()),
-        StructField("parts", ArrayType(StringType())),
     ]
 )
 
-SEED, LOAD, REGISTRY, ROLLUP, COMPACT, UPSERT = "seed", "load", "registry", "rollup", "compact", "upsert"
+SEED, LOAD, REGISTRY, ROLLUP, COMPACT = "seed", "load", "registry", "rollup", "compact"
 # Adds sessions and log rows like a load, but its readings replace those of their days.
 CORRECTION = "correction"
 SNAPSHOT = "snapshot"
@@ -171,7 +170,7 @@ class Warehouse:
         return State(sorted((r.asDict() for r in rows), key=lambda c: c["seq"]))
 
     def commit(
-        self, kind: str, *, batch=None, version=None, days=None, covered_seq=None, tag=None, parts=None
+        self, kind: str, *, batch=None, version=None, days=None, covered_seq=None, tag=None
     ) -> int:
         records = self._records()
         seq = int(records[-1].split("-")[0]) + 1 if records else 1
@@ -184,7 +183,6 @@ class Warehouse:
             "covered_seq": covered_seq,
             "at": datetime.now(timezone.utc),
             "tag": tag,
-            "parts": sorted(parts) if parts is not None else None,
         }
         self._write_records([record], "_commits", f"{seq:012d}-{kind}-{new_id()}")
         if len(records) >= RECORDS_PER_SNAPSHOT:

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 # Settings the operators rely on: UTC session time, adaptive execution for
 # run-time join choice, partition coalescing and skew splitting, and Parquet
 # timestamps written as INT64 microseconds so row-group statistics allow
-# time-range skipping.
+# time-range skipping, and streaming state on disk, since it grows with the keys.
 SESSION_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -18,6 +18,9 @@ SESSION_CONF = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.ui.enabled": "false",
 }
 

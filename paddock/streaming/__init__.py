@@ -1,7 +1,7 @@
 """Structured Streaming jobs: continuous rollup, statistics, alerts and ingest.
 
-Each stream ends in `foreachBatch` (or an exactly-once file sink). Writes of
-a micro-batch are committed under its epoch, and a replayed epoch that is
-already committed is skipped, so restarts from the streaming checkpoint
-neither lose nor double-count rows.
+The rollup and the statistics keep their state in Spark's own store, alerts go
+to an exactly-once file sink, and each micro-batch of exports is committed to
+the warehouse under its epoch. Restarts from the streaming checkpoint neither
+lose nor double-count rows.
 """

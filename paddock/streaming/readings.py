@@ -3,68 +3,64 @@
 The source is any streaming DataFrame of readings (`ts, session_id,
 sensor_name, value`), for instance `spark.readStream.parquet(folder)` over
 a folder that receives reading files.
+
+The rollup and the statistics are the batch operators themselves, applied to
+the stream. Spark keeps their state with the stream's checkpoint, for every key
+and without a time limit, so a reading may be late by any length. Each
+micro-batch adds the rows that it changed to a table below the stream's folder.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
+from paddock import schemas
+from paddock.functions.joins import bounded_broadcast
 from paddock.operators.quality import bounded_specs, out_of_range
-from paddock.streaming.state import KeyedTable, day_part, mean_of, value_partials
-
-ROLLUP_KEYS = ["session_id", "sensor_name", "bucket"]
-STATS_KEYS = ["session_id", "sensor_name"]
-PARTIALS = "n long, n_values long, sum_value double, min_value double, max_value double"
+from paddock.operators.views import rollup_1hz, session_sensor_stats
 
+STATS = "session_id string, sensor_name string, n long, avg_value double, min_value double, max_value double"
 
-def rollup_table(spark, root: str) -> KeyedTable:
-    return KeyedTable(
-        spark, root, ROLLUP_KEYS,
-        f"part string, session_id string, sensor_name string, bucket timestamp, {PARTIALS}",
-    )
 
+def _keep_changes(rows: DataFrame, folder: str, trigger: dict | None) -> StreamingQuery:
+    """Run a streaming aggregation; what each micro-batch changes is stored with its number.
 
-def stats_table(spark, root: str) -> KeyedTable:
-    return KeyedTable(spark, root, STATS_KEYS, f"part string, session_id string, sensor_name string, {PARTIALS}")
-
+    A micro-batch that is run again after a stop writes the same rows under the same number.
+    """
 
-def rollup_1hz_stream(readings: DataFrame, table_root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Keep a stored 1 Hz rollup current; late rows update their bucket.
+    def store(changed: DataFrame, epoch: int) -> None:
+        changed.withColumn("epoch", F.lit(epoch)).write.mode("append").parquet(f"{folder}/changes")
 
-    A micro-batch only appends; what is already stored is not read again.
-    """
-    table = rollup_table(readings.sparkSession, table_root)
+    writer = rows.writeStream.outputMode("update").foreachBatch(store)
+    return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**(trigger or {"availableNow": True})).start()
 
-    def merge(batch: DataFrame, epoch: int) -> None:
-        rows = batch.withColumn("bucket", F.date_trunc("second", "ts")).withColumn("part", day_part(F.col("ts")))
-        table.merge(value_partials(rows, ["part", *ROLLUP_KEYS]), checkpoint, epoch)
 
-    writer = readings.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+def _newest(changes: DataFrame, keys: list[str]) -> DataFrame:
+    """The row of each key that the latest micro-batch with it wrote."""
+    values = [name for name in changes.columns if name not in (*keys, "epoch")]
+    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), "epoch").alias("row"))
+    return latest.select(*keys, "row.*")
 
 
-def read_rollup(spark, table_root: str) -> DataFrame:
-    return rollup_table(spark, table_root).current().select(
-        *ROLLUP_KEYS, mean_of().alias("avg_value"), "min_value", "max_value"
-    )
+def rollup_1hz_stream(readings: DataFrame, folder: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep a stored 1 Hz rollup current in `folder`, which belongs to this stream; late rows update their bucket."""
+    return _keep_changes(rollup_1hz(readings), folder, trigger)
 
 
-def session_stats_stream(readings: DataFrame, table_root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Keep per session and channel row count, mean, min and max current; a micro-batch only appends."""
-    table = stats_table(readings.sparkSession, table_root)
+def read_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    changes = spark.read.schema(StructType([*schemas.ROLLUP.fields, StructField("epoch", LongType())])).parquet(f"{folder}/changes")
+    return _newest(changes, ["session_id", "sensor_name", "bucket"]).select(*schemas.ROLLUP.fieldNames())
 
-    def merge(batch: DataFrame, epoch: int) -> None:
-        rows = batch.withColumn("part", day_part(F.col("ts")))
-        table.merge(value_partials(rows, ["part", *STATS_KEYS]), checkpoint, epoch)
 
-    writer = readings.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+def session_stats_stream(readings: DataFrame, folder: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep each channel's row count, mean, minimum and maximum current in `folder`, which belongs to this stream."""
+    return _keep_changes(session_sensor_stats(readings), folder, trigger)
 
 
-def read_stats(spark, table_root: str) -> DataFrame:
-    return stats_table(spark, table_root).current().select(
-        *STATS_KEYS, "n", mean_of().alias("avg_value"), "min_value", "max_value"
-    )
+def read_stats(spark: SparkSession, folder: str) -> DataFrame:
+    changes = spark.read.schema(f"{STATS}, epoch long").parquet(f"{folder}/changes")
+    return _newest(changes, ["session_id", "sensor_name"])
 
 
 def out_of_range_alerts_stream(
@@ -75,7 +71,7 @@ def out_of_range_alerts_stream(
     A stateless stream-static join against the bounded registry; the Parquet
     file sink records committed files per epoch, so replays add nothing.
     """
-    bounds = F.broadcast(bounded_specs(sensors))
+    bounds = bounded_broadcast(bounded_specs(sensors))
     alerts = (
         readings.join(bounds, "sensor_name")
         .where(out_of_range(F.col("value"), F.col("min_range"), F.col("max_range")))

@@ -13,7 +13,6 @@ from paddock import schemas
 from paddock.operators import quality, views
 from paddock.session import fresh_dir
 from paddock.streaming import readings as streams
-from paddock.streaming import state
 from tests.frames import assert_same_rows
 
 T0 = dt.datetime(2024, 5, 1, 23, 59, 58)
@@ -51,28 +50,29 @@ def _all(spark, folder):
 
 def test_rollup_stream_equals_batch_rollup(spark, landing):
     root = fresh_dir(spark, "rollup")
-    streams.rollup_1hz_stream(_stream(spark, landing), f"{root}/t", f"{root}/c").awaitTermination()
-    assert_same_rows(streams.read_rollup(spark, f"{root}/t").collect(), views.rollup_1hz(_all(spark, landing)).collect())
+    streams.rollup_1hz_stream(_stream(spark, landing), root).awaitTermination()
+    assert_same_rows(streams.read_rollup(spark, root).collect(), views.rollup_1hz(_all(spark, landing)).collect())
 
 
-def test_stats_stream_survives_restart(spark, landing):
-    root = fresh_dir(spark, "stats")
-    q = streams.session_stats_stream(_stream(spark, landing), f"{root}/t", f"{root}/c")
-    q.awaitTermination()
-    # A restart from the same checkpoint finds nothing new and changes nothing.
-    streams.session_stats_stream(_stream(spark, landing), f"{root}/t", f"{root}/c").awaitTermination()
-    expected = views.session_sensor_stats(_all(spark, landing))
-    assert_same_rows(streams.read_stats(spark, f"{root}/t").collect(), expected.collect())
+def test_stats_stream_survives_restart(spark):
+    """Files that arrive after a stop add to what came before; a restart without new ones changes nothing."""
+    root, folder = fresh_dir(spark, "stats"), fresh_dir(spark, "arrivals")
+    for rows in (*BATCHES, None):
+        if rows:
+            spark.createDataFrame(rows, schemas.SENSOR_READINGS).coalesce(1).write.mode("append").parquet(folder)
+        streams.session_stats_stream(_stream(spark, folder), root).awaitTermination()
+        expected = views.session_sensor_stats(_all(spark, folder))
+        assert_same_rows(streams.read_stats(spark, root).collect(), expected.collect())
 
 
-def test_folded_revisions_keep_the_statistics(spark, landing, monkeypatch):
-    monkeypatch.setattr(state, "REVISIONS_PER_PART", 1)
+def test_a_micro_batch_written_twice_counts_once(spark, landing):
     root = fresh_dir(spark, "stats")
-    streams.session_stats_stream(_stream(spark, landing), f"{root}/t", f"{root}/c").awaitTermination()
-    table = streams.stats_table(spark, f"{root}/t")
-    assert {len(revs) for revs in table._revisions().values()} == {1}
-    expected = views.session_sensor_stats(_all(spark, landing))
-    assert_same_rows(streams.read_stats(spark, f"{root}/t").collect(), expected.collect())
+    streams.session_stats_stream(_stream(spark, landing), root).awaitTermination()
+    expected = streams.read_stats(spark, root).collect()
+    written = spark.read.parquet(f"{root}/changes")
+    last = written.where("epoch = 2").collect()
+    spark.createDataFrame(last, written.schema).write.mode("append").parquet(f"{root}/changes")
+    assert_same_rows(streams.read_stats(spark, root).collect(), expected)
 
 
 def test_alert_stream_equals_batch_check(spark, landing):
@@ -86,16 +86,3 @@ def test_alert_stream_equals_batch_check(spark, landing):
     expected = quality.out_of_range_readings(_all(spark, landing), sensors)
     assert_same_rows(got.collect(), expected.collect())
     assert sorted(r["value"] for r in got.collect()) == [-5.0, 500.0]
-
-
-def test_a_new_stream_is_no_replay(spark, tmp_path):
-    from paddock import schemas
-    from paddock.streaming.readings import read_stats, session_stats_stream
-
-    rows = [(dt.datetime(2024, 1, 1), "s", "Speed", float(i)) for i in range(3)]
-    spark.createDataFrame(rows, schemas.SENSOR_READINGS).write.parquet(f"{tmp_path}/in")
-    for checkpoint in ("one", "one", "two"):
-        source = spark.readStream.schema(schemas.SENSOR_READINGS).parquet(f"{tmp_path}/in")
-        session_stats_stream(source, f"{tmp_path}/table", f"{tmp_path}/{checkpoint}").awaitTermination()
-    # The restart adds nothing; the stream with its own checkpoint reads the rows again.
-    assert [r["n"] for r in read_stats(spark, f"{tmp_path}/table").collect()] == [6]
