@@ -7,7 +7,7 @@ pairs:
 1. Every run of `size` bytes is assigned to the smallest hash among the short
    strings in it. Equal runs share it, wherever they stand, and neighbouring
    runs mostly do, so a document becomes a few *stretches*, each with its hash
-   (key) and a hash of all its bytes.
+   (key) and a cryptographic hash of all its bytes.
 2. Stretches meet by key. Of equal ones, all but those of the smallest document
    are repeats. Stretches that share the key but not all bytes stay undecided;
    they lie at the edges of repeated passages.
@@ -97,6 +97,13 @@ def _key_bucket(keys: np.ndarray, n: int) -> np.ndarray:
     return (keys % np.uint64(2**40) % np.uint64(n)).astype(np.int64)
 
 
+def _digests(text: bytes, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """A cryptographic hash of each stretch, since equal ones are removed without a look at their bytes."""
+    view = memoryview(text)
+    spans = zip(starts.tolist(), stops.tolist())
+    return np.frombuffer(b"".join([hashlib.blake2b(view[a:b], digest_size=8).digest() for a, b in spans]), "<u8")
+
+
 def stretches(parts: list[tuple[int, int, int, bytes]], size: int) -> Columns:
     """The stretches of text parts (document, checksum, first byte, bytes)."""
     text = np.frombuffer(b"".join(part[3] for part in parts), np.uint8)
@@ -128,7 +135,7 @@ def stretches(parts: list[tuple[int, int, int, bytes]], size: int) -> Columns:
     places = np.array([p[2] for p in parts])[part] + start - begins[part]
     return {
         "keys": keys[first],
-        "contexts": prefix.spans(start, stop),
+        "contexts": _digests(b"".join(part[3] for part in parts), start, stop),
         "docs": np.array([p[0] for p in parts], dtype=np.int64)[part],
         "texts": np.array([p[1] for p in parts], dtype=np.uint32)[part],
         "starts": places,

@@ -7,7 +7,7 @@ import numpy as np
 
 from paddock.llm import repeats
 from paddock.llm.repeats import remove_repeats
-from paddock.llm.suffixes import sort_positions
+from paddock.llm.suffixes import PrefixHash, sort_positions
 
 
 def plain(rows, size):
@@ -77,3 +77,24 @@ def test_suffix_order():
     runs = [(groups[i], text[starts[i] : starts[i] + 50].tobytes()) for i in order]
     assert runs == sorted(runs)
     assert same.tolist() == [i > 0 and run == runs[i - 1] for i, run in enumerate(runs)]
+
+
+def test_regular_texts_with_equal_polynomial_hashes():
+    """Made-up texts whose polynomial hashes agree for any base modulo a power of two, though they differ."""
+    rng = np.random.default_rng(3)
+    signs = np.array([bin(i).count("1") % 2 for i in range(2048)])
+
+    def text(block, sign):
+        return b"".join(block + (b"x", b"y")[s ^ sign] for s in signs)
+
+    while True:  # a block whose smallest hash lies in every run makes the whole text one stretch
+        block = bytes(rng.integers(97, 120, 24).tolist())
+        a, b = (repeats.stretches([(i, 0, 0, text(block, i))], 50) for i in (0, 1))
+        if len(a["keys"]) == len(b["keys"]) == 1 and a["keys"] == b["keys"]:
+            break
+    prefix = [PrefixHash(np.frombuffer(text(block, i), np.uint8)) for i in (0, 1)]
+    ends = np.array([0]), np.array([2048 * 25])
+    assert prefix[0].spans(*ends) == prefix[1].spans(*ends)
+    both = {name: np.concatenate([a[name], b[name]]) for name in a}
+    _, repeated, undecided = repeats.settle(both)
+    assert not repeated.any() and undecided.all()
