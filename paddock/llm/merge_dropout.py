@@ -30,6 +30,8 @@ SPACE = "▁"
 _UNITS = re.compile(r" *[^ \n]+|\n| +")
 # More merges than any text has.
 NEVER = 1 << 62
+# The score of neighbours that no piece joins.
+NO_MERGE = math.inf
 # Longer parts are segmented anew each time, and so are those with more skipped merges.
 KEPT_LENGTH, KEPT_SKIPS = 64, 2
 
@@ -53,11 +55,13 @@ class DropoutEncoder(dict):
         self.pieces |= {i: bytes([b]) for b, i in enumerate(self.octets)}
         self.joints = {piece[i : i + 2] for piece in self.ids for i in range(len(piece) - 1)}
         self.dropout, self.seed, self.max_units = dropout, seed, max_units
+        self.cut_units: set[str] = set()  # kept units of several parts
 
     def keep(self, key: str | tuple, packed: bytes, merges: int) -> None:
         if len(self) >= self.max_units:
             for old in list(self)[self.max_units // 4 :]:
                 del self[old]
+            self.cut_units.intersection_update(self)
         self[key] = packed, merges
 
     def parts(self, unit: str) -> list[str]:
@@ -71,8 +75,42 @@ class DropoutEncoder(dict):
 
         `gaps` has the numbers of merges before each skipped one.
         """
-        # A space sign in the text itself stays apart, as "\0" + sign, which no piece has.
-        parts = [SPACE if c == " " else "\0" + c if c == SPACE else c for c in part]
+        if SPACE in part:  # a space sign in the text itself stays apart, as "\0" + sign, which no piece has
+            parts = [SPACE if c == " " else "\0" + c if c == SPACE else c for c in part]
+        else:
+            parts = [*part.replace(" ", SPACE)]
+        merge = self.merge_short if len(parts) <= KEPT_LENGTH else self.merge_long
+        parts, gap, skipped = merge(parts, gaps)
+        found, ids = [], self.ids
+        for piece in parts:
+            if piece in ids:
+                found.append(ids[piece])
+            else:
+                found += [self.octets[b] for b in piece.removeprefix("\0" if len(piece) > 1 else "").encode()]
+        return array("H", found).tobytes(), gap, skipped
+
+    def merge_short(self, parts: list[str], gaps: Iterator[int]) -> tuple[list[str], int, int]:
+        """`merge_long` for few parts: the agenda is a list with one score for each pair of neighbours."""
+        score = self.scores.get
+        agenda = [score(left + right, NO_MERGE) for left, right in zip(parts, parts[1:])]
+        gap, skipped = next(gaps), 0
+        while agenda and (best := min(agenda)) < NO_MERGE:
+            i = agenda.index(best)
+            if not gap:
+                gap, skipped = next(gaps), skipped + 1
+                agenda[i] = NO_MERGE
+                continue
+            gap -= 1
+            parts[i] += parts.pop(i + 1)
+            del agenda[i]
+            if i < len(agenda):
+                agenda[i] = score(parts[i] + parts[i + 1], NO_MERGE)
+            if i:
+                agenda[i - 1] = score(parts[i - 1] + parts[i], NO_MERGE)
+        return parts, gap, skipped
+
+    def merge_long(self, parts: list[str], gaps: Iterator[int]) -> tuple[list[str], int, int]:
+        """The parts after all merges but the skipped ones, what is left of the last gap, and their number."""
         scores = self.scores
         after = list(range(1, len(parts) + 1))
         before = list(range(-1, len(parts) - 1))
@@ -101,12 +139,7 @@ class DropoutEncoder(dict):
                 propose(left, after[left])
             if before[left] >= 0:
                 propose(before[left], left)
-        found = []
-        for piece in parts:
-            if piece is not None:
-                known = self.ids.get(piece)
-                found += [known] if known is not None else [self.octets[b] for b in piece.removeprefix("\0" if len(piece) > 1 else "").encode()]
-        return array("H", found).tobytes(), gap, skipped
+        return [piece for piece in parts if piece is not None], gap, skipped
 
     def gaps(self, key: object) -> Iterator[int]:
         """Numbers of merges between skipped ones, drawn for a document's key."""
@@ -142,12 +175,13 @@ class DropoutEncoder(dict):
                 out.append(known[0])
                 gap -= known[1]
                 continue
-            parts = self.parts(unit)
+            parts = (unit,) if known and unit not in self.cut_units else self.parts(unit)
             for part in parts:
                 packed, gap = self.vary(part, gap, gaps)
                 out.append(packed)
             if not known and 1 < len(parts) and len(unit) <= KEPT_LENGTH and all(usual := [self.get(part) for part in parts]):
                 self.keep(unit, b"".join(packed for packed, _ in usual), sum(merges for _, merges in usual))
+                self.cut_units.add(unit)
         return b"".join(out)
 
     def decode(self, ids: bytes) -> str:

@@ -52,3 +52,10 @@ def test_a_full_store_changes_nothing():
     for doc_id in range(200):
         text = "Some words, and more words: some of them (again)."
         assert small.encode(text, doc_id) == large.encode(text, doc_id)
+
+
+def test_short_and_long_parts_merge_alike():
+    encoder = DropoutEncoder(tokenizer_file("piece_bpe_32k.model"), 0.3, 1)
+    for i, part in enumerate(["▁international", "▁aaaaaaaaa", "▁www.example", "▁1,000,000"] * 50):
+        short, long = (merge([*part], encoder.gaps(i)) for merge in (encoder.merge_short, encoder.merge_long))
+        assert short == long
