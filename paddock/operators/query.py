@@ -8,9 +8,10 @@ are applied to the readings before the joins so they reach the Parquet scan.
 
 from datetime import date, datetime, timezone
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paddock.functions.windows import CHUNK_MICROS, time_chunk
 from paddock.operators.views import (
     CATALOG_COLUMNS,
     readings_enriched,
@@ -145,14 +146,46 @@ def _page_order() -> list:
 
 
 def page_readings(filtered: DataFrame, limit: int = DEFAULT_LIMIT, offset: int = 0) -> DataFrame:
-    """One deterministic page ordered by sensor, time, then value (nulls first, NaN last)."""
+    """One deterministic page ordered by sensor, time, then value (nulls first, NaN last).
+
+    A later page counts the feed per sensor and hour first, and then sorts only
+    those ranges that the page lies in.
+    """
     check_request("", "raw", limit, offset)
+    if offset:
+        filtered, offset = _ranges_of_page(filtered, limit, offset)
     ordered = filtered.orderBy(*_page_order())
     if offset:
         ordered = ordered.offset(offset)
     return ordered.limit(limit)
 
 
+def _ranges_of_page(
+    filtered: DataFrame, limit: int, offset: int, range_micros: int = CHUNK_MICROS
+) -> tuple[DataFrame, int]:
+    """The part of the feed from the first to the last range that a page touches, and the page's offset in it.
+
+    A range is a sensor's rows within `range_micros`; one session has few.
+    """
+    ranges = filtered.groupBy("sensor_name", time_chunk(F.col("ts"), range_micros).alias("chunk")).agg(
+        F.count(F.lit(1)).alias("n"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
+    )
+    so_far = Window.orderBy("sensor_name", "chunk").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = ranges.withColumn("end", F.sum("n").over(so_far)).withColumn("start", F.col("end") - F.col("n"))
+    touched = placed.where((F.col("start") < offset + limit) & (F.col("end") > offset))
+    first, last = touched.agg(
+        F.min_by(F.struct("sensor_name", "first_ts", "start"), "start"),
+        F.max_by(F.struct("sensor_name", "last_ts"), "start"),
+    ).first()
+    if first is None:
+        return filtered.limit(0), 0
+    sensor, ts = F.col("sensor_name"), F.col("ts")
+    after = (sensor > first["sensor_name"]) | (ts >= F.lit(first["first_ts"]))
+    before = (sensor < last["sensor_name"]) | (ts <= F.lit(last["last_ts"]))
+    within = sensor.between(first["sensor_name"], last["sensor_name"]) & after & before
+    return filtered.where(within), offset - first["start"]
+
+
 def readings_endpoint(
     readings: DataFrame,
     sessions: DataFrame,
