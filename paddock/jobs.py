@@ -243,6 +243,17 @@ def engine_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     return channels.engine_map(t.sensor_readings, t.sessions)
 
 
+def engine_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vehicle's engine running time, revolutions and overspeed, to plan rebuilds."""
+    t = Tables(spark, tables_dir)
+    return channels.engine_hours(t.sensor_readings, t.sessions, t.sensors)
+
+
+def condition_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches of low oil pressure at high engine speed."""
+    return channels.condition_episodes(Tables(spark, tables_dir).sensor_readings)
+
+
 def sensor_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return analytics.sensor_usage(t.sensors, t.sensor_readings)
@@ -271,6 +282,18 @@ def lap_times_from_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return laps.lap_channel_stats(t.sessions, t.sensor_readings)
 
 
+def lap_channel_compare(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Channel statistics of the two largest sessions with laps, side by side and lap by lap."""
+    t = Tables(spark, tables_dir)
+    return laps.lap_channel_compare(t.sessions, t.sensor_readings)
+
+
+def lap_time_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where on the track each lap loses time against its session's fastest lap."""
+    t = Tables(spark, tables_dir)
+    return laps.lap_time_loss(t.sessions, t.sensor_readings, t.sensors)
+
+
 # Exports, specs and loading
 
 

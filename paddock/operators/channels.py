@@ -4,17 +4,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.joins import bounded_broadcast
-from paddock.functions.windows import CHUNK_MICROS, time_chunk
+from paddock.functions.windows import CHUNK_MICROS, running_count, time_chunk, with_trailing_context
 
 SPEED, THROTTLE, MIXTURE = "Crank Speed", "Throttle Pos", "Lambda 1"
+# Channel, side of the limit that is dangerous, and limit.
+LOW_OIL_PRESSURE = (("Oil Press", "below", 1.5), (SPEED, "above", 4000.0))
 
 
-def _agreed(value: Column) -> Column:
+def agreed_value(name: str = "value") -> Column:
     """The one value that all rows of a group have; null if they differ, a null counting as a value."""
+    value = F.col(name)
     same = (F.count(value) == F.count(F.lit(1))) & (F.min(value) == F.max(value))
     return F.when(same, F.min(value))
 
 
+def is_finite(value: Column) -> Column:
+    return value.isNotNull() & ~F.isnan(value) & (F.abs(value) != float("inf"))
+
+
 def hold_channel_values(readings: DataFrame, chunk_micros: int = CHUNK_MICROS) -> DataFrame:
     """Every channel's latest value at every instant of its session.
 
@@ -25,7 +32,7 @@ def hold_channel_values(readings: DataFrame, chunk_micros: int = CHUNK_MICROS) -
     chunk starts with comes from the last entries of those before it, so a long
     session is spread over many tasks.
     """
-    cells = readings.groupBy("session_id", "sensor_name", "ts").agg(_agreed(F.col("value")).alias("value"))
+    cells = readings.groupBy("session_id", "sensor_name", "ts").agg(agreed_value().alias("value"))
     cells = cells.withColumn("chunk", time_chunk(F.col("ts"), chunk_micros))
     instants = cells.select("session_id", "chunk", "ts").distinct()
     entries = cells.where(F.col("value").isNotNull()).withColumn("entry", F.struct("ts", "value"))
@@ -105,3 +112,89 @@ def engine_map(
             F.max("mixture").alias("max_lambda"),
         )
     )
+
+
+def engine_hours(
+    readings: DataFrame, sessions: DataFrame, sensors: DataFrame, speed: str = SPEED, max_gap_micros: int = 1_000_000
+) -> DataFrame:
+    """Every vehicle's service book: running time, revolutions and overspeed per session and up to it.
+
+    An instant's engine speed holds until the next one; a stretch longer than
+    `max_gap_micros` is a pause and counts for nothing. Overspeed is time above
+    the channel's `max_range`, null without one. Instants with several values
+    or a value that is not finite are left out.
+    """
+    cells = readings.where(F.col("sensor_name") == speed).groupBy("session_id", "ts").agg(agreed_value().alias("rpm"))
+    cells = cells.where(is_finite(F.col("rpm")))
+    limits = sensors.where(F.col("sensor_name") == speed).agg(F.max("max_range")).first()
+    limit = F.lit(limits[0]).cast("double")
+    # Longer stretches count for nothing, so a chunk of time needs only the last `max_gap_micros` before it.
+    by_time = Window.partitionBy("session_id", "_chunk").orderBy("ts")
+    held = with_trailing_context(cells, "ts", max_gap_micros)
+    micros = F.unix_micros("ts") - F.lag(F.unix_micros("ts")).over(by_time)
+    held = held.withColumn("micros", micros).withColumn("rpm", F.lag("rpm").over(by_time)).where("not _context")
+    seconds = F.when(F.col("micros") <= max_gap_micros, F.col("micros")) / 1e6
+
+    def total(counts: Column, amount: Column) -> Column:
+        return F.sum(F.when(counts & seconds.isNotNull(), amount).otherwise(0.0))
+
+    running = F.col("rpm") > 0
+    book = held.groupBy("session_id").agg(
+        total(running, seconds).alias("running_s"),
+        total(running, F.col("rpm") / 60 * seconds).alias("revolutions"),
+        F.when(limit.isNotNull(), total(F.col("rpm") > limit, seconds)).alias("overspeed_s"),
+    )
+    so_far = Window.partitionBy("vehicle").orderBy("started_at", "session_id").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        sessions.select("vehicle", "session_id", "started_at")
+        .join(book, "session_id")
+        .select(
+            "vehicle", "session_id", "started_at", "running_s", "revolutions", "overspeed_s",
+            F.sum("running_s").over(so_far).alias("total_running_s"),
+            F.sum("revolutions").over(so_far).alias("total_revolutions"),
+        )
+    )
+
+
+def condition_episodes(
+    readings: DataFrame, conditions: tuple = LOW_OIL_PRESSURE, max_age_micros: int = 1_000_000
+) -> DataFrame:
+    """Stretches in which all `conditions` (channel, 'below' or 'above', limit) hold together.
+
+    Each instant of a session is judged by its channels' latest values, none of
+    them older than `max_age_micros`. An episode ends with the first instant that is
+    not dangerous, or that comes more than `max_age_micros` later. `worst` has each
+    channel's lowest value of the episode for 'below', the highest for 'above'.
+    """
+    if len({name for name, _, _ in conditions}) < len(conditions) or {side for _, side, _ in conditions} - {"below", "above"}:
+        raise ValueError("each channel needs one condition, 'below' or 'above' a limit")
+    conditions = sorted(conditions)
+    held = hold_channel_values(readings).where(F.col("sensor_name").isin([name for name, _, _ in conditions]))
+    value, fresh = F.col("value"), F.unix_micros("ts") - F.unix_micros("value_ts") <= max_age_micros
+    beyond = F.lit(False)
+    for name, side, limit in conditions:
+        crossed = value < limit if side == "below" else value > limit
+        beyond = beyond | ((F.col("sensor_name") == name) & crossed)
+    values = [F.max(F.when(F.col("sensor_name") == name, value)).alias(f"_{i}") for i, (name, _, _) in enumerate(conditions)]
+    danger = F.count_if(beyond & ~F.isnan(value) & fresh) == len(conditions)
+    instants = held.groupBy("session_id", "ts").agg(danger.alias("danger"), *values)
+
+    by_time = Window.partitionBy("session_id", "_chunk").orderBy("ts")
+    near = F.unix_micros("ts") - F.unix_micros(F.lag("ts").over(by_time)) <= max_age_micros
+    goes_on = F.coalesce(F.lag("danger").over(by_time) & near, F.lit(False))
+    marked = with_trailing_context(instants, "ts", max_age_micros).withColumn("starts", ~goes_on)
+    dangerous = marked.where("danger and not _context").drop("_chunk", "_context")
+    worst = []
+    for i, (name, side, _) in enumerate(conditions):
+        worst += [F.lit(name), (F.min if side == "below" else F.max)(f"_{i}")]
+    return (
+        running_count(dangerous, ["session_id"], "starts", out="episode")
+        .groupBy("session_id", "episode")
+        .agg(
+            F.min("ts").alias("start_ts"),
+            F.max("ts").alias("end_ts"),
+            F.count(F.lit(1)).alias("samples"),
+            F.create_map(*worst).alias("worst"),
+        )
+        .drop("episode")
+    )
