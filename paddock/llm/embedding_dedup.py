@@ -2,13 +2,17 @@
 
 An inverted multi-index holds the vectors: each half of a unit vector has a
 codebook of its own, and pairs of codewords form the cells of a grid. A vector
-visits cells from the nearest on. How far it lies from the border of a
+visits cells from the nearest on, walking both codebooks in order of nearness at
+once, so the rest of the grid is never looked at. How far it lies from the border of a
 codeword's region bounds from below how far any vector in there is, in either
 half; once the two bounds together exceed the distance that the wanted cosine
 allows, no further cell can hold a link, so the visit ends with all links found.
 `reach` below 1 ends it sooner for less work and nearly full recall.
 """
 
+import heapq
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,6 +20,7 @@ from pyspark.sql import functions as F
 
 from paddock.functions.graph import connected_components
 from paddock.functions.joins import bounded_broadcast
+from paddock.llm.batches import sliced
 from paddock.llm.vectors import matrix, usable
 from paddock.session import fresh_dir
 
@@ -50,6 +55,19 @@ def border_bounds(points: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np
     return home, bound**2
 
 
+def nearest_cells(low: np.ndarray, high: np.ndarray, furthest: float) -> Iterator[tuple[int, int]]:
+    """Cells of the grid by the sum of their two bounds, smallest first, up to `furthest`."""
+    first, second = np.argsort(low, kind="stable").tolist(), np.argsort(high, kind="stable").tolist()
+    agenda = [(low[first[0]] + high[second[0]], 0, 0)]
+    while agenda and agenda[0][0] <= furthest:
+        _, i, j = heapq.heappop(agenda)
+        yield first[i], second[j]
+        if j + 1 < len(second):
+            heapq.heappush(agenda, (low[first[i]] + high[second[j + 1]], i, j + 1))
+        if not j and i + 1 < len(first):
+            heapq.heappush(agenda, (low[first[i + 1]] + high[second[0]], i + 1, 0))
+
+
 def block_links(queries: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, row_ids: np.ndarray, cosine: float):
     """Links between two blocks of unit vectors: counts of the queries, and a smallest set of edges joining all linked."""
     linked = (queries @ rows.T >= cosine) & (query_ids[:, None] != row_ids)
@@ -107,14 +125,13 @@ def near_duplicate_vectors(
     furthest = (2 - 2 * cosine) * reach**2 + 1e-9
 
     def visits(batches):
-        for batch in batches:
+        for batch in sliced(batches):
             units = matrix(batch["vector"].to_pylist(), width)
             units /= np.linalg.norm(units, axis=1, keepdims=True)
             (first, low), (second, high) = border_bounds(units[:, :half], books[0]), border_bounds(units[:, half:], books[1])
-            bounds = (low[:, :, None] + high[:, None, :]).reshape(len(units), -1)
-            order = np.argsort(bounds, axis=1)
-            row, place = np.nonzero(np.take_along_axis(bounds, order, axis=1) <= furthest)
-            cell = order[row, place]
+            cells = [list(nearest_cells(*bounds, furthest)) for bounds in zip(low, high)]
+            row = np.repeat(np.arange(len(units)), [len(visited) for visited in cells])
+            cell = np.array([i * len(books[1]) + j for visited in cells for i, j in visited], dtype=np.int64)
             home = (first * len(books[1]) + second)[row] == cell
             packed = np.array([unit.tobytes() for unit in units], dtype=object)
             columns = [batch["vec_id"].take(pa.array(row)), batch["label"].take(pa.array(row)), pa.array(cell, pa.int64())]
@@ -123,15 +140,18 @@ def near_duplicate_vectors(
 
     label_type = rows.schema["label"].dataType.simpleString()
     visited = live.mapInArrow(visits, f"vec_id long, label {label_type}, cell long, home boolean, unit binary")
-    blocks = visited.where("home").groupBy("label", "cell").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("blocks"))
-    # A cell of many blocks is compared block by block: its own vectors are
-    # dealt over blocks, the visiting ones over as many chunks.
-    dealt = visited.join(bounded_broadcast(blocks), ["label", "cell"])
-    own = F.pmod(F.xxhash64("vec_id"), F.col("blocks"))
-    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    in_blocks = lambda n: F.greatest(F.ceil(n / BLOCK_ROWS), F.lit(1))
+    sizes = visited.groupBy("label", "cell").agg(
+        in_blocks(F.count_if("home")).alias("blocks"), in_blocks(F.count(F.lit(1))).alias("chunks"), F.max("home").alias("any")
+    )
+    # A cell is compared block by block: its own vectors are dealt over blocks,
+    # those that visit it over chunks, each by their own number.
+    dealt = visited.join(bounded_broadcast(sizes.where("any").drop("any")), ["label", "cell"])
+    part = lambda count: F.pmod(F.xxhash64("vec_id"), F.col(count))
+    every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
     keys = ["label", "cell", "block", "chunk"]
-    queries = dealt.select("label", "cell", every.alias("block"), own.alias("chunk"), "vec_id", "unit")
-    data = dealt.where("home").select("label", "cell", own.alias("block"), every.alias("chunk"), "vec_id", "unit")
+    queries = dealt.select("label", "cell", every("blocks").alias("block"), part("chunks").alias("chunk"), "vec_id", "unit")
+    data = dealt.where("home").select("label", "cell", part("blocks").alias("block"), every("chunks").alias("chunk"), "vec_id", "unit")
     data = data.select(*(F.col(name).alias(f"own_{name}") for name in data.columns))
 
     def compare(left: pa.Table, right: pa.Table) -> pa.Table:

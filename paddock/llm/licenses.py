@@ -1,14 +1,15 @@
-"""Find licence names and notices in texts through an index of their rarest words.
+"""Find licence names and notices in texts by the rarest licence words of each.
 
-Each phrase and notice is indexed by the words of it that fewest documents
-hold. A document is looked up by those words alone; where one occurs, its place
-minus its place in the notice says where the notice would start. Lookups that
-agree on a start are checked word by word there, and a notice counts only when
-one of its key phrases stands in that place.
+An index holds the places of every word in every phrase and notice. Of the
+licence words in a document, those that fewest documents hold are looked up in
+it. A word's place in the text minus its place in a notice says where the notice
+would start. Where several words agree on a start, the notice is compared with
+the text there, and it counts only if its key phrases stand in that place.
 """
 
 import math
 from collections import Counter, defaultdict
+from difflib import SequenceMatcher
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -24,7 +25,7 @@ PHRASES = {
     "mit license": "mit",
 }
 
-# Opening words of licence notices: label, words, and key phrases of which one must stand in the notice.
+# Opening words of licence notices: label, words, and key phrases that must stand in the notice.
 NOTICES = [
     ("apache-2.0", "licensed under the apache license version 2 0", ["license version 2 0"]),
     ("gpl-3.0", "licensed under the gnu general public license version 3", ["public license version 3"]),
@@ -32,7 +33,25 @@ NOTICES = [
         "gpl-2.0-or-later",
         "this program is free software you can redistribute it and or modify it under the terms of the gnu "
         "general public license as published by the free software foundation either version 2 of the license",
-        ["either version 2 of the license"],
+        ["gnu general public license", "either version 2 of the license"],
+    ),
+    (
+        "gpl-3.0-or-later",
+        "this program is free software you can redistribute it and or modify it under the terms of the gnu "
+        "general public license as published by the free software foundation either version 3 of the license",
+        ["gnu general public license", "either version 3 of the license"],
+    ),
+    (
+        "lgpl-2.1-or-later",
+        "this library is free software you can redistribute it and or modify it under the terms of the gnu lesser "
+        "general public license as published by the free software foundation either version 2 1 of the license",
+        ["gnu lesser general public license", "either version 2 1 of the license"],
+    ),
+    (
+        "agpl-3.0-or-later",
+        "this program is free software you can redistribute it and or modify it under the terms of the gnu affero "
+        "general public license as published by the free software foundation either version 3 of the license",
+        ["gnu affero general public license", "either version 3 of the license"],
     ),
     ("cc-by-nc-4.0", "licensed under cc by nc 4 0", ["cc by nc 4 0"]),
     ("cc-by-sa-4.0", "licensed under cc by sa 4 0", ["cc by sa 4 0"]),
@@ -98,53 +117,75 @@ class Match(NamedTuple):
 
 
 class LicenseIndex:
-    """Postings of each template's rarest words.
+    """Places of all words in all phrases and notices.
 
-    A phrase needs all its words, so one posting finds every place of it. A
-    notice may differ in some words and is indexed by `rare` of them; it
-    matches when at least `min_share` of its IDF weight is in place.
+    A phrase needs all its words side by side. A notice may differ in some:
+    two of the document's `rare` rarest words in it must agree on its start
+    up to `slack` words, and at least `min_share` of its IDF weight must
+    follow there in order.
     """
 
-    def __init__(self, document_counts: dict[bytes, int], n_docs: int, rare: int = 4, min_share: float = 0.8):
-        self.templates, self.min_share = templates(), min_share
-        self.idf = {
-            word: math.log((n_docs + 2) / (document_counts.get(word, 0) + 1))
-            for template in self.templates
-            for word in template.words
-        }
-        self.postings = defaultdict(list)
+    def __init__(self, document_counts: dict[bytes, int], n_docs: int, rare: int = 4, min_share: float = 0.8, slack: int = 5):
+        self.templates, self.rare, self.min_share, self.slack = templates(), rare, min_share, slack
+        self.postings = defaultdict(lambda: defaultdict(list))
         for number, template in enumerate(self.templates):
-            order = sorted(range(len(template.words)), key=lambda i: (-self.idf[template.words[i]], i))
-            for place in order[: 1 if template.base else rare]:
-                self.postings[template.words[place]].append((number, place))
-        self.rarest = frozenset(self.postings)
+            for place, word in enumerate(template.words):
+                self.postings[word][number].append(place)
+        self.idf = {word: math.log((n_docs + 2) / (document_counts.get(word, 0) + 1)) for word in self.postings}
+        self.known = frozenset(self.postings)
+        self.needed = [
+            frozenset(template.words if template.base else (word for key in template.keys for word in key))
+            for template in self.templates
+        ]
 
     def find(self, words: list[bytes]) -> list[Match]:
         """Every place of a phrase and every verified notice, in order of start."""
-        present = self.rarest.intersection(words)
-        if not present:
+        present = self.known.intersection(words)
+        open_ = [number for number, needed in enumerate(self.needed) if needed <= present]
+        if not open_:
             return []
-        starts = {
-            (number, at - place)
-            for at, word in enumerate(words)
-            if word in present
-            for number, place in self.postings[word]
-        }
+        rarest = sorted(present, key=lambda word: (-self.idf[word], word))
+        chosen = {number: [word for word in rarest if number in self.postings[word]][: self.rare] for number in open_}
+        places = {word: [] for some in chosen.values() for word in some}
+        for at, word in enumerate(words):
+            if word in places:
+                places[word].append(at)
         found = []
-        for number, start in starts:
+        for number, some in chosen.items():
             template = self.templates[number]
-            size = len(template.words)
+            starts = [{at - place for at in places[word] for place in self.postings[word][number]} for word in some]
             if template.base:
-                if start >= 0 and words[start : start + size] == template.words:
-                    found.append(Match(template.label, start, 1.0, True))
+                agreed = set.intersection(*starts)
+                size = len(template.words)
+                found += [
+                    Match(template.label, start, 1.0, True)
+                    for start in agreed
+                    if start >= 0 and words[start : start + size] == template.words
+                ]
+            else:
+                found += self.notices(template, words, starts)
+        return sorted(found, key=lambda match: match.start)
+
+    def notices(self, template: Template, words: list[bytes], starts: list[set[int]]) -> list[Match]:
+        """The places of a notice among the `starts` that each looked-up word proposes."""
+        votes = sorted((start, word) for word, some in enumerate(starts) for start in some)
+        found, end = [], -len(template.words)
+        for i, (start, word) in enumerate(votes):
+            near = i + 1
+            while near < len(votes) and votes[near][0] <= start + self.slack and votes[near][1] == word:
+                near += 1
+            agreed = near < len(votes) and votes[near][0] <= start + self.slack
+            if start < end or not agreed:
                 continue
-            here = words[max(0, start) : max(0, start + size)]
-            there = template.words[max(0, -start) :]
-            weight = sum(self.idf[a] for a, b in zip(there, here) if a == b)
+            low = max(0, start - self.slack)
+            here = words[low : max(0, start + len(template.words) + 2 * self.slack)]
+            same = SequenceMatcher(None, template.words, here, autojunk=False).get_matching_blocks()
+            weight = sum(self.idf[word] for a, _, size in same for word in template.words[a : a + size])
             share = weight / sum(self.idf[word] for word in template.words)
-            if share >= self.min_share and any(_holds(here, key) for key in template.keys):
-                found.append(Match(template.label, max(0, start), min(1.0, share), False))
-        return sorted(found, key=lambda match: match.start)
+            if share >= self.min_share and all(_holds(here, key) for key in template.keys):
+                found.append(Match(template.label, low + same[0].b, min(1.0, share), False))
+                end = start + len(template.words)
+        return found
 
 
 def _holds(words: list[bytes], key: list[bytes]) -> bool:

@@ -3,7 +3,7 @@
 import numpy as np
 
 from paddock.llm import embedding_dedup
-from paddock.llm.embedding_dedup import near_duplicate_vectors
+from paddock.llm.embedding_dedup import near_duplicate_vectors, nearest_cells
 from tests.llm.vector_rows import is_usable, made_up_vectors
 
 SCHEMA = "vec_id long, embedding array<float>, label int"
@@ -37,3 +37,13 @@ def test_groups(spark, monkeypatch):
 def test_no_rows(spark):
     assert near_duplicate_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
     assert near_duplicate_vectors(spark.createDataFrame([(1, None, 2)], SCHEMA)).collect()[0].kept
+
+
+def test_cells_come_nearest_first():
+    rng = np.random.default_rng(1)
+    for rows, columns in ((1, 1), (1, 9), (7, 5), (20, 20)):
+        low, high = rng.integers(0, 9, rows) / 8, rng.random(columns)
+        bounds = low[:, None] + high
+        cells = list(nearest_cells(low, high, 1.2))
+        assert sorted(cells) == sorted(zip(*map(np.ndarray.tolist, np.nonzero(bounds <= 1.2))))
+        assert all(bounds[a] <= bounds[b] for a, b in zip(cells, cells[1:]))

@@ -19,6 +19,14 @@ TEXTS = [
     "documentation files",
     "public domain software released",
     "éapache license",
+    # A notice with words put in, left out and replaced, after and before other text that holds its words.
+    "To any person: permission. " * 50
+    + "Permission is hereby granted, free of charge, to any natural person who is obtaining copy of this software and "
+    "associated documentation files. " + "Software files. " * 50,
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
+    "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+    "Public License as published by the Free Software Foundation; either version 2.1 of the License, or later.",
 ]
 
 
@@ -43,5 +51,7 @@ def test_scan(spark):
         assert set(row.base_labels.split(",")) - {""} <= set(row.labels.split(","))
     assert got[4].labels == "cc-by,cc-by-nc-4.0"
     assert got[10].labels == "mit" and got[10].score < 1
+    assert got[13].labels == "mit" and 0.8 <= got[13].score < 1
+    assert got[14].labels == "gpl,gpl-3.0-or-later" and got[15].labels == "lgpl-2.1-or-later"
     assert got[11].labels == got[8].labels == "" and got[11].score == 0
     assert scan_licenses(docs.limit(0)).count() == 0
