@@ -6,13 +6,16 @@ the HTTP head. Archives are written by Spark's text writer with the end mark of
 WARC records as line separator, so a lost task leaves nothing behind.
 
 Each archive yields one run of captures, sorted by URL key and time. To bring all
-runs into one order, the key range is dealt over tasks, and each merges its
-stretch of every run with a tree of losers.
+runs into one order, they are cut into blocks at the borders of key ranges, and
+each task gets the blocks of one range by their first captures. It merges them with a
+tree of losers that takes up a block when its turn comes, so it holds only blocks
+that overlap. Captures themselves are never sorted again.
 """
 
 import base64
 import hashlib
 import zlib
+from bisect import bisect_right
 from collections.abc import Iterator
 from urllib.parse import urlsplit
 
@@ -27,7 +30,8 @@ CAPTURES = (
     "url_key string, captured_at string, page_id long, record_type string, payload_digest string, "
     "payload_bytes long, refers_to long, archive string, position long"
 )
-MERGE_ROWS = 50_000
+# Captures in a range, the most ranges, and captures in a block.
+MERGE_ROWS, MAX_RANGES, BLOCK_ROWS = 50_000, 10_000, 2_000
 
 
 def base32_sha1(payload: Column) -> Column:
@@ -137,15 +141,27 @@ class LoserTree:
     """Merge sorted lists; each inner node holds the loser of the match between its two sides."""
 
     def __init__(self, runs: list[list], key):
-        self.runs, self.key, self.size = [iter(run) for run in runs], key, max(1, len(runs))
+        self.runs, self.key = [iter(run) for run in runs] or [iter(())], key
+        self.size = len(self.runs)
         self.heads = [self._next(i) for i in range(self.size)]
         self.losers = [-1] * self.size
         self.winner = self._play(1)
 
     def _next(self, i: int):
-        row = next(self.runs[i], None) if i < len(self.runs) else None
+        row = next(self.runs[i], None)
         return (1,) if row is None else (0, self.key(row), i, row)
 
+    def add(self, run: list) -> None:
+        """Take up another sorted list, in the place of one that is used up if there is any."""
+        place = next((i for i, head in enumerate(self.heads) if head[0]), self.size)
+        if place == self.size:
+            self.size += 1
+            for slots in (self.runs, self.heads, self.losers):
+                slots.append(None)
+        self.runs[place] = iter(run)
+        self.heads[place] = self._next(place)
+        self.winner = self._play(1)
+
     def _play(self, node: int) -> int:
         if node >= self.size:
             return node - self.size
@@ -155,8 +171,9 @@ class LoserTree:
         self.losers[node] = b
         return a
 
-    def __iter__(self):
-        while self.heads[self.winner][0] == 0:
+    def until(self, key: tuple | None = None) -> Iterator:
+        """The rows in order, up to the first whose key is not below `key`."""
+        while self.heads[self.winner][0] == 0 and (key is None or self.heads[self.winner][1] < key):
             best = self.winner
             yield self.heads[best][3]
             self.heads[best] = self._next(best)
@@ -199,21 +216,69 @@ def read_captures(spark: SparkSession, path: str) -> DataFrame:
     return map_columns(archives, run, CAPTURES, max_bytes=1)
 
 
+def range_borders(captures: DataFrame, n: int) -> list[tuple]:
+    """First keys of all ranges but the first, from a sample of `n` captures; they only balance the ranges."""
+    ranges = min(n // MERGE_ROWS + 1, MAX_RANGES)
+    if ranges == 1:
+        return []
+    keys = [F.coalesce("url_key", F.lit("")).alias("url_key"), "captured_at", F.coalesce("page_id", F.lit(-1)).alias("page_id")]
+    sample = captures.sample(min(1.0, 100 * ranges / n), seed=1).select(*keys)
+    dealt = sample.repartitionByRange(ranges, *sample.columns).groupBy(F.spark_partition_id())
+    return sorted(tuple(row.first) for row in dealt.agg(F.min(F.struct(*sample.columns)).alias("first")).collect())[1:]
+
+
 def merge_captures(captures: DataFrame, n: int) -> DataFrame:
-    """`n` captures of all archives in one order by URL key and time."""
+    """`n` captures of all archives in one order by URL key, time and page id.
+
+    Captures that agree in these are ordered by archive and position. They are
+    expected as `read_captures` gives them, each archive's in order; others come
+    out right too, in smaller blocks. Null page ids come first.
+    """
+    borders, names = range_borders(captures, n), [field.split()[0] for field in CAPTURES.split(", ")]
+    kinds = [pa.int64() if field.endswith("long") else pa.string() for field in CAPTURES.split(", ")]
+
+    def cut(batches):
+        for batch in batches:
+            starts, firsts, ranges, last = [], [], [], None
+            for i, row in enumerate(zip(*(column.to_pylist() for column in batch.columns))):
+                key = _order(row)
+                place = bisect_right(borders, key[:3])
+                if last is None or key < last or place != ranges[-1] or i - starts[-1] == BLOCK_ROWS:
+                    starts.append(i)
+                    firsts.append(key)
+                    ranges.append(place)
+                last = key
+            if starts:
+                rows = pa.StructArray.from_arrays(batch.columns, names)
+                blocks = pa.ListArray.from_arrays(pa.array([*starts, batch.num_rows], pa.int32()), rows)
+                first = [pa.array(column) for column in zip(*firsts)]
+                yield pa.RecordBatch.from_arrays([pa.array(ranges, pa.int32()), *first, blocks], ["range", *order, "block"])
 
     def merge(batches):
-        runs: dict[str, list] = {}
+        tree, rows = LoserTree([], _order), []
+
+        def packed():
+            done = pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
+            rows.clear()
+            return done
+
         for batch in batches:
-            for row in zip(*(column.to_pylist() for column in batch.columns)):
-                runs.setdefault(row[7], []).append(row)
-        merged = LoserTree(list(runs.values()), _order)
-        rows = list(merged)
+            for *first, block in zip(*(batch[name].to_pylist() for name in order), batch["block"]):
+                for row in tree.until(tuple(first)):
+                    rows.append(row)
+                    if len(rows) == BLOCK_ROWS:
+                        yield packed()
+                tree.add(list(zip(*(column.to_pylist() for column in block.values.flatten()))))
+        for row in tree.until():
+            rows.append(row)
+            if len(rows) == BLOCK_ROWS:
+                yield packed()
         if rows:
-            kinds = [pa.int64() if field.endswith("long") else pa.string() for field in CAPTURES.split(", ")]
-            names = [field.split()[0] for field in CAPTURES.split(", ")]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
-
-    ranges = captures.repartitionByRange(n // MERGE_ROWS + 1, "url_key", "captured_at", "page_id")
-    runs = ranges.sortWithinPartitions("archive", "url_key", "captured_at", "page_id", "position")
-    return runs.mapInArrow(merge, CAPTURES)
+            yield packed()
+
+    order = ["first_key", "first_time", "first_page", "first_archive", "first_position"]
+    fields = ", ".join(field.replace(" ", ": ") for field in CAPTURES.split(", "))
+    schema = "range int, first_key string, first_time string, first_page long, first_archive string, first_position long"
+    blocks = captures.select(*names).mapInArrow(cut, f"{schema}, block array<struct<{fields}>>")
+    dealt = blocks.repartitionById(len(borders) + 1, F.col("range")).sortWithinPartitions(*order)
+    return dealt.select(*order, "block").mapInArrow(merge, CAPTURES)

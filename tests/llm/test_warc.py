@@ -56,7 +56,27 @@ def test_loser_tree():
     rng = random.Random(1)
     for n in range(9):
         runs = [sorted(rng.randrange(50) for _ in range(rng.randrange(20))) for _ in range(n)]
-        assert list(LoserTree(runs, lambda x: x)) == sorted(x for run in runs for x in run)
+        assert list(LoserTree(runs, lambda x: x).until()) == sorted(x for run in runs for x in run)
+        tree, got = LoserTree([], lambda x: x), []
+        for run in sorted(filter(None, runs)):
+            got += tree.until(run[0])
+            tree.add(run)
+        assert got + list(tree.until()) == sorted(x for run in runs for x in run)
+
+
+def test_merge_of_many_runs(spark, monkeypatch):
+    monkeypatch.setattr(warc, "MERGE_ROWS", 300)
+    monkeypatch.setattr(warc, "BLOCK_ROWS", 7)
+    rng = random.Random(2)
+    rows = [
+        (rng.choice(["a", "b)/é", "c" * i]), f"2024-01-0{rng.randint(1, 3)}", rng.choice([None, i]), "response", "", 0, None, f"{i % 9}", i)
+        for i in range(2000)
+    ]
+    # Runs of nine archives, one of them out of order.
+    runs = sorted(rows, key=lambda row: (row[7], warc._order(row) if row[7] != "4" else (str(row[8]),)))
+    merged = merge_captures(spark.createDataFrame(runs, warc.CAPTURES), len(runs))
+    assert [tuple(row) for row in merged.collect()] == sorted(rows, key=warc._order)
+    assert merged.rdd.getNumPartitions() > 3
 
 
 def test_url_key():
