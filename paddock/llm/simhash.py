@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paddock.functions.graph import connected_components
+from paddock.functions.joins import never_broadcast
 from paddock.llm.batches import map_columns, text_bytes
 from paddock.session import fresh_dir
 
@@ -72,7 +73,7 @@ def linked_fingerprints(distinct: DataFrame, max_bits: int = 2) -> DataFrame:
     cells = distinct.select("fp", F.explode(_grid_cells(F.col("fp"))).alias("cell"))
     left, right = cells.withColumnRenamed("fp", "a"), cells.withColumnRenamed("fp", "b")
     close = (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
-    return left.join(right, "cell").where(close).select("a", "b").distinct()
+    return left.join(never_broadcast(right), "cell").where(close).select("a", "b").distinct()
 
 
 def near_duplicates(

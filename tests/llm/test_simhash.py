@@ -5,7 +5,7 @@ import re
 
 import xxhash
 
-from paddock.llm.simhash import drop_near_duplicates, near_duplicates
+from paddock.llm.simhash import drop_near_duplicates, linked_fingerprints, near_duplicates
 
 
 def plain_fingerprint(text):
@@ -48,3 +48,9 @@ def test_groups(spark):
     assert kept.columns == docs.columns
     assert {row.doc_id for row in kept.collect()} == {rows[i][0] for i in set(group)}
     assert near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_cells_are_not_gathered_in_the_driver(spark, capsys):
+    linked_fingerprints(spark.range(40).toDF("fp")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
