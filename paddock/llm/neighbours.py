@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paddock.functions.joins import never_broadcast
 from paddock.llm.vectors import matrix, usable
 from paddock.session import fresh_dir
 
@@ -214,7 +215,7 @@ def nearest_neighbours(
                 arrays = [pa.array(column, kind) for column, kind in zip(columns, types)]
                 yield pa.RecordBatch.from_arrays(arrays, ["query_id", "vec_id", "score"])
 
-    found = packed.join(graphs, "shard").select("queries", "vectors", "ids", "sizes", "links")
+    found = never_broadcast(packed).join(graphs, "shard").select("queries", "vectors", "ids", "sizes", "links")
     found = found.mapInArrow(search, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return (

@@ -35,3 +35,10 @@ def test_few_rows(spark):
     got = nearest_neighbours(df, df.where("vec_id = 2")).collect()
     assert [(row.rank, row.vec_id) for row in sorted(got, key=lambda row: row.rank)] == [(1, 1), (2, 3)]
     assert nearest_neighbours(df.limit(0), df.limit(0)).count() == 0
+
+
+def test_queries_of_all_shards_are_not_gathered_in_the_driver(spark, capsys):
+    df = spark.createDataFrame([(i, [1.0, float(i)], 0) for i in range(20)], SCHEMA)
+    nearest_neighbours(df, df).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
