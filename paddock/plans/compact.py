@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paddock.functions.joins import spread_by_key
 from paddock.functions.timefmt import utc_day
 from paddock.operators.quality import duplicate_readings
 from paddock.plans.warehouse import COMPACT, Warehouse, new_id
 
-READING_COLUMNS = ["ts", "session_id", "sensor_name", "value"]
+KEY = ["ts", "session_id", "sensor_name"]
+READING_COLUMNS = [*KEY, "value"]
 
 
 def dedupe_readings(wh: Warehouse, review_folder: str | None = None) -> DataFrame:
@@ -26,6 +28,6 @@ def dedupe_readings(wh: Warehouse, review_folder: str | None = None) -> DataFram
     if days:
         old = wh.readings(days).select(*READING_COLUMNS)
         batch = f"compact-{new_id()}"
-        wh.write_readings(old.distinct(), batch, rows_hint=old.count())
+        wh.write_readings(spread_by_key(old, *KEY).distinct(), batch, rows_hint=old.count())
         wh.commit(COMPACT, batch=batch, days=days)
     return wh.readings().select(*READING_COLUMNS)
