@@ -24,3 +24,9 @@ def is_dealt_first(df, capsys):
 
 def test_duplicate_readings(spark, capsys):
     assert is_dealt_first(quality.duplicate_readings(spark.createDataFrame([], schemas.SENSOR_READINGS)), capsys)
+
+
+def test_reconciled_counts(spark, capsys):
+    log = spark.createDataFrame([], schemas.INGESTION_LOG)
+    readings = spark.createDataFrame([], schemas.SENSOR_READINGS)
+    assert is_dealt_first(quality.reconcile_log_counts(log, readings), capsys)
