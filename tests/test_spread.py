@@ -30,3 +30,9 @@ def test_reconciled_counts(spark, capsys):
     log = spark.createDataFrame([], schemas.INGESTION_LOG)
     readings = spark.createDataFrame([], schemas.SENSOR_READINGS)
     assert is_dealt_first(quality.reconcile_log_counts(log, readings), capsys)
+
+
+def test_constraint_violations(spark, capsys):
+    names = ("SESSIONS", "SENSORS", "SENSOR_READINGS", "INGESTION_LOG")
+    tables = [spark.createDataFrame([], getattr(schemas, name)) for name in names]
+    assert is_dealt_first(quality.constraint_violations(*tables), capsys)
