@@ -1,14 +1,20 @@
 """Compare channels that are sampled at different instants or rates."""
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paddock.functions.joins import bounded_broadcast
-from paddock.functions.windows import CHUNK_MICROS, running_count, time_chunk, with_trailing_context
+from paddock.functions.joins import bounded_broadcast, spread_by_key
+from paddock.functions.windows import running_count, time_chunk, with_trailing_context
+from paddock.session import shared_dir
 
 SPEED, THROTTLE, MIXTURE = "Crank Speed", "Throttle Pos", "Lambda 1"
 # Channel, side of the limit that is dangerous, and limit.
 LOW_OIL_PRESSURE = (("Oil Press", "below", 1.5), (SPEED, "above", 4000.0))
+# Ten minutes: the held values of one chunk of a session are made in memory.
+HELD_CHUNK_MICROS = 600_000_000
 
 
 def agreed_value(name: str = "value") -> Column:
@@ -22,7 +28,44 @@ def is_finite(value: Column) -> Column:
     return value.isNotNull() & ~F.isnan(value) & (F.abs(value) != float("inf"))
 
 
-def hold_channel_values(readings: DataFrame, chunk_micros: int = CHUNK_MICROS) -> DataFrame:
+def _latest_rows(steps: np.ndarray, names: pa.ChunkedArray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct steps, and for each channel and step the row of its latest known value, or -1."""
+    order, place = np.unique(steps, return_inverse=True)
+    coded = names.combine_chunks().dictionary_encode()
+    rows = np.full((len(coded.dictionary), len(order)), -1)
+    rows[coded.indices.fill_null(0).to_numpy()[known], place[known]] = np.flatnonzero(known)
+    latest = np.maximum.accumulate(np.where(rows >= 0, np.arange(len(order)), 0), axis=1)
+    return order, np.take_along_axis(rows, latest, axis=1)
+
+
+def _known(rows: pa.Table) -> np.ndarray:
+    return pc.and_(pc.is_valid(rows["value"]), pc.is_valid(rows["sensor_name"])).to_numpy()
+
+
+def _carried_into_chunks(lasts: pa.Table) -> pa.Table:
+    """A session's latest entry of each channel before each chunk of time, from the last ones of every chunk."""
+    order, rows = _latest_rows(lasts["chunk"].to_numpy(), lasts["sensor_name"], _known(lasts))
+    channel, step = np.nonzero(rows[:, :-1] >= 0)
+    found = lasts.take(pa.array(rows[channel, step]))
+    return found.set_column(found.column_names.index("chunk"), "chunk", pa.array(order[step + 1]))
+
+
+def _hold_in_chunk(cells: pa.Table, carried: pa.Table) -> pa.Table:
+    """Every channel's latest entry at every instant of one chunk of a session."""
+    entries = pa.concat_tables([carried, cells.select(carried.column_names)])
+    steps = entries["ts"].cast(pa.int64()).to_numpy().copy()
+    steps[: len(carried)] = np.iinfo(np.int64).min
+    order, rows = _latest_rows(steps, entries["sensor_name"], _known(entries))
+    if len(carried):
+        order, rows = order[1:], rows[:, 1:]
+    channel, step = np.nonzero(rows >= 0)
+    found = entries.take(pa.array(rows[channel, step]))
+    instants = pa.array(order[step]).cast(found["ts"].type)
+    columns = [found["session_id"], found["sensor_name"], instants, found["value"], found["ts"]]
+    return pa.table(columns, names=["session_id", "sensor_name", "ts", "value", "value_ts"])
+
+
+def hold_channel_values(readings: DataFrame, chunk_micros: int = HELD_CHUNK_MICROS) -> DataFrame:
     """Every channel's latest value at every instant of its session.
 
     (session_id, sensor_name, ts, value, value_ts), from a channel's first
@@ -30,37 +73,23 @@ def hold_channel_values(readings: DataFrame, chunk_micros: int = CHUNK_MICROS) -
     Repeated rows count once; an instant with several values of a channel
     counts as not read. Values are looked up within a chunk of time, and what a
     chunk starts with comes from the last entries of those before it, so a long
-    session is spread over many tasks.
+    session is spread over many tasks. Readings are dealt out by session and
+    chunk; the many more held values are made there and never shuffled.
     """
-    cells = readings.groupBy("session_id", "sensor_name", "ts").agg(agreed_value().alias("value"))
-    cells = cells.withColumn("chunk", time_chunk(F.col("ts"), chunk_micros))
-    instants = cells.select("session_id", "chunk", "ts").distinct()
-    entries = cells.where(F.col("value").isNotNull()).withColumn("entry", F.struct("ts", "value"))
-
-    in_chunk = entries.groupBy("session_id", "sensor_name", "chunk").agg(F.max_by("entry", "ts").alias("last"))
-    channels = in_chunk.groupBy("session_id", "sensor_name").agg(F.min("chunk").alias("first_chunk"))
-    chunks = instants.select("session_id", "chunk").distinct()
-    live = chunks.join(channels, "session_id").where("chunk >= first_chunk").drop("first_chunk")
-    before = Window.partitionBy("session_id", "sensor_name").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carried = live.join(in_chunk, ["session_id", "sensor_name", "chunk"], "left").select(
-        "session_id", "sensor_name", "chunk", F.last("last", ignorenulls=True).over(before).alias("carried")
-    )
-
-    so_far = (
-        Window.partitionBy("session_id", "chunk", "sensor_name")
-        .orderBy("ts")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    grid = instants.join(carried, ["session_id", "chunk"]).join(
-        entries.select("session_id", "chunk", "sensor_name", "ts", "entry"),
-        ["session_id", "chunk", "sensor_name", "ts"],
-        "left",
-    )
-    held = F.coalesce(F.last("entry", ignorenulls=True).over(so_far), F.col("carried"))
+    chunked = readings.select("session_id", "sensor_name", "ts", "value").where("session_id IS NOT NULL AND ts IS NOT NULL")
+    chunked = spread_by_key(chunked.withColumn("chunk", time_chunk(F.col("ts"), chunk_micros)), "session_id", "chunk")
+    cells = chunked.groupBy("session_id", "chunk", "sensor_name", "ts").agg(agreed_value().alias("value"))
+
+    last = F.max_by(F.struct("ts", "value"), F.when(F.col("value").isNotNull(), F.col("ts")))
+    lasts = cells.groupBy("session_id", "chunk", "sensor_name").agg(last.alias("last"))
+    lasts = lasts.select("session_id", "chunk", "sensor_name", "last.ts", "last.value")
+    carried = lasts.groupBy("session_id").applyInArrow(_carried_into_chunks, lasts.schema)
     return (
-        grid.withColumn("held", held)
-        .where(F.col("held").isNotNull())
-        .select("session_id", "sensor_name", "ts", F.col("held.value").alias("value"), F.col("held.ts").alias("value_ts"))
+        cells.groupBy("session_id", "chunk")
+        .cogroup(carried.groupBy("session_id", "chunk"))
+        .applyInArrow(
+            _hold_in_chunk, "session_id string, sensor_name string, ts timestamp, value double, value_ts timestamp"
+        )
     )
 
 
@@ -169,7 +198,9 @@ def condition_episodes(
     if len({name for name, _, _ in conditions}) < len(conditions) or {side for _, side, _ in conditions} - {"below", "above"}:
         raise ValueError("each channel needs one condition, 'below' or 'above' a limit")
     conditions = sorted(conditions)
-    held = hold_channel_values(readings).where(F.col("sensor_name").isin([name for name, _, _ in conditions]))
+    # Other channels only add instants: without a name they are not held, and one row an instant is left of them.
+    judged = F.when(F.col("sensor_name").isin([name for name, _, _ in conditions]), F.col("sensor_name"))
+    held = hold_channel_values(readings.withColumn("sensor_name", judged))
     value, fresh = F.col("value"), F.unix_micros("ts") - F.unix_micros("value_ts") <= max_age_micros
     beyond = F.lit(False)
     for name, side, limit in conditions:
@@ -177,7 +208,9 @@ def condition_episodes(
         beyond = beyond | ((F.col("sensor_name") == name) & crossed)
     values = [F.max(F.when(F.col("sensor_name") == name, value)).alias(f"_{i}") for i, (name, _, _) in enumerate(conditions)]
     danger = F.count_if(beyond & ~F.isnan(value) & fresh) == len(conditions)
-    instants = held.groupBy("session_id", "ts").agg(danger.alias("danger"), *values)
+    shared_dir(readings.sparkSession)
+    # Read several times below; the values would be held anew each time.
+    instants = held.groupBy("session_id", "ts").agg(danger.alias("danger"), *values).checkpoint()
 
     by_time = Window.partitionBy("session_id", "_chunk").orderBy("ts")
     near = F.unix_micros("ts") - F.unix_micros(F.lag("ts").over(by_time)) <= max_age_micros

@@ -38,6 +38,20 @@ def test_held_over_pauses_and_chunks(spark):
     assert hold_channel_values(readings.limit(0)).count() == 0
 
 
+def test_held_values_are_not_shuffled(spark):
+    """Readings are dealt out by session and chunk; after the held values are made, nothing moves them."""
+    readings = spark.createDataFrame([(at(0), "a", "fast", 1.0)], schemas.SENSOR_READINGS)
+    plan = hold_channel_values(readings)._jdf.queryExecution().optimizedPlan().toString()
+    assert "FlatMapCoGroupsInArrow" in plan.splitlines()[0]
+    assert "Join" not in plan
+
+
+def test_rows_without_a_session_time_or_channel(spark):
+    rows = [(at(0), "a", "fast", 1.0), (at(1), "a", None, 5.0), (None, "a", "fast", 2.0), (at(2), None, "fast", 3.0)]
+    held = hold_channel_values(spark.createDataFrame(rows, schemas.SENSOR_READINGS))
+    assert_same_rows(held.collect(), [("a", "fast", at(0), 1.0, at(0)), ("a", "fast", at(1), 1.0, at(0))])
+
+
 def test_engine_map_bins(spark):
     rows = []
 
