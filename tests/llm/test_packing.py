@@ -63,3 +63,14 @@ def test_random_strings_as_the_tokenizer_has_them():
     for _ in range(20_000):
         text = "".join(rng.choice(letters) for _ in range(rng.randint(1, 9)))
         assert words.encode(text) == array("I", whole.encode(text, add_special_tokens=False).ids).tobytes(), text
+
+
+def test_latin_text_is_stored_by_its_lower_case_parts():
+    # Made-up strings of all Latin-1 characters and of an added token.
+    path = tokenizer_file("word_bpe_49k.json")
+    whole, words, rng = Tokenizer.from_file(path), WordEncoder(path), random.Random(3)
+    assert words.encode("Word, word. WORD!") and set(words) == {"word", ",", ".", "!"}
+    letters = [*map(chr, range(256)), *"aAbÉ 's'T're've'm'll'd.,1" * 8, "<|endoftext|>"]
+    for _ in range(5_000):
+        text = "".join(rng.choices(letters, k=20))
+        assert words.encode(text) == array("I", whole.encode(text, add_special_tokens=False).ids).tobytes(), text
