@@ -177,3 +177,13 @@ def test_unit_mismatches(spark, parsed):
         ("land/a/GOOD01.csv", 2, "Oil Temp", "°C", "C"),
         ("land/c/DUPNAME13.csv", 2, "Speed", "°C", "km/h"),
     ])
+
+
+def test_instants_are_worked_out_before_cells_are_exploded(spark):
+    content = export(samples=[",1,2,3", ",4,5,6"])
+    rows = [("land/a/S1.csv", dt.datetime(2024, 1, 1), len(content), bytearray(content))]
+    files = X.parse_files(X.scan_exports(spark.createDataFrame(rows, schemas.LOGGER_EXPORTS))).localCheckpoint()
+    plan = X.unpivot_readings(files)._jdf.queryExecution().optimizedPlan().toString()
+    per_cell, per_sample = plan.split("arrays_zip", 1)
+    assert "convert_timezone" not in per_cell
+    assert "convert_timezone" in per_sample
