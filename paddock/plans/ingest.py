@@ -20,7 +20,7 @@ redoes the batch under a new id.
 """
 
 from collections.abc import Callable
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -94,11 +94,32 @@ def candidate_files(meta: DataFrame, wh: Warehouse) -> DataFrame:
     )
 
 
-def decide_files(files: DataFrame, cand: DataFrame, wh: Warehouse) -> DataFrame:
+def file_facts(cand: DataFrame, registry: DataFrame) -> DataFrame:
+    """Per file with readings in `cand`: their number, how many are `out_of_range`, and their UTC `days`."""
+    outside = out_of_range(F.col("value"), F.col("min_range"), F.col("max_range"))
+    return (
+        cand.join(bounded_broadcast(bounded_specs(registry)), "sensor_name", "left")
+        .groupBy("path", utc_day(F.col("ts")).alias("day"))
+        .agg(F.count(F.lit(1)).alias("readings"), F.count_if(outside).alias("out_of_range"))
+        .groupBy("path")
+        .agg(
+            F.sum("readings").alias("readings"),
+            F.sum("out_of_range").alias("out_of_range"),
+            F.collect_list("day").alias("days"),
+        )
+    )
+
+
+def days_of(facts: DataFrame) -> list[date]:
+    """The UTC days of some files' readings (a short list: calendar days)."""
+    return [r["day"] for r in facts.select(F.explode("days").alias("day")).distinct().collect()]
+
+
+def decide_files(files: DataFrame, cand: DataFrame, days: list[date], wh: Warehouse) -> DataFrame:
     """Status and error of every export file of the batch.
 
     `files` is `candidate_files(...)`; `cand` the readings of the parseable,
-    not yet logged files.
+    not yet logged files, and `days` the UTC days that they fall on.
     """
     candidates = files.where(F.col("reason").isNull() & ~F.col("logged"))
     keys = ["session_id", "sensor_name", "ts"]
@@ -120,11 +141,16 @@ def decide_files(files: DataFrame, cand: DataFrame, wh: Warehouse) -> DataFrame:
 
     dup = X.duplicate_key_files(rep_cand).withColumn("dup_key", F.lit(True))
 
-    days = [r["day"] for r in rep_cand.select(utc_day(F.col("ts")).alias("day")).distinct().collect()]
     sessions = bounded_broadcast(reps.select("session_id").distinct())
-    stored = wh.readings(days).join(sessions, "session_id", "left_semi").select(*keys).distinct()
+    stored = wh.readings(days).join(sessions, "session_id", "left_semi").select(*keys)
+    # Most exports bring new sessions; only the readings of sessions already held can collide with stored ones.
+    held = bounded_broadcast(stored.select("session_id").distinct().checkpoint())
     stored_hit = (
-        rep_cand.join(stored, keys, "left_semi").select("path").distinct().withColumn("stored_collision", F.lit(True))
+        rep_cand.join(held, "session_id", "left_semi")
+        .join(stored.distinct(), keys, "left_semi")
+        .select("path")
+        .distinct()
+        .withColumn("stored_collision", F.lit(True))
     )
 
     able = reps.join(dup, "path", "left_anti").join(stored_hit, "path", "left_anti").checkpoint()
@@ -205,34 +231,22 @@ def load_batch(
     todo = files.where(F.col("reason").isNull() & ~F.col("logged")).select("path")
     # The key checks each read a few columns of the candidates, so these are kept as Parquet.
     parsed = fresh_dir(wh.spark, "parsed-readings")
-    readings.join(bounded_broadcast(todo), "path", "left_semi").write.parquet(parsed)
+    readings = readings.drop("sample_idx", "position").join(bounded_broadcast(todo), "path", "left_semi")
+    readings.write.parquet(parsed)
     cand = wh.spark.read.schema(readings.schema).parquet(parsed)
-    decisions = decide_files(files, cand, wh).checkpoint()
+    facts = file_facts(cand, registry).checkpoint()
+    decisions = decide_files(files, cand, days_of(facts), wh).checkpoint()
     loaded_b = bounded_broadcast(decisions.where(F.col("status") == "loaded").select("path"))
     new_readings = cand.join(loaded_b, "path", "left_semi")
-
-    bounds = bounded_broadcast(bounded_specs(registry))
-    per_file = (
-        new_readings.join(bounds, "sensor_name", "left")
-        .groupBy("path")
-        .agg(
-            F.count(F.lit(1)).alias("readings"),
-            F.count_if(out_of_range(F.col("value"), F.col("min_range"), F.col("max_range"))).alias(
-                "out_of_range"
-            ),
-        )
-        .checkpoint()
-    )
+    per_file = facts.join(loaded_b, "path", "left_semi")
     loaded_meta = meta.join(loaded_b, "path", "left_semi")
     batch = f"b-{new_id()}"
     n_new = per_file.agg(F.coalesce(F.sum("readings"), F.lit(0))).first()[0]
 
     wh.write_sessions(new_sessions(loaded_meta, wh, load_time), batch)
     step("sessions")
-    days = []
     if n_new:
         wh.write_readings(new_readings, batch, rows_hint=n_new)
-        days = wh.days_written(batch)
     step("readings")
     wh.write_log(log_rows(loaded_meta, per_file, load_time), batch)
     step("log")
@@ -250,7 +264,7 @@ def load_batch(
         F.when(F.col("status") == "error", F.col("error")).alias("error"),
     ).write.parquet(wh.path("_runs", f"batch={batch}"))
     step("results")
-    wh.commit(LOAD, batch=batch, days=days, tag=tag)
+    wh.commit(LOAD, batch=batch, days=days_of(per_file), tag=tag)
     step("commit")
     return batch
 

@@ -257,7 +257,7 @@ class Warehouse:
             # Unknown size: the session's shuffle partitions, coalesced by AQE.
             out = out.repartitionByRange(*order)
         else:
-            out = out.repartitionByRange(rows_hint // 4_000_000 + 1, *order)
+            out = out.repartitionByRange(rows_hint // 1_000_000 + 1, *order)
         out = out.sortWithinPartitions(*order)
         out.write.mode("append").partitionBy("day", "batch").parquet(self.path("sensor_readings"))
 

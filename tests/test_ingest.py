@@ -236,3 +236,45 @@ def test_copies_and_in_batch_collisions(spark):
         "land/d/S2.csv": ("loaded", None, 3),
     }
     assert wh.readings().count() == 9
+
+
+def test_file_facts_count_readings_and_list_days(spark):
+    import datetime as dt
+
+    day, next_day = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+    rows = [
+        ("a", "speed", dt.datetime(2024, 1, 1, 23), 5.0),
+        ("a", "speed", dt.datetime(2024, 1, 2, 1), 50.0),
+        ("a", "gear", dt.datetime(2024, 1, 2, 1), 50.0),
+        ("b", "gear", dt.datetime(2024, 1, 1, 1), None),
+    ]
+    cand = spark.createDataFrame(rows, "path string, sensor_name string, ts timestamp, value double")
+    registry = spark.createDataFrame([("speed", 0.0, 10.0)], "sensor_name string, min_range double, max_range double")
+    got = {r["path"]: (r["readings"], r["out_of_range"], sorted(r["days"]))
+           for r in ingest.file_facts(cand, registry).collect()}
+    assert got == {"a": (3, 1, [day, next_day]), "b": (1, 0, [day])}
+
+
+def test_later_load_collides_only_with_readings_of_its_own_session(spark):
+    import datetime as dt
+
+    from paddock import schemas
+    from paddock.plans.warehouse import Warehouse
+    from paddock.session import fresh_dir
+    from tests.test_exports import export
+
+    docs = spark.createDataFrame([], schemas.SPEC_DOCS)
+    wh = Warehouse.create(spark, fresh_dir(spark, "warehouse"))
+
+    def load(files):
+        rows = [(p, dt.datetime(2024, 1, 1), len(c), bytearray(c)) for p, c in files.items()]
+        results = ingest.ingest_exports(wh, spark.createDataFrame(rows, schemas.LOGGER_EXPORTS), docs)
+        return {r["path"]: (r["status"], r["error"]) for r in results.collect()}
+
+    assert load({"a/S1.csv": export(samples=[",1,2,3"])}) == {"a/S1.csv": ("loaded", None)}
+    later = export(samples=[",7,8,9"])
+    assert load({"b/S1.csv": later, "b/S2.csv": later, "c/S1.csv": export(time="5:00 PM", samples=[",1,2,3"])}) == {
+        "b/S1.csv": ("error", "key_collision"),
+        "b/S2.csv": ("loaded", None),
+        "c/S1.csv": ("loaded", None),
+    }
