@@ -43,7 +43,7 @@ class WordEncoder(dict):
     For tokenizers that drop white space and never join characters across it,
     a text's ids are those of its words one after another. Words repeat, so
     each is encoded once and kept, up to `max_words` of them and none beyond 64
-    characters, which bounds the store at about 40 MB. Beyond that the newest
+    characters, which bounds the store at about 40 MB for 200,000. Beyond that the newest
     go, since frequent words come early; this changes no result.
 
     Latin-1 text is cut further, into lower-case words, digits and marks, if the
@@ -62,7 +62,7 @@ class WordEncoder(dict):
         return [part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
 
     def __missing__(self, word: str) -> bytes:
-        if word.isalpha() and all(letters := [self.letters[letter] for letter in word]):
+        if word.isalpha() and all(letters := [*map(self.letters.__getitem__, word)]):
             packed = self._pack([token.id for token in self.model.tokenize("".join(letters))])
         # Letters and the marks after them are split anyway, unless the last letter becomes several characters.
         elif (body := word.rstrip(_MARKS)) != word and body.isalpha() and self.letters[body[-1]]:
@@ -88,11 +88,11 @@ class WordEncoder(dict):
 _encoders: dict[tuple, WordEncoder] = {}
 
 
-def encoder(path: str, width: int = 4) -> WordEncoder:
+def encoder(path: str, width: int = 4, max_words: int = 200_000) -> WordEncoder:
     """The Python worker's encoder for a tokenizer file, kept from task to task."""
-    if (path, width) not in _encoders:
-        _encoders[path, width] = WordEncoder(path, width)
-    return _encoders[path, width]
+    if (path, width, max_words) not in _encoders:
+        _encoders[path, width, max_words] = WordEncoder(path, width, max_words)
+    return _encoders[path, width, max_words]
 
 
 def tokenizer_file(name: str) -> str:

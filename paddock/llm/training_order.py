@@ -26,6 +26,8 @@ from paddock.session import fresh_dir
 
 END_ID = 49407
 SHARD_ROWS = 2048
+# Words whose ids a Python worker keeps, about 80 MB: rare ones come back too, and encoding them anew takes longest.
+KEPT_WORDS = 400_000
 
 
 class Permutation:
@@ -98,7 +100,7 @@ def write_training_order(
 
     def cut(batches):
         task, number, held = TaskContext.get().partitionId(), 0, []
-        encode = encoder(tokenizer_path, 2).encode
+        encode = encoder(tokenizer_path, 2, KEPT_WORDS).encode
         for ids, real, ended in _sequences(batches, encode, 2 * length):
             held.append(ids + real.to_bytes(2, "little") + ended.to_bytes(2, "little"))
             if len(held) == 512:

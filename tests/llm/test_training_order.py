@@ -5,8 +5,15 @@ from array import array
 import numpy as np
 
 from paddock.llm import training_order
-from paddock.llm.token_ids import WordEncoder, tokenizer_file
-from paddock.llm.training_order import END_ID, Permutation, describe_order, read_training_order, write_training_order
+from paddock.llm.token_ids import WordEncoder, encoder, tokenizer_file
+from paddock.llm.training_order import (
+    END_ID,
+    KEPT_WORDS,
+    Permutation,
+    describe_order,
+    read_training_order,
+    write_training_order,
+)
 
 
 def test_shards(spark, tmp_path, monkeypatch):
@@ -61,3 +68,13 @@ def test_permutation():
         places = order.place(np.arange(n))
         assert sorted(places) == list(range(n)) and (order.number(places) == np.arange(n)).all()
     assert (Permutation(1000, 5).place(np.arange(1000)) != Permutation(1000, 6).place(np.arange(1000))).any()
+
+
+def test_rare_words_are_encoded_once():
+    kept = encoder(tokenizer_file("word_bpe_49k.json"), 2, KEPT_WORDS)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    words = [a + b + c + d for a in letters for b in letters for c in letters for d in letters][:300_000]
+    for start in range(0, len(words), 1000):
+        kept.encode(" ".join(words[start : start + 1000]))
+    kept.encode("")
+    assert all(word in kept for word in words)
